@@ -32,17 +32,29 @@ _BUDGET = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 
 @dataclass(frozen=True)
 class ParsedFeed:
-    """Accepted typed rows (with lineage columns) and quarantined lines."""
+    """Every data line of a feed, typed where it parses, with its reason
+    (NULL when accepted)."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    feed: str
+    checked: DataFrame
 
-    def rows(self, feed: str) -> DataFrame:
+    @property
+    def accepted(self) -> DataFrame:
+        """Accepted rows: lineage columns plus the feed table's columns."""
+        return self.checked.where(F.col("reason").isNull()).select(*LINEAGE, *TABLES[self.feed].fieldNames())
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Quarantined lines: file, line number, raw text and reason."""
+        return self.checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+    def rows(self) -> DataFrame:
         """Accepted rows with exactly the feed table's columns."""
-        return self.accepted.select(*TABLES[feed].fieldNames())
+        return self.accepted.select(*TABLES[self.feed].fieldNames())
 
 
 LINEAGE = ("file_id", "file_name", "landed_at", "line_no")
+QUARANTINE_COLUMNS = ("file_id", "file_name", "line_no", "line", "reason")
 
 
 def first_landings(landed_files: DataFrame) -> DataFrame:
@@ -95,98 +107,92 @@ def _budget(value: Column) -> Column:
     return F.when(value.rlike(_BUDGET), value.try_cast("decimal(14,2)"))
 
 
-def _check(condition: Column, reason: str) -> Column:
-    return F.when(~condition, F.lit(reason))
-
-
-def _typed_feed(feed: str, v) -> tuple[dict[str, Column], list[Column]]:
-    """Typed columns and failure reasons for one feed; ``v(i)`` is field i."""
+def _typed_feed(feed: str, v) -> dict[str, Column]:
+    """Typed columns of one feed; ``v(i)`` is the unquoted field i."""
     if feed == "users":
-        age = v(2)
-        typed = {
-            "user_id": v(0), "user_gender": v(1), "user_age": F.when(_integer(age).between(-(2**31), 2**31 - 1), _integer(age)).cast("int"),
+        age = _integer(v(2))
+        return {
+            "user_id": v(0), "user_gender": v(1),
+            "user_age": F.when(age.between(-(2**31), 2**31 - 1), age).cast("int"),
             "age_group": v(3), "country": v(4), "location": v(5), "interests": v(6),
         }
-        failures = [
-            _check(v(0).isNotNull(), "empty user_id"),
-            _check(age.isNull() | typed["user_age"].isNotNull(), "bad user_age"),
-        ]
-    elif feed == "campaigns":
+    if feed == "campaigns":
         duration = _integer(v(4))
-        typed = {
+        return {
             "campaign_id": _integer(v(0)), "name": v(1), "start_date": _day_first_date(v(2)),
             "end_date": _day_first_date(v(3)),
             "duration_days": F.when(duration.between(-(2**31), 2**31 - 1), duration).cast("int"),
             "total_budget": _budget(v(5)),
         }
-        failures = [
-            _check(typed["campaign_id"].isNotNull(), "bad campaign_id"),
-            _check(v(2).isNull() | typed["start_date"].isNotNull(), "bad start_date"),
-            _check(v(3).isNull() | typed["end_date"].isNotNull(), "bad end_date"),
-            _check(v(4).isNull() | typed["duration_days"].isNotNull(), "bad duration_days"),
-            _check(v(5).isNull() | typed["total_budget"].isNotNull(), "bad total_budget"),
-        ]
-    elif feed == "ads":
-        typed = {
+    if feed == "ads":
+        return {
             "ad_id": _integer(v(0)), "campaign_id": _integer(v(1)), "ad_platform": v(2), "ad_type": v(3),
             "target_gender": v(4), "target_age_group": v(5), "target_interests": v(6),
         }
-        failures = [
-            _check(typed["ad_id"].isNotNull(), "bad ad_id"),
-            _check(v(1).isNull() | typed["campaign_id"].isNotNull(), "bad campaign_id"),
-        ]
-    elif feed == "ad_events":
-        typed = {
+    if feed == "ad_events":
+        return {
             "event_id": _integer(v(0)), "ad_id": _integer(v(1)), "user_id": v(2), "timestamp": _event_time(v(3)),
             "day_of_week": v(4), "time_of_day": v(5), "event_type": v(6),
         }
-        failures = [
-            _check(typed["event_id"].isNotNull(), "bad event_id"),
-            _check(v(1).isNull() | typed["ad_id"].isNotNull(), "bad ad_id"),
-            _check(v(3).isNull() | typed["timestamp"].isNotNull(), "bad timestamp"),
-        ]
-    else:
-        raise ValueError(f"unknown feed {feed!r}")
-    return typed, failures
+    raise ValueError(f"unknown feed {feed!r}")
+
+
+# Per feed: (field index, column, may be empty, reason) for every field
+# that must parse; text fields are taken as they are.
+_PARSED_FIELDS = {
+    "users": ((0, "user_id", False, "empty user_id"), (2, "user_age", True, "bad user_age")),
+    "campaigns": (
+        (0, "campaign_id", False, "bad campaign_id"),
+        (2, "start_date", True, "bad start_date"),
+        (3, "end_date", True, "bad end_date"),
+        (4, "duration_days", True, "bad duration_days"),
+        (5, "total_budget", True, "bad total_budget"),
+    ),
+    "ads": ((0, "ad_id", False, "bad ad_id"), (1, "campaign_id", True, "bad campaign_id")),
+    "ad_events": (
+        (0, "event_id", False, "bad event_id"),
+        (1, "ad_id", True, "bad ad_id"),
+        (3, "timestamp", True, "bad timestamp"),
+    ),
+}
 
 
 def parse_lines(feed: str, lines: DataFrame) -> ParsedFeed:
-    """Validate and type numbered lines of one feed."""
+    """Validate and type numbered lines of one feed.
+
+    Three projections: split into raw fields, type them, then name the
+    reasons for refusal.  Each step refers to the previous one's columns, so
+    no regular expression is evaluated more than once per line.
+    """
     schema = TABLES[feed]
     width = len(schema.fields)
     tokenised = lines.select(
-        *LINEAGE,
-        "line",
-        F.when(is_well_formed(F.col("line")), split_fields(F.col("line"))).alias("_fields"),
+        *LINEAGE, "line", F.when(is_well_formed(F.col("line")), split_fields(F.col("line"))).alias("_fields")
     )
-
-    def value(i: int) -> Column:
-        return unquote(F.col("_fields").getItem(i))
-
-    typed, failures = _typed_feed(feed, value)
-    shape_failure = F.when(F.col("_fields").isNull(), F.lit("malformed quoting")).when(
-        F.size("_fields") != width, F.concat(F.lit("expected "), F.lit(width), F.lit(" fields, got "), F.size("_fields"))
+    fields = tokenised.select(
+        *LINEAGE, "line", F.size("_fields").alias("_n"),
+        *[unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1))).alias(f"_f{i}") for i in range(width)],
     )
-    reason = F.coalesce(shape_failure, F.concat_ws("; ", *failures))
-    checked = tokenised.select(
-        *LINEAGE,
-        "line",
+    typed = _typed_feed(feed, lambda i: F.col(f"_f{i}"))
+    typed_rows = fields.select(
+        *LINEAGE, "line", "_n", *[f"_f{i}" for i in range(width)],
         *[typed[f.name].cast(f.dataType).alias(f.name) for f in schema.fields],
-        F.when(reason != "", reason).alias("reason"),
     )
-    accepted = checked.where(F.col("reason").isNull()).select(*LINEAGE, *schema.fieldNames())
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "file_id", "file_name", "line_no", "line", "reason", F.lit(feed).alias("feed")
+    failures = [
+        F.when(F.col(column).isNull() & (F.col(f"_f{i}").isNotNull() | F.lit(not may_be_empty)), F.lit(reason))
+        for i, column, may_be_empty, reason in _PARSED_FIELDS[feed]
+    ]
+    shape_failure = F.when(F.col("_n") < 0, F.lit("malformed quoting")).when(
+        F.col("_n") != width, F.concat(F.lit(f"expected {width} fields, got "), F.col("_n").cast("string"))
+    )
+    reason = F.coalesce(shape_failure, F.concat_ws("; ", *failures))
+    checked = typed_rows.select(
+        *LINEAGE, "line", *schema.fieldNames(), F.when(reason != "", reason).alias("reason")
     )
-    return ParsedFeed(accepted, rejected)
+    return ParsedFeed(feed, checked)
 
 
 def parse_feed(landed_files: DataFrame, feed: str) -> ParsedFeed:
     """Parse every first landing of one feed's files."""
     files = first_landings(landed_files.where(F.col("feed") == feed))
     return parse_lines(feed, file_lines(files))
-
-
-def landed_records_latest_first(accepted: DataFrame) -> Column:
-    """Ordering struct for "latest record wins": landed_at, file_name, line."""
-    return F.struct("landed_at", "file_name", "line_no")
