@@ -30,14 +30,14 @@ def one_row_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def split_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Enforce a primary key: return ``(kept, rejected)``.
+def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
+    """Enforce a primary key: ``df`` plus ``reason``, NULL on kept rows.
 
-    Rows with a NULL key are rejected with reason ``null key``.  For every
-    non-NULL key exactly one row is kept, the smallest by ``order`` (default:
-    the other columns in table order, NULL first); every other row of that
-    key, exact copies included, is rejected with reason ``duplicate key``.
-    ``kept`` plus ``rejected`` always equals the input row count.
+    Rows with a NULL key get reason ``null key``.  For every non-NULL key
+    exactly one row is kept, the smallest by ``order`` (default: the other
+    columns in table order, NULL first); every other row of that key, exact
+    copies included, gets ``duplicate key``.  The output has exactly the
+    input's rows, so kept plus rejected always equals the input count.
 
     Only the key column is shuffled to find repeated keys; full rows move
     only for the (normally few) repeated keys, and the choice among them is
@@ -49,33 +49,33 @@ def split_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
     present = df.where(F.col(key).isNotNull())
 
     repeated = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
-    unique_rows = present.join(repeated, key, "left_anti")
+    unique_rows = present.join(repeated, key, "left_anti").withColumn("reason", F.lit(None).cast("string"))
     repeats = present.join(repeated, key, "left_semi").withColumn("_row", row)
 
     best = repeats.groupBy(key).agg(F.min("_row").alias("_best"))
     marked = repeats.join(best, key).withColumn("_is_best", F.col("_row") == F.col("_best"))
-
-    kept_best = best.select(key, *[F.col(f"_best.{c}").alias(c) for c in order]).select(*df.columns)
-    kept = unique_rows.unionByName(kept_best)
-
-    # Rows of repeated keys other than the best one, plus the extra copies of
-    # the best row when it is stored more than once.
-    other_rows = marked.where(~F.col("_is_best")).select(*df.columns)
-    extra_copies = (
+    other_rows = marked.where(~F.col("_is_best")).select(*df.columns).withColumn("reason", F.lit("duplicate key"))
+    # The best row once as kept, and its extra stored copies as rejected.
+    best_copies = (
         marked.where(F.col("_is_best"))
         .groupBy(key, "_row")
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .where("_copies > 1")
-        .select(key, "_row", F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in order])
-        .select(*df.columns)
-    )
-    rejected = (
-        df.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
-        .unionByName(other_rows.withColumn("reason", F.lit("duplicate key")))
-        .unionByName(extra_copies.withColumn("reason", F.lit("duplicate key")))
+        .select(key, "_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+        .select(
+            key,
+            *[F.col(f"_row.{c}").alias(c) for c in order],
+            F.when(F.col("_copy") > 1, F.lit("duplicate key")).alias("reason"),
+        )
+        .select(*df.columns, "reason")
     )
-    return kept, rejected
+    null_keys = df.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
+    return unique_rows.unionByName(best_copies).unionByName(other_rows).unionByName(null_keys)
+
+
+def split_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(kept, rejected)`` halves of ``label_by_key``; rejected keep ``reason``."""
+    labelled = label_by_key(df, key, order)
+    return labelled.where(F.col("reason").isNull()).drop("reason"), labelled.where(F.col("reason").isNotNull())
 
 
 def sequential_ids(df: DataFrame, order: Sequence[Column | str], name: str, start: int | Column = 1) -> DataFrame:

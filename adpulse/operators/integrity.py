@@ -65,40 +65,60 @@ def enforce_primary_keys(table: str, df: DataFrame) -> tuple[DataFrame, DataFram
     return split_by_key(df, PRIMARY_KEYS[table])
 
 
-def enforce_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,
-                         events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return ``(ads_ok, events_ok, rejected)``.
-
-    Ads need an existing campaign.  Events are checked against the
-    surviving ads ('ad missing'), then against users when they name one
-    ('user missing'); anonymous events pass.  ``rejected`` has one
-    ``(table_name, row_key, reason)`` row per rejected stored row.
+def label_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,
+                       events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ads and events plus ``reason`` (NULL when the row keeps its keys).
+
+    Ads need an existing campaign ('campaign missing').  Events are checked
+    against the surviving ads ('ad missing'), then against users when they
+    name one ('user missing'); anonymous events pass.  Each big table is
+    only joined with the distinct keys that are missing, which are few.
     """
     campaign_ids = campaigns.select("campaign_id").distinct()
-    ads_ok = ads.join(campaign_ids, "campaign_id", "left_semi").select(*ads.columns)
-    ads_bad = ads.join(campaign_ids, ads["campaign_id"] == campaign_ids["campaign_id"], "left_anti")
-
-    known_ads = ads_ok.select("ad_id").distinct()
-    missing_ads = events.select("ad_id").distinct().join(known_ads, "ad_id", "left_anti")
-    no_ad = events.join(missing_ads, events["ad_id"].eqNullSafe(missing_ads["ad_id"]), "left_semi")
-    with_ad = events.join(missing_ads, events["ad_id"].eqNullSafe(missing_ads["ad_id"]), "left_anti")
+    missing_campaigns = (
+        ads.select("campaign_id").distinct().join(campaign_ids, "campaign_id", "left_anti")
+        .select(F.col("campaign_id").alias("_missing_campaign"))
+    )
+    labelled_ads = ads.join(missing_campaigns, F.col("campaign_id").eqNullSafe(F.col("_missing_campaign")), "left").select(
+        *ads.columns,
+        F.when(F.col("_missing_campaign").isNotNull() | F.col("campaign_id").isNull(), F.lit("campaign missing")).alias("reason"),
+    )
 
+    known_ads = labelled_ads.where(F.col("reason").isNull()).select("ad_id").distinct()
+    missing_ads = (
+        events.select("ad_id").distinct().join(known_ads, "ad_id", "left_anti")
+        .select(F.col("ad_id").alias("_missing_ad"), F.lit(True).alias("_no_ad"))
+    )
     known_users = users.select("user_id").distinct()
     missing_users = (
-        with_ad.where(F.col("user_id").isNotNull()).select("user_id").distinct().join(known_users, "user_id", "left_anti")
+        events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+        .join(known_users, "user_id", "left_anti")
+        .select(F.col("user_id").alias("_missing_user"), F.lit(True).alias("_no_user"))
     )
-    no_user = with_ad.join(missing_users, "user_id", "left_semi").select(*events.columns)
-    events_ok = with_ad.join(missing_users, "user_id", "left_anti").select(*events.columns)
+    labelled_events = (
+        events.join(missing_ads, F.col("ad_id").eqNullSafe(F.col("_missing_ad")), "left")
+        .join(missing_users, F.col("user_id") == F.col("_missing_user"), "left")
+        .select(
+            *events.columns,
+            F.when(F.col("_no_ad"), F.lit("ad missing")).when(F.col("_no_user"), F.lit("user missing")).alias("reason"),
+        )
+    )
+    return labelled_ads, labelled_events
+
 
-    rejected = (
-        ads_bad.select(F.lit("ads").alias("table_name"), F.col("ad_id").cast("string").alias("row_key"),
-                       F.lit("campaign missing").alias("reason"))
-        .unionByName(no_ad.select(F.lit("ad_events").alias("table_name"),
-                                  F.col("event_id").cast("string").alias("row_key"), F.lit("ad missing").alias("reason")))
-        .unionByName(no_user.select(F.lit("ad_events").alias("table_name"),
-                                    F.col("event_id").cast("string").alias("row_key"), F.lit("user missing").alias("reason")))
+def enforce_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,
+                         events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return ``(ads_ok, events_ok, rejected)``; ``rejected`` has one
+    ``(table_name, row_key, reason)`` row per rejected stored row."""
+    labelled_ads, labelled_events = label_foreign_keys(users, campaigns, ads, events)
+    rejected = rejected_row_report("ads", labelled_ads.where(F.col("reason").isNotNull()), "reason").unionByName(
+        rejected_row_report("ad_events", labelled_events.where(F.col("reason").isNotNull()), "reason")
+    )
+    return (
+        labelled_ads.where(F.col("reason").isNull()).drop("reason"),
+        labelled_events.where(F.col("reason").isNull()).drop("reason"),
+        rejected,
     )
-    return ads_ok, events_ok, rejected
 
 
 def requested_ids(removals: DataFrame, entity: str, as_integer: bool) -> DataFrame:

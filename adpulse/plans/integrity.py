@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from adpulse.config import new_work_dir
 from adpulse.operators import integrity
-from adpulse.schemas import CORE_TABLES
+from adpulse.functions.rows import label_by_key
+from adpulse.schemas import CORE_TABLES, PRIMARY_KEYS
 from adpulse.sources.storage import write_parquet
 from adpulse.sources.tables import read_core, read_table
 
@@ -48,37 +49,56 @@ def enforce_column_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_column_rule_split(spark, read_core(spark, tables_dir).as_dict(), new_work_dir(spark, "enforce_column_rules"))
 
 
-def write_primary_key_split(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Keep one row per key in every table; write kept and rejected rows.
-
-    Returns the folder of the kept rows per table.
-    """
-    kept_paths = {}
+def write_primary_key_split(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Keep one row per key in every table, writing kept and rejected rows
+    in one pass per table (``status=kept`` / ``status=rejected`` with
+    ``reason``).  Returns the kept rows of each table, read back."""
+    kept = {}
     for name in CORE_TABLES:
-        kept, rejected = integrity.enforce_primary_keys(name, tables[name])
-        kept_paths[name] = f"{out_dir}/{name}/kept"
-        write_parquet(kept, kept_paths[name])
-        write_parquet(rejected, f"{out_dir}/{name}/rejected")
-    return kept_paths
+        labelled = label_by_key(tables[name], PRIMARY_KEYS[name]).withColumn(
+            "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+        )
+        write_parquet(labelled, f"{out_dir}/{name}", partition_by=["status"])
+        kept[name] = (spark.read.schema(labelled.schema).parquet(f"{out_dir}/{name}")
+                      .where(F.col("status") == "kept").select(*tables[name].columns))
+    return kept
 
 
 def enforce_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event row per event id (same rule for the other tables); returns
     the kept events read back."""
     out_dir = new_work_dir(spark, "enforce_primary_keys")
-    kept = write_primary_key_split(spark, read_core(spark, tables_dir).as_dict(), out_dir)
-    return spark.read.parquet(kept["ad_events"])
+    return write_primary_key_split(spark, read_core(spark, tables_dir).as_dict(), out_dir)["ad_events"]
+
+
+def write_foreign_key_split(spark: SparkSession, users: DataFrame, campaigns: DataFrame, ads: DataFrame,
+                            events: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write surviving and rejected ads and events, one pass per table
+    (``status=kept`` / ``status=rejected``).  Returns ``(ads_ok, events_ok,
+    rejected report)`` read back."""
+    labelled_ads, labelled_events = integrity.label_foreign_keys(users, campaigns, ads, events)
+    back = {}
+    for name, labelled in (("ads", labelled_ads), ("ad_events", labelled_events)):
+        with_status = labelled.withColumn(
+            "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+        )
+        write_parquet(with_status, f"{out_dir}/{name}", partition_by=["status"])
+        back[name] = spark.read.schema(with_status.schema).parquet(f"{out_dir}/{name}")
+    columns = {"ads": ads.columns, "ad_events": events.columns}
+    kept = {n: back[n].where(F.col("status") == "kept").select(*columns[n]) for n in back}
+    rejected = _union([
+        integrity.rejected_row_report(n, back[n].where(F.col("status") == "rejected").select(*columns[n], "reason"),
+                                      "reason")
+        for n in ("ads", "ad_events")
+    ])
+    return kept["ads"], kept["ad_events"], rejected
 
 
 def enforce_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reject ads without campaign and events without ad or named user."""
-    out_dir = new_work_dir(spark, "enforce_foreign_keys")
     t = read_core(spark, tables_dir)
-    ads_ok, events_ok, rejected = integrity.enforce_foreign_keys(t.users, t.campaigns, t.ads, t.events)
-    write_parquet(ads_ok, f"{out_dir}/ads")
-    write_parquet(events_ok, f"{out_dir}/ad_events")
-    write_parquet(rejected, f"{out_dir}/rejected")
-    return spark.read.parquet(f"{out_dir}/rejected")
+    return write_foreign_key_split(spark, t.users, t.campaigns, t.ads, t.events,
+                                   new_work_dir(spark, "enforce_foreign_keys"))[2]
 
 
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def layout_events_by_date(events: DataFrame, path: str) -> None:
     """Write events divided by event_date, ordered by event_type within a date."""
     dated = events.withColumn("event_date", event_date())
-    clustered = dated.repartitionByRange("event_date", "event_type", "event_id").sortWithinPartitions(
+    clustered = dated.repartitionByRange(write_parallelism(dated), "event_date", "event_type", "event_id").sortWithinPartitions(
         "event_date", "event_type"
     )
     write_parquet(clustered, path, partition_by=["event_date"])
@@ -52,10 +52,19 @@ def read_events_by_date(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_parallelism(df: DataFrame) -> int:
+    """Tasks used to write a table divided into many folders.
+
+    An explicit count keeps adaptive execution from merging a small input
+    into a single task that would then write every folder by itself.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_daily_fact(fact: DataFrame, path: str) -> None:
     """Replace the stored daily fact entirely (static overwrite) by date folder."""
     (
-        fact.repartition("event_date")
+        fact.repartition(write_parallelism(fact), "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("event_date")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.time import event_date
 from adpulse.operators.summaries import daily_campaign_performance
 from adpulse.schemas import AD_EVENTS
+from adpulse.sources.storage import write_parallelism
 
 STORE_SCHEMA = "event_id bigint, ad_id bigint, user_id string, timestamp timestamp_ntz, day_of_week string, " \
                "time_of_day string, event_type string, event_date date, batch_id bigint"
@@ -53,7 +54,8 @@ class DailyFactRefresher:
         dated = batch.where(F.col("timestamp").isNotNull()).withColumn("event_date", event_date()).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
-        (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (dated.repartitionByRange(write_parallelism(dated), "event_date", "event_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(self.store_path))
         # The touched dates are bounded by the calendar, not by the data.
         touched = [r.event_date for r in dated.select("event_date").distinct().collect()]
@@ -61,7 +63,7 @@ class DailyFactRefresher:
             return
         stored = spark.read.schema(STORE_SCHEMA).parquet(self.store_path).where(F.col("event_date").isin(touched))
         fact = daily_campaign_performance(self.campaigns, self.ads, stored.select(*AD_EVENTS.fieldNames()))
-        (fact.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (fact.repartition(write_parallelism(fact), "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(self.fact_path))
 
 
