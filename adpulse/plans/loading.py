@@ -10,7 +10,7 @@ from adpulse.config import new_work_dir
 from adpulse.operators import merge
 from adpulse.schemas import PRIMARY_KEYS, TABLES
 from adpulse.sources import landed
-from adpulse.sources.storage import write_parquet
+from adpulse.sources.storage import read_parquet_or_empty, write_parquet
 from adpulse.sources.tables import read_table
 
 
@@ -64,13 +64,7 @@ LEDGER_SCHEMA = "file_id bigint, file_name string, feed string, rows_loaded bigi
 def _read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     """Processed files, one row per file name (the first entry wins if a
     crashed run recorded one twice)."""
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/ledger")
-        ledger.take(1)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    ledger = read_parquet_or_empty(spark, LEDGER_SCHEMA, f"{state_dir}/ledger")
     return ledger.groupBy("file_name").agg(F.min(F.struct("file_id", "feed", "rows_loaded", "rows_rejected")).alias("r")).select(
         F.col("r.file_id").alias("file_id"), "file_name", "r.feed", "r.rows_loaded", "r.rows_rejected"
     )
@@ -152,14 +146,7 @@ def append_landed_events_into(spark: SparkSession, stored: DataFrame, landed_fil
     """
     accepted, _ = stage_parsed_feed(spark, landed.parse_feed(landed_files, "ad_events"), f"{delta_dir}_staged")
     columns = TABLES["ad_events"].fieldNames()
-    current = stored
-    try:
-        appended = spark.read.schema(TABLES["ad_events"]).parquet(delta_dir)
-        appended.take(1)
-        current = stored.unionByName(appended)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
+    current = stored.unionByName(read_parquet_or_empty(spark, TABLES["ad_events"], delta_dir))
     fresh = merge.new_landed_events(current.select("event_id"), accepted, columns).checkpoint()
     fresh.write.mode("append").parquet(delta_dir)
     return stored.unionByName(spark.read.schema(TABLES["ad_events"]).parquet(delta_dir).select(*columns))

@@ -65,17 +65,9 @@ def audit_ad_updates_into(spark: SparkSession, tables_dir: str, audit_path: str,
     """Apply the stored ad edits, append their audit rows to ``audit_path``
     (numbered after the largest id already there) and write the edited ads
     to ``ads_path``.  Returns the audit rows appended by this run."""
-    try:
-        existing = spark.read.schema(AUDIT_LOG).parquet(audit_path)
-        last_id = existing.agg(F.coalesce(F.max("audit_id"), F.lit(0)).alias("m"))
-        last_id.take(1)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
-        existing, last_id = None, spark.range(1).select(F.lit(0).cast("bigint").alias("m"))
+    last_id = storage.read_parquet_or_empty(spark, AUDIT_LOG, audit_path).agg(F.max("audit_id")).first()[0] or 0
     audit, updated = summaries.audit_ad_updates(
-        read_table(spark, tables_dir, "ads"), read_table(spark, tables_dir, "ad_changes"),
-        last_id=F.lit(last_id.first()["m"]),
+        read_table(spark, tables_dir, "ads"), read_table(spark, tables_dir, "ad_changes"), last_id=last_id
     )
     audit = audit.checkpoint()
     audit.write.mode("append").parquet(audit_path)
@@ -87,7 +79,7 @@ def audit_ad_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply requested ad edits in order and log one audit row per edit."""
     work = new_work_dir(spark, "audit_ad_updates")
     audit_ad_updates_into(spark, tables_dir, f"{work}/audit_log", f"{work}/ads")
-    return spark.read.schema(AUDIT_LOG).parquet(f"{work}/audit_log")
+    return storage.read_parquet_or_empty(spark, AUDIT_LOG, f"{work}/audit_log")
 
 
 def export_daily_fact_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,13 @@ of the rows is split over many tasks instead of landing in one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.time import event_date
+from pyspark.sql.types import StructType
+
 from adpulse.schemas import DAILY_FACT
 
 # Upper bound on rows per written file, so no output file grows with the data.
@@ -72,8 +75,21 @@ def write_daily_fact(fact: DataFrame, path: str) -> None:
     )
 
 
+def read_parquet_or_empty(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
+    """The table at ``path``, or an empty one with ``schema`` if nothing was
+    written there yet (a job's first run)."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema  # resolves the path
+        return df
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_daily_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DAILY_FACT).parquet(path).select(*DAILY_FACT.fieldNames())
+    return read_parquet_or_empty(spark, DAILY_FACT, path).select(*DAILY_FACT.fieldNames())
 
 
 def export_daily_fact_csv(fact: DataFrame, path: str) -> None:
