@@ -46,25 +46,36 @@ def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
     others = [c for c in df.columns if c != key]
     order = list(order) if order is not None else others
     row = F.struct(*[F.col(c) for c in order])
-    present = df.where(F.col(key).isNotNull())
+    # Input partition of each row, taken at the scan where it is stable.
+    present = df.where(F.col(key).isNotNull()).withColumn("_part", F.spark_partition_id())
 
     repeated = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
-    unique_rows = present.join(repeated, key, "left_anti").withColumn("reason", F.lit(None).cast("string"))
+    unique_rows = (
+        present.join(repeated, key, "left_anti").select(*df.columns).withColumn("reason", F.lit(None).cast("string"))
+    )
     repeats = present.join(repeated, key, "left_semi").withColumn("_row", row)
 
     best = repeats.groupBy(key).agg(F.min("_row").alias("_best"))
     marked = repeats.join(best, key).withColumn("_is_best", F.col("_row") == F.col("_best"))
     other_rows = marked.where(~F.col("_is_best")).select(*df.columns).withColumn("reason", F.lit("duplicate key"))
     # The best row once as kept, and its extra stored copies as rejected.
-    best_copies = (
+    # Copies are counted per input partition, so even a key stored millions
+    # of times is re-emitted by many tasks; the first partition holding a
+    # copy gives up one of them as the kept row.
+    copies = (
         marked.where(F.col("_is_best"))
-        .groupBy(key, "_row")
+        .groupBy(key, "_row", "_part")
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .select(key, "_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    )
+    first_part = copies.groupBy(key).agg(F.min("_part").alias("_first_part"))
+    best_copies = (
+        copies.join(first_part, key)
+        .select(key, "_row", "_part", "_copies", (F.col("_part") == F.col("_first_part")).alias("_holds_kept"))
+        .select(key, "_row", "_holds_kept", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
         .select(
             key,
             *[F.col(f"_row.{c}").alias(c) for c in order],
-            F.when(F.col("_copy") > 1, F.lit("duplicate key")).alias("reason"),
+            F.when(~F.col("_holds_kept") | (F.col("_copy") > 1), F.lit("duplicate key")).alias("reason"),
         )
         .select(*df.columns, "reason")
     )
@@ -101,3 +112,28 @@ def sequential_ids(df: DataFrame, order: Sequence[Column | str], name: str, star
         .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") - 1 + first).cast("bigint"))
         .drop("_part", "_local", "_before")
     )
+
+
+def previous_value(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """``df`` plus ``name``: ``value`` of the previous row of the same key in
+    ``order`` (NULL for a key's first row).
+
+    The rows are range-partitioned by (key, order), so a key with very many
+    rows is spread over several partitions; each partition looks back within
+    itself, and a key's first row in a partition takes the last row of the
+    nearest earlier non-empty partition when that row has the same key.
+    Only one row per partition is exchanged for the boundaries.
+    """
+    ordered = [F.col(c) for c in [key, *order]]
+    placed = df.withColumn("_value", value).repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part", key).orderBy(*[F.col(c) for c in order])
+    local = placed.withColumn(name, F.lag("_value").over(within)).withColumn("_nth", F.row_number().over(within))
+    last_rows = placed.groupBy("_part").agg(F.max(F.struct(*ordered, F.col("_value"))).alias("_last"))
+    boundaries = last_rows.select(
+        "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before")
+    )
+    joined = local.join(F.broadcast(boundaries), "_part")
+    carried = F.when(
+        (F.col("_nth") == 1) & (F.col(f"_before.{key}") == F.col(key)), F.col("_before._value")
+    ).otherwise(F.col(name))
+    return joined.withColumn(name, carried).drop("_value", "_part", "_nth", "_before")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.config import REPORTING_PERIOD_END
 from adpulse.functions.metrics import counter_aggs, sum_counters, with_event_kind
-from adpulse.functions.rows import sequential_ids
+from adpulse.functions.rows import previous_value, sequential_ids
 from adpulse.functions.time import event_date, ntz_literal
 from adpulse.operators.performance import ad_campaign_pairs
 
@@ -85,10 +85,9 @@ def audit_ad_updates(ads: DataFrame, changes: DataFrame, last_id: int | Column =
     """
     stored_platform = ads.groupBy("ad_id").agg(F.min(F.struct("ad_platform")).alias("_stored"))
     applied = changes.join(stored_platform, "ad_id")
-    per_ad = Window.partitionBy("ad_id").orderBy("changed_at", "change_id")
-    with_old = applied.withColumn(
-        "_old",
-        F.coalesce(F.lag(F.struct("ad_platform")).over(per_ad), F.col("_stored")).getField("ad_platform"),
+    with_previous = previous_value(applied, "ad_id", ["changed_at", "change_id"], F.struct("ad_platform"), "_previous")
+    with_old = with_previous.withColumn(
+        "_old", F.coalesce(F.col("_previous"), F.col("_stored")).getField("ad_platform")
     )
     numbered = sequential_ids(with_old, ["changed_at", "change_id"], "audit_id", start=F.lit(last_id) + 1)
     audit = numbered.select(

@@ -200,3 +200,25 @@ def test_audit_with_null_old_platform_has_null_details(spark):
     assert got == [(1, "20", "Old platform=Facebook, New platform=Facebook"), (2, "10", None),
                    (3, "10", "Old platform=Instagram, New platform=Facebook")]
     assert {r.ad_id: r.ad_platform for r in updated.collect()} == {10: "Facebook", 20: "Facebook"}
+
+
+def test_previous_value_crosses_partition_boundaries(spark):
+    from adpulse.functions.rows import previous_value
+
+    # One key with many rows spread over many range partitions, plus others.
+    df = spark.createDataFrame([(k, i) for k in (1, 2, 3) for i in range(400 if k == 2 else 5)], "k long, i long")
+    got = previous_value(df.repartition(7), "k", ["i"], F.col("i"), "prev").collect()
+    assert len(got) == 410
+    assert all(r.prev == (None if r.i == 0 else r.i - 1) for r in got)
+
+
+def test_primary_key_split_with_a_hot_key_over_many_partitions(spark):
+    from adpulse.functions.rows import label_by_key
+
+    hot = [(7, "same")] * 300 + [(7, "other")] * 20 + [(i, "x") for i in range(100, 150)] + [(None, "n")] * 3
+    df = spark.createDataFrame(hot, "k long, v string").repartition(9)
+    labelled = label_by_key(df, "k").collect()
+    assert len(labelled) == len(hot)
+    kept = [(r.k, r.v) for r in labelled if r.reason is None]
+    assert sorted(kept, key=str) == sorted([(7, "other")] + [(i, "x") for i in range(100, 150)], key=str)
+    assert sum(1 for r in labelled if r.reason == "null key") == 3
