@@ -33,10 +33,18 @@ def daily_campaign_performance(campaigns: DataFrame, ads: DataFrame, events: Dat
     undated events are skipped; a day whose events match no counter has a
     row of zeros.  Events are combined per (ad, day) before any join.
     """
+    return campaign_days_from_ad_counts(campaigns, ads, daily_ad_counts(events))
+
+
+def campaign_days_from_ad_counts(campaigns: DataFrame, ads: DataFrame, ad_counts: DataFrame) -> DataFrame:
+    """Roll ``(ad_id, event_date, <counters>)`` rows up to campaigns and days.
+
+    ``ad_counts`` may hold several rows per (ad, day), such as partial counts
+    of separate batches of events; they add up to the same fact.
+    """
     links = ad_campaign_pairs(ads).join(campaigns.select("campaign_id").distinct(), "campaign_id", "left_semi")
     return (
-        daily_ad_counts(events)
-        .join(links, "ad_id")
+        ad_counts.join(links, "ad_id")
         .groupBy("campaign_id", "event_date")
         .agg(*sum_counters())
     )

@@ -2,17 +2,19 @@
 
 Each micro-batch of newly arrived event files is
 
-1. appended to an event store partitioned by ``event_date`` and batch id
-   (dynamic partition overwrite, so a replayed batch rewrites only its own
-   folders), then
-2. used only to find the dates it touched; the fact is recomputed for
-   exactly those dates from the event store (partition pruning reads only
-   them) and written with dynamic partition overwrite.
-
-Recomputing whole dates keeps no streaming state, is idempotent, accepts
-events of any lateness, and gives the same fact however the stream was
-split into batches or restarted.  Changes to ads or campaigns, or deleted
-events, need the full refresh instead.
+1. counted per (ad_id, event_date), and those partial counts are stored
+   under the batch id, divided by month (dynamic partition overwrite, so a
+   replayed batch rewrites only its own folders), then
+2. used to find the dates it touched; the fact is recomputed for exactly
+   those dates by adding up the stored partial counts of every batch
+   (partition pruning reads only their months) and written with dynamic
+   partition overwrite by date.
+
+The counts are additive, so recomputing whole dates from them keeps no
+streaming state, is idempotent, accepts events of any lateness, and gives
+the same fact however the stream was split into batches or restarted.  The
+store grows with ads times days, not with events.  Changes to ads or
+campaigns, or deleted events, need the full refresh instead.
 """
 
 from __future__ import annotations
@@ -20,13 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.time import event_date
-from adpulse.operators.summaries import daily_campaign_performance
+from adpulse.operators.summaries import DAILY_COUNTERS, campaign_days_from_ad_counts, daily_ad_counts
 from adpulse.schemas import AD_EVENTS
 from adpulse.sources.storage import write_parallelism
 
-STORE_SCHEMA = "event_id bigint, ad_id bigint, user_id string, timestamp timestamp_ntz, day_of_week string, " \
-               "time_of_day string, event_type string, event_date date, batch_id bigint"
+STORE_SCHEMA = (
+    "ad_id bigint, event_date date, impressions bigint, clicks bigint, likes bigint, shares bigint, "
+    "conversions bigint, event_month date, batch_id bigint"
+)
 
 
 def event_stream(spark: SparkSession, source_dir: str, file_pattern: str | None = None,
@@ -51,18 +54,25 @@ class DailyFactRefresher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dated = batch.where(F.col("timestamp").isNotNull()).withColumn("event_date", event_date()).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
-        (dated.repartitionByRange(write_parallelism(dated), "event_date", "event_id")
+        counts = daily_ad_counts(batch).withColumns({
+            "event_month": F.trunc("event_date", "month"),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+        })
+        # Range-partitioned on the folder columns plus the ad, so a month that
+        # holds a large share of the events is still written by many tasks.
+        (counts.repartitionByRange(write_parallelism(counts), "event_month", "event_date", "ad_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch_id").parquet(self.store_path))
+         .partitionBy("event_month", "batch_id").parquet(self.store_path))
         # The touched dates are bounded by the calendar, not by the data.
-        touched = [r.event_date for r in dated.select("event_date").distinct().collect()]
+        stored = spark.read.schema(STORE_SCHEMA).parquet(self.store_path)
+        touched = [r.event_date for r in stored.where(F.col("batch_id") == batch_id)
+                   .select("event_date").distinct().collect()]
         if not touched:
             return
-        stored = spark.read.schema(STORE_SCHEMA).parquet(self.store_path).where(F.col("event_date").isin(touched))
-        fact = daily_campaign_performance(self.campaigns, self.ads, stored.select(*AD_EVENTS.fieldNames()))
+        months = sorted({d.replace(day=1) for d in touched})
+        partial = stored.where(F.col("event_month").isin(months) & F.col("event_date").isin(touched))
+        fact = campaign_days_from_ad_counts(self.campaigns, self.ads,
+                                            partial.select("ad_id", "event_date", *DAILY_COUNTERS))
         (fact.repartition(write_parallelism(fact), "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(self.fact_path))
 
