@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.config import work_root
+
 
 def one_row_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str] | None = None,
                     largest: bool = False) -> DataFrame:
@@ -30,6 +32,11 @@ def one_row_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+# Most repeated keys whose per-key tables (the keys, and one chosen row per
+# key) are broadcast to every task; with more, those joins shuffle on the key.
+BROADCAST_KEY_LIMIT = 200_000
+
+
 def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
     """Enforce a primary key: ``df`` plus ``reason``, NULL on kept rows.
 
@@ -39,24 +46,39 @@ def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
     copies included, gets ``duplicate key``.  The output has exactly the
     input's rows, so kept plus rejected always equals the input count.
 
-    Only the key column is shuffled to find repeated keys; full rows move
-    only for the (normally few) repeated keys, and the choice among them is
-    an aggregation, so a key holding a large share of rows stays safe.
+    Only the key column is shuffled to find repeated keys.  That key set is
+    stored once (a checkpoint) and counted: when it is within
+    ``BROADCAST_KEY_LIMIT`` it is broadcast, so full rows never move for
+    unique keys; above it the joins shuffle on the key instead.  The choice
+    among the rows of a repeated key is an aggregation, so a key holding a
+    large share of the rows stays safe.
     """
     others = [c for c in df.columns if c != key]
     order = list(order) if order is not None else others
     row = F.struct(*[F.col(c) for c in order])
+    null_keys = df.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
     # Input partition of each row, taken at the scan where it is stable.
     present = df.where(F.col(key).isNotNull()).withColumn("_part", F.spark_partition_id())
 
-    repeated = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+    work_root(df.sparkSession)
+    repeated = (
+        present.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key).checkpoint()
+    )
+    repeated_keys = repeated.count()
+    if repeated_keys == 0:
+        return present.select(*df.columns).withColumn("reason", F.lit(None).cast("string")).unionByName(null_keys)
+
+    def per_key(side: DataFrame) -> DataFrame:
+        return F.broadcast(side) if repeated_keys <= BROADCAST_KEY_LIMIT else side
+
     unique_rows = (
-        present.join(repeated, key, "left_anti").select(*df.columns).withColumn("reason", F.lit(None).cast("string"))
+        present.join(per_key(repeated), key, "left_anti").select(*df.columns)
+        .withColumn("reason", F.lit(None).cast("string"))
     )
-    repeats = present.join(repeated, key, "left_semi").withColumn("_row", row)
+    repeats = present.join(per_key(repeated), key, "left_semi").withColumn("_row", row)
 
     best = repeats.groupBy(key).agg(F.min("_row").alias("_best"))
-    marked = repeats.join(best, key).withColumn("_is_best", F.col("_row") == F.col("_best"))
+    marked = repeats.join(per_key(best), key).withColumn("_is_best", F.col("_row") == F.col("_best"))
     other_rows = marked.where(~F.col("_is_best")).select(*df.columns).withColumn("reason", F.lit("duplicate key"))
     # The best row once as kept, and its extra stored copies as rejected.
     # Copies are counted per input partition, so even a key stored millions
@@ -69,7 +91,7 @@ def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
     )
     first_part = copies.groupBy(key).agg(F.min("_part").alias("_first_part"))
     best_copies = (
-        copies.join(first_part, key)
+        copies.join(per_key(first_part), key)
         .select(key, "_row", "_part", "_copies", (F.col("_part") == F.col("_first_part")).alias("_holds_kept"))
         .select(key, "_row", "_holds_kept", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
         .select(
@@ -79,7 +101,6 @@ def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
         )
         .select(*df.columns, "reason")
     )
-    null_keys = df.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
     return unique_rows.unionByName(best_copies).unionByName(other_rows).unionByName(null_keys)
 
 

@@ -222,3 +222,28 @@ def test_primary_key_split_with_a_hot_key_over_many_partitions(spark):
     kept = [(r.k, r.v) for r in labelled if r.reason is None]
     assert sorted(kept, key=str) == sorted([(7, "other")] + [(i, "x") for i in range(100, 150)], key=str)
     assert sum(1 for r in labelled if r.reason == "null key") == 3
+
+
+def test_primary_key_split_is_the_same_with_and_without_broadcast(spark, monkeypatch):
+    from adpulse.functions import rows
+
+    data = [(7, "same")] * 40 + [(7, "other")] * 5 + [(i % 13, f"v{i}") for i in range(60)] + [(None, "n")] * 2
+    df = spark.createDataFrame(data, "k long, v string").repartition(5)
+    broadcast = sorted(rows.label_by_key(df, "k").collect(), key=str)
+    monkeypatch.setattr(rows, "BROADCAST_KEY_LIMIT", 0)
+    shuffled = sorted(rows.label_by_key(df, "k").collect(), key=str)
+    assert broadcast == shuffled and len(shuffled) == len(data)
+    # Brute force: the smallest row of each key is kept, every other row is rejected.
+    best = {}
+    for k, v in data:
+        if k is not None:
+            best[k] = min(best.get(k, v), v)
+    assert sorted((r.k, r.v) for r in shuffled if r.reason is None) == sorted(best.items())
+
+
+def test_primary_key_split_without_repeats_keeps_every_row(spark):
+    from adpulse.functions.rows import label_by_key
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (None, "z")], "k long, v string")
+    got = sorted(((r.k, r.v, r.reason) for r in label_by_key(df, "k").collect()), key=str)
+    assert got == sorted([(1, "a", None), (2, None, None), (None, "z", "null key")], key=str)
