@@ -32,11 +32,27 @@ def one_row_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-# Most repeated keys whose per-key tables (the keys, and one chosen row per
-# key) are broadcast to every task; with more, those joins shuffle on the key.
+# Most rows of a key set (repeated keys, missing keys, one chosen row per
+# key) that is broadcast to every task; a larger set is joined by shuffling
+# both sides on the key.
 BROADCAST_KEY_LIMIT = 200_000
 
 
+def sized_key_set(keys: DataFrame, limit: int | None = None) -> tuple[DataFrame, int]:
+    """Store ``keys`` once (a checkpoint in the shared work folder) and count it.
+
+    Returns the stored set, marked for broadcast when it has at most
+    ``limit`` rows (default ``BROADCAST_KEY_LIMIT``), and its row count.
+    Joining against it then never recomputes it, and a broadcast never
+    depends on an estimate.
+    """
+    work_root(keys.sparkSession)
+    stored = keys.checkpoint()
+    rows = stored.count()
+    within = rows <= (BROADCAST_KEY_LIMIT if limit is None else limit)
+    return (F.broadcast(stored) if within else stored), rows
+
+
 def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
     """Enforce a primary key: ``df`` plus ``reason``, NULL on kept rows.
 
@@ -60,11 +76,9 @@ def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
     # Input partition of each row, taken at the scan where it is stable.
     present = df.where(F.col(key).isNotNull()).withColumn("_part", F.spark_partition_id())
 
-    work_root(df.sparkSession)
-    repeated = (
-        present.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key).checkpoint()
+    repeated, repeated_keys = sized_key_set(
+        present.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
     )
-    repeated_keys = repeated.count()
     if repeated_keys == 0:
         return present.select(*df.columns).withColumn("reason", F.lit(None).cast("string")).unionByName(null_keys)
 
@@ -72,10 +86,10 @@ def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
         return F.broadcast(side) if repeated_keys <= BROADCAST_KEY_LIMIT else side
 
     unique_rows = (
-        present.join(per_key(repeated), key, "left_anti").select(*df.columns)
+        present.join(repeated, key, "left_anti").select(*df.columns)
         .withColumn("reason", F.lit(None).cast("string"))
     )
-    repeats = present.join(per_key(repeated), key, "left_semi").withColumn("_row", row)
+    repeats = present.join(repeated, key, "left_semi").withColumn("_row", row)
 
     best = repeats.groupBy(key).agg(F.min("_row").alias("_best"))
     marked = repeats.join(per_key(best), key).withColumn("_is_best", F.col("_row") == F.col("_best"))

@@ -7,8 +7,9 @@ Referential actions (cascading deletes, setting NULL, key renumbering) return
 new tables rather than mutating stored ones.
 
 Joins against request or key sets first reduce the big side to its distinct
-keys; the large tables are then filtered with semi/anti joins that adaptive
-execution turns into broadcasts whenever the measured key set is small.
+keys; the key sets that filter the large tables are stored once and counted,
+and broadcast only when that count is within a fixed limit (otherwise the
+join shuffles on the key).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.rows import split_by_key
+from adpulse.functions.rows import sized_key_set, split_by_key
 from adpulse.schemas import COLUMN_RULES, PRIMARY_KEYS
 
 
@@ -72,10 +73,11 @@ def label_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,
     Ads need an existing campaign ('campaign missing').  Events are checked
     against the surviving ads ('ad missing'), then against users when they
     name one ('user missing'); anonymous events pass.  Each big table is
-    only joined with the distinct keys that are missing, which are few.
+    only joined with the distinct keys that are missing, stored and sized
+    before the join.
     """
     campaign_ids = campaigns.select("campaign_id").distinct()
-    missing_campaigns = (
+    missing_campaigns, _ = sized_key_set(
         ads.select("campaign_id").distinct().join(campaign_ids, "campaign_id", "left_anti")
         .select(F.col("campaign_id").alias("_missing_campaign"))
     )
@@ -85,12 +87,12 @@ def label_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,
     )
 
     known_ads = labelled_ads.where(F.col("reason").isNull()).select("ad_id").distinct()
-    missing_ads = (
+    missing_ads, _ = sized_key_set(
         events.select("ad_id").distinct().join(known_ads, "ad_id", "left_anti")
         .select(F.col("ad_id").alias("_missing_ad"), F.lit(True).alias("_no_ad"))
     )
     known_users = users.select("user_id").distinct()
-    missing_users = (
+    missing_users, _ = sized_key_set(
         events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
         .join(known_users, "user_id", "left_anti")
         .select(F.col("user_id").alias("_missing_user"), F.lit(True).alias("_no_user"))
