@@ -166,3 +166,73 @@ def churned_users(users: DataFrame, events: DataFrame, as_of: datetime.datetime
         .where(F.col("last_event_time").isNull() | (F.col("last_event_time") < ntz_literal(cutoff)))
         .orderBy(F.asc_nulls_first("last_event_time"), F.asc("user_id"))
     )
+
+
+def platform_type_matrix(ads: DataFrame, events: DataFrame) -> DataFrame:
+    """Engagement per (platform group, ad type group), for creative planning.
+
+    Platforms and types group ignoring surrounding spaces and case; each
+    cell shows the smallest stripped spelling among its ads.  ``ads_count``
+    is the number of distinct ads in the cell; an event counts once toward
+    each distinct cell among the rows of its ad.  Every cell present in ads
+    appears, with zeros when it has no events.  Most impressions first.
+    """
+    per_ad = ad_event_counts(events)
+    cells = (
+        ads.select(
+            "ad_id",
+            group_key("ad_platform").alias("_pkey"), group_key("ad_type").alias("_tkey"),
+            stripped("ad_platform").alias("_plabel"), stripped("ad_type").alias("_tlabel"),
+        )
+        .groupBy("ad_id", "_pkey", "_tkey")
+        .agg(F.min("_plabel").alias("_plabel"), F.min("_tlabel").alias("_tlabel"))
+    )
+    counted = ["impressions", "clicks", "likes", "shares", "conversions"]
+    return (
+        cells.join(per_ad, "ad_id", "left")
+        .groupBy("_pkey", "_tkey")
+        .agg(
+            F.min("_plabel").alias("ad_platform"),
+            F.min("_tlabel").alias("ad_type"),
+            F.count("ad_id").alias("ads_count"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counted],
+        )
+        .withColumn("ctr_percent", ctr_percent(F.col("clicks"), F.col("impressions")))
+        .select("ad_platform", "ad_type", "ads_count", *counted, "ctr_percent")
+        .orderBy(F.desc("impressions"), F.asc_nulls_first("ad_platform"), F.asc_nulls_first("ad_type"))
+    )
+
+
+def campaign_weekly_trend(daily_fact: DataFrame) -> DataFrame:
+    """Week-over-week delivery per campaign from the daily fact.
+
+    One row per campaign and ISO week (``week_start`` is its Monday) with
+    reaching events: impressions, clicks and CTR, the same counts of the
+    calendar week before (zero when it had none) and the changes.
+    ``ctr_change`` is NULL when either week has no impressions.  A campaign
+    has at most one row per calendar week, so the self-join is bounded by
+    the calendar, not by the events.
+    """
+    weekly = (
+        daily_fact.groupBy("campaign_id", F.date_trunc("week", F.col("event_date")).cast("date").alias("week_start"))
+        .agg(F.sum("impressions").cast("bigint").alias("impressions"), F.sum("clicks").cast("bigint").alias("clicks"))
+        .withColumn("ctr_percent", ctr_percent(F.col("clicks"), F.col("impressions")))
+    )
+    before = weekly.select(
+        "campaign_id",
+        F.date_add("week_start", 7).alias("week_start"),
+        F.col("impressions").alias("prev_impressions"),
+        F.col("clicks").alias("prev_clicks"),
+        F.col("ctr_percent").alias("_prev_ctr"),
+    )
+    return (
+        weekly.join(before, ["campaign_id", "week_start"], "left")
+        .select(
+            "campaign_id", "week_start", "impressions", "clicks", "ctr_percent",
+            F.coalesce("prev_impressions", F.lit(0)).cast("bigint").alias("prev_impressions"),
+            F.coalesce("prev_clicks", F.lit(0)).cast("bigint").alias("prev_clicks"),
+            (F.col("impressions") - F.coalesce("prev_impressions", F.lit(0))).cast("bigint").alias("impressions_change"),
+            (F.col("ctr_percent") - F.col("_prev_ctr")).alias("ctr_change"),
+        )
+        .orderBy("campaign_id", "week_start")
+    )

@@ -87,6 +87,18 @@ def daily_campaign_performance(spark: SparkSession, tables_dir: str) -> DataFram
     return summaries.daily_campaign_performance(t.campaigns, t.ads, t.events)
 
 
+def platform_type_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement per platform and ad type, most impressions first."""
+    t = read_core(spark, tables_dir)
+    return reports.platform_type_matrix(t.ads, t.events)
+
+
+def campaign_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week impressions, clicks and CTR per campaign."""
+    t = read_core(spark, tables_dir)
+    return reports.campaign_weekly_trend(summaries.daily_campaign_performance(t.campaigns, t.ads, t.events))
+
+
 def dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.publish(star.dim_user(read_table(spark, tables_dir, "users")), star.VIEW_NAMES["dim_user"])
 
@@ -287,3 +299,49 @@ DIM_AD_SQL = ("SELECT ad_id, campaign_id, ad_platform, ad_type, target_gender, t
               "FROM ads")
 FACT_AD_EVENT_SQL = ('SELECT event_id, ad_id, user_id, "timestamp", CAST("timestamp" AS DATE) AS event_date, '
                      "day_of_week, time_of_day, event_type FROM ad_events")
+
+PLATFORM_TYPE_MATRIX_SQL = f"""
+WITH cells AS (
+    SELECT ad_id, lower(trim(ad_platform, ' ')) AS pkey, lower(trim(ad_type, ' ')) AS tkey,
+           min(trim(ad_platform, ' ')) AS plabel, min(trim(ad_type, ' ')) AS tlabel
+    FROM ads GROUP BY 1, 2, 3
+),
+counts AS (
+    SELECT c.pkey, c.tkey, min(c.plabel) AS ad_platform, min(c.tlabel) AS ad_type,
+           count(DISTINCT c.ad_id) AS ads_count,
+           count(e.event_id) FILTER (WHERE {KIND} = 'impression') AS impressions,
+           count(e.event_id) FILTER (WHERE {KIND} = 'click') AS clicks,
+           count(e.event_id) FILTER (WHERE {KIND} = 'like') AS likes,
+           count(e.event_id) FILTER (WHERE {KIND} = 'share') AS shares,
+           count(e.event_id) FILTER (WHERE {KIND} = 'conversion') AS conversions
+    FROM cells c LEFT JOIN ad_events e ON e.ad_id = c.ad_id
+    GROUP BY c.pkey, c.tkey
+)
+SELECT ad_platform, ad_type, CAST(ads_count AS BIGINT) AS ads_count,
+       CAST(impressions AS BIGINT) AS impressions, CAST(clicks AS BIGINT) AS clicks,
+       CAST(likes AS BIGINT) AS likes, CAST(shares AS BIGINT) AS shares, CAST(conversions AS BIGINT) AS conversions,
+       {ctr_sql('clicks', 'impressions')} AS ctr_percent
+FROM counts
+ORDER BY impressions DESC, ad_platform NULLS FIRST, ad_type NULLS FIRST"""
+
+CAMPAIGN_WEEKLY_TREND_SQL = f"""
+WITH links AS (
+    SELECT DISTINCT a.ad_id, a.campaign_id FROM ads a
+    WHERE a.campaign_id IN (SELECT campaign_id FROM campaigns)
+),
+weekly AS (
+    SELECT l.campaign_id, CAST(date_trunc('week', CAST(e."timestamp" AS DATE)) AS DATE) AS week_start,
+           count(*) FILTER (WHERE {KIND} = 'impression') AS impressions,
+           count(*) FILTER (WHERE {KIND} = 'click') AS clicks
+    FROM ad_events e JOIN links l ON l.ad_id = e.ad_id
+    WHERE e."timestamp" IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT w.campaign_id, w.week_start, CAST(w.impressions AS BIGINT) AS impressions, CAST(w.clicks AS BIGINT) AS clicks,
+       {ctr_sql('w.clicks', 'w.impressions')} AS ctr_percent,
+       CAST(coalesce(p.impressions, 0) AS BIGINT) AS prev_impressions,
+       CAST(coalesce(p.clicks, 0) AS BIGINT) AS prev_clicks,
+       CAST(w.impressions - coalesce(p.impressions, 0) AS BIGINT) AS impressions_change,
+       {ctr_sql('w.clicks', 'w.impressions')} - {ctr_sql('p.clicks', 'p.impressions')} AS ctr_change
+FROM weekly w LEFT JOIN weekly p ON p.campaign_id = w.campaign_id AND p.week_start = w.week_start - 7
+ORDER BY w.campaign_id, w.week_start"""

@@ -247,3 +247,42 @@ def test_primary_key_split_without_repeats_keeps_every_row(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (None, "z")], "k long, v string")
     got = sorted(((r.k, r.v, r.reason) for r in label_by_key(df, "k").collect()), key=str)
     assert got == sorted([(1, "a", None), (2, None, None), (None, "z", "null key")], key=str)
+
+
+def test_weekly_trend_weeks_start_on_monday_and_gaps_reset_the_previous_week(spark):
+    c = campaigns(spark, [(1, "C1", "2024-12-01", "2025-03-31", 120, "10.00")])
+    a = ads(spark, [(10, 1, "Facebook", "Image", "All", "All", "x")])
+    e = events(spark, [
+        event(1, 10, "Impression", "2024-12-29 23:59:59"),  # Sunday: week of 2024-12-23
+        event(2, 10, "Impression", "2024-12-30 00:00:00"),  # Monday: ISO week 1 of 2025
+        event(3, 10, "Click", "2025-01-05 12:00:00"),
+        event(4, 10, "Impression", "2025-01-06 08:00:00"),
+        event(5, 10, "Click", "2025-01-20 08:00:00"),  # after a week without events
+    ])
+    got = reports.campaign_weekly_trend(summaries.daily_campaign_performance(c, a, e)).collect()
+    assert [(r.week_start.isoformat(), r.impressions, r.clicks, r.prev_impressions, r.prev_clicks,
+             r.impressions_change) for r in got] == [
+        ("2024-12-23", 1, 0, 0, 0, 1),
+        ("2024-12-30", 1, 1, 1, 0, 0),
+        ("2025-01-06", 1, 0, 1, 1, 0),
+        ("2025-01-20", 0, 1, 0, 0, 0),
+    ]
+    assert [r.ctr_percent for r in got] == [Decimal("0.00"), Decimal("100.00"), Decimal("0.00"), None]
+    assert [r.ctr_change for r in got] == [None, Decimal("100.00"), Decimal("-100.00"), None]
+
+
+def test_platform_type_matrix_groups_spellings_and_keeps_idle_cells(spark):
+    a = ads(spark, [
+        (10, 1, "Facebook", "Image", "All", "All", "x"),
+        (11, 1, " facebook", "IMAGE ", "All", "All", "x"),
+        (12, 1, "Instagram", "Video", "All", "All", "x"),
+        (13, 1, None, "Video", "All", "All", "x"),
+    ])
+    e = events(spark, [event(1, 10, "Impression"), event(2, 11, "click"), event(3, 99, "Impression")])
+    got = [(r.ad_platform, r.ad_type, r.ads_count, r.impressions, r.clicks, r.ctr_percent)
+           for r in reports.platform_type_matrix(a, e).collect()]
+    assert got == [
+        ("Facebook", "IMAGE", 2, 1, 1, Decimal("100.00")),
+        (None, "Video", 1, 0, 0, None),
+        ("Instagram", "Video", 1, 0, 0, None),
+    ]

@@ -21,7 +21,7 @@ JOBS = {
         "campaign_performance", "ad_performance", "user_engagement", "kpi_totals", "kpi_event_mix",
         "kpi_overall_ctr", "kpi_platform_engagement", "top_campaigns_by_impressions", "top_campaigns_by_clicks",
         "campaign_cost_metrics", "segment_by_country", "segment_by_age_group", "churned_users",
-        "daily_campaign_performance", "dim_user", "dim_campaign", "dim_ad", "fact_ad_event",
+        "daily_campaign_performance", "platform_type_matrix", "campaign_weekly_trend", "dim_user", "dim_campaign", "dim_ad", "fact_ad_event",
     ],
     quality: [
         "dq_row_counts", "dq_duplicate_users", "dq_duplicate_campaigns", "dq_duplicate_ads", "dq_duplicate_events",
