@@ -7,12 +7,15 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adpulse.config import new_work_dir
 from adpulse.operators import integrity, performance, reports, star
 from adpulse.operators.merge import new_landed_events, upsert_latest
 from adpulse.operators.quality import run_quality_checks
+from adpulse.functions.rows import label_by_key
 from adpulse.plans.cleaning import write_clean_tables
+from adpulse.plans.integrity import write_foreign_key_split
 from adpulse.plans.loading import ingest_landed_files_into
 from adpulse.schemas import CORE_TABLES, PRIMARY_KEYS, TABLES
 from adpulse.sources.storage import write_parquet
@@ -40,9 +43,12 @@ def prepare_clean_tables_into(spark: SparkSession, tables_dir: str, out_dir: str
     3. Clean: every cleaning rule, in order.
     4. Enforce: column rules, then primary keys, then foreign keys.
 
-    Clean tables go to ``out_dir/clean/<table>`` and every rejected row, with
-    its stage and reason, to ``out_dir/rejected/<table>``.  Returns one row
-    per (table_name, stage) with the number of rows at that stage.
+    Clean tables go to ``out_dir/clean/<table>``.  Rows rejected by the
+    column rules or the primary key stay, with their reason, under
+    ``out_dir/enforced/<table>/stage=column_rules`` and ``stage=primary_key``;
+    rows rejected by the foreign keys under
+    ``out_dir/foreign_keys/<table>/status=rejected``.  Returns one row per
+    (table_name, stage) with the number of rows at that stage.
     """
     stored = read_core(spark, tables_dir).as_dict()
     ingest_landed_files_into(spark, read_table(spark, tables_dir, "landed_files"), f"{out_dir}/ingest")
@@ -68,17 +74,24 @@ def prepare_clean_tables_into(spark: SparkSession, tables_dir: str, out_dir: str
 
     keyed = {}
     for name in CORE_TABLES:
-        valid, broken = integrity.enforce_column_rules(name, cleaned[name])
-        kept, repeated = integrity.enforce_primary_keys(name, valid)
-        write_parquet(broken.withColumn("stage", F.lit("column rules")).withColumnRenamed("reasons", "reason"),
-                      f"{out_dir}/rejected/{name}/column_rules")
-        write_parquet(repeated.withColumn("stage", F.lit("primary key")), f"{out_dir}/rejected/{name}/primary_key")
-        write_parquet(kept, f"{out_dir}/keyed/{name}")
-        keyed[name] = spark.read.schema(TABLES[name]).parquet(f"{out_dir}/keyed/{name}")
-
-    ads_ok, events_ok, orphans = integrity.enforce_foreign_keys(keyed["users"], keyed["campaigns"], keyed["ads"], keyed["ad_events"])
+        # Column rules, then the primary key on the rows that keep them, in
+        # one pass: every row is written once under its stage.
+        ruled = integrity.column_rule_reasons(name, cleaned[name])
+        broken = (ruled.where(F.col("reasons").isNotNull()).withColumnRenamed("reasons", "reason")
+                  .withColumn("stage", F.lit("column_rules")))
+        by_key = label_by_key(ruled.where(F.col("reasons").isNull()).drop("reasons"), PRIMARY_KEYS[name]).withColumn(
+            "stage", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("primary_key"))
+        )
+        write_parquet(broken.unionByName(by_key), f"{out_dir}/enforced/{name}", partition_by=["stage"])
+        stored_schema = StructType([*TABLES[name].fields, StructField("reason", StringType()),
+                                    StructField("stage", StringType())])
+        keyed[name] = (spark.read.schema(stored_schema).parquet(f"{out_dir}/enforced/{name}")
+                       .where(F.col("stage") == "kept").select(*TABLES[name].fieldNames()))
+
+    ads_ok, events_ok, _ = write_foreign_key_split(
+        spark, keyed["users"], keyed["campaigns"], keyed["ads"], keyed["ad_events"], f"{out_dir}/foreign_keys"
+    )
     clean = {"users": keyed["users"], "campaigns": keyed["campaigns"], "ads": ads_ok, "ad_events": events_ok}
-    write_parquet(orphans, f"{out_dir}/rejected/foreign_keys")
     for name in CORE_TABLES:
         write_parquet(clean[name], f"{out_dir}/clean/{name}")
 

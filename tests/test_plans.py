@@ -50,3 +50,32 @@ def test_date_layout_prunes_partitions(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(event_date" in text
     files = {r[0] for r in one_day.select(F.input_file_name()).distinct().collect()}
     assert files and all("event_date=2025-03-04" in f for f in files)
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
+def test_preparation_places_every_loaded_row_once_and_leaves_valid_tables(spark, table_set):
+    import os
+
+    from adpulse.config import new_work_dir
+    from adpulse.plans import jobs
+    from adpulse.schemas import CORE_TABLES, PRIMARY_KEYS
+    from conftest import data_dir
+
+    out = new_work_dir(spark, "prepare_test")
+    counts = {(r.table_name, r.stage): r.rows
+              for r in jobs.prepare_clean_tables_into(spark, os.path.join(data_dir(), table_set), out).collect()}
+    clean = {name: spark.read.parquet(f"{out}/clean/{name}") for name in CORE_TABLES}
+    for name in CORE_TABLES:
+        enforced = spark.read.parquet(f"{out}/enforced/{name}")
+        assert enforced.count() == counts[(name, "loaded")]
+        set_aside = enforced.where(F.col("stage") != "kept").count()
+        if name in ("ads", "ad_events"):
+            set_aside += spark.read.parquet(f"{out}/foreign_keys/{name}").where(F.col("status") == "rejected").count()
+        assert clean[name].count() == counts[(name, "clean")] == counts[(name, "loaded")] - set_aside
+        key = PRIMARY_KEYS[name]
+        assert clean[name].where(F.col(key).isNull()).count() == 0
+        assert clean[name].select(key).distinct().count() == clean[name].count()
+    assert clean["ads"].join(clean["campaigns"], "campaign_id", "left_anti").count() == 0
+    assert clean["ad_events"].join(clean["ads"], "ad_id", "left_anti").count() == 0
+    named = clean["ad_events"].where(F.col("user_id").isNotNull())
+    assert named.join(clean["users"], "user_id", "left_anti").count() == 0
