@@ -17,6 +17,7 @@ from adpulse.functions.metrics import (
     COUNTED_EVENT_TYPES,
     counter_aggs,
     counter_name,
+    event_kind,
     sum_counters,
     with_event_kind,
     zero_if_null,
@@ -36,6 +37,32 @@ def ad_event_counts(events: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
+def event_type_counts(events: DataFrame) -> DataFrame:
+    """``(ad_id, kind, label, events)``: stored events per ad and type group.
+
+    NULL ads and NULL types form groups of their own, so every stored event
+    is counted once; ``label`` is the smallest stripped spelling of the
+    group's type.  The result has one row per ad and type, however many
+    events there are, and feeds several reports from one scan of events.
+    """
+    return events.groupBy("ad_id", event_kind().alias("kind")).agg(
+        F.min(F.trim(F.col("event_type"))).alias("label"), F.count(F.lit(1)).alias("events")
+    )
+
+
+def ad_counts_from_types(type_counts: DataFrame, prefix: str = "") -> DataFrame:
+    """``(ad_id, <counters>)`` from ``event_type_counts``, as ``ad_event_counts`` gives."""
+    return (
+        type_counts.where(F.col("ad_id").isNotNull())
+        .groupBy("ad_id")
+        .agg(*[
+            F.coalesce(F.sum(F.when(F.col("kind") == t, F.col("events"))), F.lit(0)).cast("bigint")
+            .alias(counter_name(t, prefix))
+            for t in COUNTED_EVENT_TYPES
+        ])
+    )
+
+
 def campaign_rows(campaigns: DataFrame) -> DataFrame:
     """One row per campaign_id: the stored row with the largest non-NULL
     budget (ties and all-NULL budgets resolved by the remaining columns)."""
@@ -62,7 +89,11 @@ def campaign_performance(campaigns: DataFrame, ads: DataFrame, events: DataFrame
     total_ads, total_impressions, total_clicks, total_likes, total_shares,
     total_conversions.
     """
-    per_ad = ad_event_counts(events, prefix="total_")
+    return campaign_performance_from(campaigns, ads, ad_event_counts(events, prefix="total_"))
+
+
+def campaign_performance_from(campaigns: DataFrame, ads: DataFrame, per_ad: DataFrame) -> DataFrame:
+    """``campaign_performance`` from per-ad ``total_`` counters (one row per ad)."""
     per_campaign = (
         ad_campaign_pairs(ads)
         .join(per_ad, "ad_id", "left")

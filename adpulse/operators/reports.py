@@ -25,6 +25,17 @@ def kpi_totals(users: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def totals_from_types(users: DataFrame, type_counts: DataFrame) -> DataFrame:
+    """``kpi_totals`` with the event rows counted from ``event_type_counts``."""
+    user_rows = users.agg(F.count(F.lit(1)).alias("total_users")).withColumn("total_events", F.lit(0).cast("bigint"))
+    event_rows = type_counts.agg(F.sum("events").alias("total_events")).withColumn("total_users", F.lit(0).cast("bigint"))
+    return (
+        user_rows.unionByName(event_rows)
+        .agg(F.sum("total_users").cast("bigint").alias("total_users"),
+             F.coalesce(F.sum("total_events"), F.lit(0)).cast("bigint").alias("total_events"))
+    )
+
+
 def kpi_event_mix(events: DataFrame) -> DataFrame:
     """Events per type group (spaces stripped, case folded), largest first.
 
@@ -39,6 +50,25 @@ def kpi_event_mix(events: DataFrame) -> DataFrame:
     )
 
 
+def event_mix_from_types(type_counts: DataFrame) -> DataFrame:
+    """``kpi_event_mix`` from ``event_type_counts``."""
+    return (
+        type_counts.groupBy("kind")
+        .agg(F.min("label").alias("event_type"), F.sum("events").cast("bigint").alias("event_count"))
+        .select("event_type", "event_count")
+        .orderBy(F.desc("event_count"), F.asc_nulls_first("event_type"))
+    )
+
+
+def overall_ctr_from_types(type_counts: DataFrame) -> DataFrame:
+    """``kpi_overall_ctr`` from ``event_type_counts``; all NULL on no events."""
+    totals = type_counts.agg(
+        F.sum(F.when(F.col("kind") == "impression", F.col("events")).otherwise(0)).cast("bigint").alias("impressions"),
+        F.sum(F.when(F.col("kind") == "click", F.col("events")).otherwise(0)).cast("bigint").alias("clicks"),
+    )
+    return totals.withColumn("ctr_percent", ctr_percent(F.col("clicks"), F.col("impressions")))
+
+
 def kpi_overall_ctr(events: DataFrame) -> DataFrame:
     """One global row: impressions, clicks, ctr_percent; all NULL on no events."""
     kinds = with_event_kind(events)
@@ -56,7 +86,11 @@ def kpi_platform_engagement(ads: DataFrame, events: DataFrame) -> DataFrame:
     once toward each distinct platform group among the rows of its ad.
     Every group present in ads appears, with zeros when it has no events.
     """
-    per_ad = ad_event_counts(events)
+    return platform_engagement_from(ads, ad_event_counts(events))
+
+
+def platform_engagement_from(ads: DataFrame, per_ad: DataFrame) -> DataFrame:
+    """``kpi_platform_engagement`` from per-ad counters (one row per ad)."""
     ad_groups = (
         ads.select("ad_id", group_key("ad_platform").alias("_key"), stripped("ad_platform").alias("_label"))
         .groupBy("ad_id", "_key")
@@ -103,6 +137,20 @@ def campaign_cost_metrics(performance: DataFrame) -> DataFrame:
     )
 
 
+def user_activity(events: DataFrame) -> DataFrame:
+    """``(user_id, impressions, clicks, last_event_time)`` per named user.
+
+    ``last_event_time`` is the latest event time (NULL when none of the
+    user's events has one).  One row per user feeds the audience segments
+    and churn from one scan of events.
+    """
+    return (
+        with_event_kind(events.where(F.col("user_id").isNotNull()), "user_id", "timestamp")
+        .groupBy("user_id")
+        .agg(*counter_aggs(types=("impression", "click")), F.max("timestamp").alias("last_event_time"))
+    )
+
+
 def audience_segments(users: DataFrame, events: DataFrame, column: str) -> DataFrame:
     """Audience size, impressions, clicks and CTR per group of a user column.
 
@@ -110,18 +158,18 @@ def audience_segments(users: DataFrame, events: DataFrame, column: str) -> DataF
     stripped spelling; NULL forms a group.  A user id whose rows name two
     groups counts in both; inactive users count in ``users_count``.
     """
+    return segments_from(users, user_activity(events), column)
+
+
+def segments_from(users: DataFrame, activity: DataFrame, column: str) -> DataFrame:
+    """``audience_segments`` from ``user_activity``."""
     members = (
         users.select("user_id", group_key(column).alias("_key"), stripped(column).alias("_label"))
         .groupBy("_key", "user_id")
         .agg(F.min("_label").alias("_label"))
     )
-    per_user = (
-        with_event_kind(events.where(F.col("user_id").isNotNull()), "user_id")
-        .groupBy("user_id")
-        .agg(*counter_aggs(types=("impression", "click")))
-    )
     return (
-        members.join(per_user, "user_id", "left")
+        members.join(activity.select("user_id", "impressions", "clicks"), "user_id", "left")
         .groupBy("_key")
         .agg(
             F.min("_label").alias(column),
@@ -134,16 +182,22 @@ def audience_segments(users: DataFrame, events: DataFrame, column: str) -> DataF
     )
 
 
+def order_country_segments(segments: DataFrame) -> DataFrame:
+    return segments.orderBy(F.desc("impressions"), F.asc_nulls_first("country"))
+
+
+def order_age_segments(segments: DataFrame) -> DataFrame:
+    return segments.orderBy(F.desc_nulls_last("ctr_percent"), F.asc_nulls_first("age_group"))
+
+
 def segment_by_country(users: DataFrame, events: DataFrame) -> DataFrame:
     """Audience segments by country, most impressions first."""
-    return audience_segments(users, events, "country").orderBy(F.desc("impressions"), F.asc_nulls_first("country"))
+    return order_country_segments(audience_segments(users, events, "country"))
 
 
 def segment_by_age_group(users: DataFrame, events: DataFrame) -> DataFrame:
     """Audience segments by stored age group, highest CTR first."""
-    return audience_segments(users, events, "age_group").orderBy(
-        F.desc_nulls_last("ctr_percent"), F.asc_nulls_first("age_group")
-    )
+    return order_age_segments(audience_segments(users, events, "age_group"))
 
 
 def churned_users(users: DataFrame, events: DataFrame, as_of: datetime.datetime | None = None,
@@ -153,16 +207,17 @@ def churned_users(users: DataFrame, events: DataFrame, as_of: datetime.datetime
     A last event exactly at the cutoff is not churned.  NULLs first, then
     oldest activity, then user_id.
     """
+    return churned_from(users, user_activity(events), as_of, days)
+
+
+def churned_from(users: DataFrame, activity: DataFrame, as_of: datetime.datetime | None = None,
+                 days: int = CHURN_DAYS) -> DataFrame:
+    """``churned_users`` from ``user_activity``."""
     as_of = as_of or REPORTING_PERIOD_END
     cutoff = as_of - datetime.timedelta(days=days)
-    last_seen = (
-        events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("user_id")
-        .agg(F.max("timestamp").alias("last_event_time"))
-    )
     people = one_row_per_key(users.select("user_id", "user_gender", "age_group", "country"), "user_id")
     return (
-        people.join(last_seen, "user_id", "left")
+        people.join(activity.select("user_id", "last_event_time"), "user_id", "left")
         .where(F.col("last_event_time").isNull() | (F.col("last_event_time") < ntz_literal(cutoff)))
         .orderBy(F.asc_nulls_first("last_event_time"), F.asc("user_id"))
     )

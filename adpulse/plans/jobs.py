@@ -112,24 +112,33 @@ def kpi_report_job_into(spark: SparkSession, tables_dir: str, out_dir: str,
                         as_of: datetime.datetime | None = None) -> DataFrame:
     """Compute and publish every headline report to ``out_dir/<report>``.
 
-    The campaign performance table, which several reports share, is written
-    first and read back, so it is computed once.  Returns ``(report_name,
-    row_count)`` counted from what was written.
+    Events are read twice in all: once into counts per (ad, event type) and
+    once into per-user activity.  Both are written to ``out_dir/shared`` and
+    every report is derived from them, as is the campaign performance table
+    that several reports share (written first and read back).  Returns
+    ``(report_name, row_count)`` counted from what was written.
     """
     t = read_core(spark, tables_dir)
-    write_parquet(performance.campaign_performance(t.campaigns, t.ads, t.events), f"{out_dir}/campaign_performance")
+    write_parquet(performance.event_type_counts(t.events), f"{out_dir}/shared/event_type_counts")
+    write_parquet(reports.user_activity(t.events), f"{out_dir}/shared/user_activity")
+    types = spark.read.parquet(f"{out_dir}/shared/event_type_counts")
+    activity = spark.read.parquet(f"{out_dir}/shared/user_activity")
+    write_parquet(
+        performance.campaign_performance_from(t.campaigns, t.ads, performance.ad_counts_from_types(types, "total_")),
+        f"{out_dir}/campaign_performance",
+    )
     perf = spark.read.parquet(f"{out_dir}/campaign_performance")
     published = {
-        "kpi_totals": reports.kpi_totals(t.users, t.events),
-        "kpi_event_mix": reports.kpi_event_mix(t.events),
-        "kpi_overall_ctr": reports.kpi_overall_ctr(t.events),
-        "kpi_platform_engagement": reports.kpi_platform_engagement(t.ads, t.events),
+        "kpi_totals": reports.totals_from_types(t.users, types),
+        "kpi_event_mix": reports.event_mix_from_types(types),
+        "kpi_overall_ctr": reports.overall_ctr_from_types(types),
+        "kpi_platform_engagement": reports.platform_engagement_from(t.ads, performance.ad_counts_from_types(types)),
         "top_campaigns_by_impressions": reports.top_campaigns(perf, "total_impressions"),
         "top_campaigns_by_clicks": reports.top_campaigns(perf, "total_clicks"),
         "campaign_cost_metrics": reports.campaign_cost_metrics(perf),
-        "segment_by_country": reports.segment_by_country(t.users, t.events),
-        "segment_by_age_group": reports.segment_by_age_group(t.users, t.events),
-        "churned_users": reports.churned_users(t.users, t.events, as_of),
+        "segment_by_country": reports.order_country_segments(reports.segments_from(t.users, activity, "country")),
+        "segment_by_age_group": reports.order_age_segments(reports.segments_from(t.users, activity, "age_group")),
+        "churned_users": reports.churned_from(t.users, activity, as_of),
     }
     counts = [_count(perf, report_name="campaign_performance")]
     for name, report in published.items():

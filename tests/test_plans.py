@@ -79,3 +79,25 @@ def test_preparation_places_every_loaded_row_once_and_leaves_valid_tables(spark,
     assert clean["ad_events"].join(clean["ads"], "ad_id", "left_anti").count() == 0
     named = clean["ad_events"].where(F.col("user_id").isNotNull())
     assert named.join(clean["users"], "user_id", "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_report_job_publishes_the_same_rows_as_each_report(spark, table_set):
+    import os
+
+    from adpulse.config import new_work_dir
+    from adpulse.plans import jobs
+    from conftest import data_dir
+    from helpers import rows, same_rows
+
+    tables = os.path.join(data_dir(), table_set)
+    out = new_work_dir(spark, "report_job_test")
+    counts = {r.report_name: r.row_count for r in jobs.kpi_report_job_into(spark, tables, out).collect()}
+    names = ["campaign_performance", "kpi_totals", "kpi_event_mix", "kpi_overall_ctr", "kpi_platform_engagement",
+             "top_campaigns_by_impressions", "top_campaigns_by_clicks", "campaign_cost_metrics",
+             "segment_by_country", "segment_by_age_group", "churned_users"]
+    assert sorted(counts) == sorted(names)
+    for name in names:
+        published = rows(spark.read.parquet(f"{out}/{name}"))
+        assert same_rows(published, rows(getattr(analytics, name)(spark, tables))), name
+        assert counts[name] == len(published)
