@@ -4,6 +4,8 @@ They only report rows; run them before cleaning and enforcement, or most of
 them can never fire.  Orphan checks first reduce the large event table to
 its distinct keys, anti-join those against the parent, and only then pick
 the offending events with a semi-join, so events are never shuffled whole.
+The offending key sets are stored and counted before that join, and
+broadcast only within a fixed size.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.functions.rows import sized_key_set
 from adpulse.functions.time import event_date
 from adpulse.operators.performance import ad_campaign_pairs
 
@@ -87,7 +90,7 @@ def dq_events_outside_campaign(events: DataFrame, ads: DataFrame, campaigns: Dat
     dated = events.where(F.col("timestamp").isNotNull() & F.col("ad_id").isNotNull()).withColumn(
         "_date", event_date()
     )
-    bad_days = (
+    bad_days, _ = sized_key_set(
         dated.select("ad_id", "_date")
         .distinct()
         .join(ad_campaign_pairs(ads), "ad_id")
@@ -109,15 +112,18 @@ def dq_orphan_ads(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
 def dq_orphan_events_by_ad(events: DataFrame, ads: DataFrame) -> DataFrame:
     """Events whose ad does not exist, NULL ad included."""
     known = ads.select("ad_id").distinct()
-    missing = events.select("ad_id").distinct().join(known, "ad_id", "left_anti")
-    return events.join(missing, events["ad_id"].eqNullSafe(missing["ad_id"]), "left_semi")
+    missing, _ = sized_key_set(
+        events.select(F.col("ad_id").alias("_missing_ad")).distinct()
+        .join(known, F.col("_missing_ad") == F.col("ad_id"), "left_anti")
+    )
+    return events.join(missing, F.col("ad_id").eqNullSafe(F.col("_missing_ad")), "left_semi")
 
 
 def dq_orphan_events_by_user(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events naming a user that does not exist; anonymous events are fine."""
     named = events.where(F.col("user_id").isNotNull())
     known = users.select("user_id").distinct()
-    missing = named.select("user_id").distinct().join(known, "user_id", "left_anti")
+    missing, _ = sized_key_set(named.select("user_id").distinct().join(known, "user_id", "left_anti"))
     return named.join(missing, "user_id", "left_semi").select(*events.columns)
 
 
