@@ -154,7 +154,7 @@ def cascade_delete(removals: DataFrame, campaigns: DataFrame, ads: DataFrame,
     ads_removed = ads.join(gone_ads, "ad_id", "left_semi").unionByName(
         ads.join(gone_ads, "ad_id", "left_anti").join(gone_campaigns, "campaign_id", "left_semi").select(*ads.columns)
     )
-    removed_ad_ids = ads_removed.select("ad_id").distinct()
+    removed_ad_ids, _ = sized_key_set(ads_removed.select("ad_id").distinct())
     events_removed = events.join(removed_ad_ids, "ad_id", "left_semi").select(*events.columns)
 
     campaigns_kept = campaigns.join(gone_campaigns, "campaign_id", "left_anti").select(*campaigns.columns)
@@ -182,7 +182,7 @@ def delete_users_set_null(removals: DataFrame, users: DataFrame,
     """
     requested = requested_ids(removals, "users", as_integer=False).withColumnRenamed("id", "user_id")
     users_removed = users.join(requested, "user_id", "left_semi")
-    removed_ids = users_removed.select("user_id").distinct().withColumn("_gone", F.lit(True))
+    removed_ids, _ = sized_key_set(users_removed.select("user_id").distinct().withColumn("_gone", F.lit(True)))
 
     flagged = events.join(removed_ids, "user_id", "left")
     events_out = flagged.select(

@@ -4,7 +4,8 @@ Dimension feeds (users, campaigns, ads) are upserts: a landed version
 replaces every stored row of its key.  Events are append-only: a landed
 event is added only when no stored row has its id, so replays add nothing.
 The winning landed record per key is picked by an aggregation (combined
-map-side), and the stored table is only filtered by the landed key set.
+map-side), and the stored table is only filtered by the landed key set,
+which is stored and counted first and broadcast only within a fixed size.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.rows import one_row_per_key
+from adpulse.functions.rows import one_row_per_key, sized_key_set
 
 _LINEAGE = ("landed_at", "file_name", "line_no")
 
@@ -36,9 +37,9 @@ def new_landed_events(stored_ids: DataFrame, accepted: DataFrame, columns: list[
 
     Among several landed records of a new id, the earliest landed file
     (landed_at, then file_name) and within it the earliest line wins.  The
-    stored id column is only semi-joined against the (small) landed ids.
+    stored id column is only semi-joined against the landed ids.
     """
-    landed_ids = accepted.select("event_id").distinct()
+    landed_ids, _ = sized_key_set(accepted.select("event_id").distinct())
     already = stored_ids.join(landed_ids, "event_id", "left_semi").distinct()
     fresh = accepted.join(already, "event_id", "left_anti")
     return one_row_per_key(
