@@ -14,7 +14,7 @@ from adpulse.config import new_work_dir
 from adpulse.operators import integrity
 from adpulse.functions.rows import label_by_key
 from adpulse.schemas import CORE_TABLES, PRIMARY_KEYS
-from adpulse.sources.storage import write_parquet
+from adpulse.sources.storage import run_together, write_parquet
 from adpulse.sources.tables import read_core, read_table
 
 
@@ -32,11 +32,13 @@ def write_column_rule_split(spark: SparkSession, tables: dict[str, DataFrame], o
     ``status=rejected`` (the latter with ``reasons``).  Returns the rejected
     report ``(table_name, row_key, reasons)`` read back.
     """
-    for name in CORE_TABLES:
+    def split(name: str) -> None:
         checked = integrity.column_rule_reasons(name, tables[name]).withColumn(
             "status", F.when(F.col("reasons").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
         )
         write_parquet(checked, f"{out_dir}/{name}", partition_by=["status"])
+
+    run_together([lambda n=name: split(n) for name in CORE_TABLES])
     reports = []
     for name in CORE_TABLES:
         written = spark.read.parquet(f"{out_dir}/{name}").where(F.col("status") == "rejected")
@@ -53,14 +55,15 @@ def write_primary_key_split(spark: SparkSession, tables: dict[str, DataFrame], o
     """Keep one row per key in every table, writing kept and rejected rows
     in one pass per table (``status=kept`` / ``status=rejected`` with
     ``reason``).  Returns the kept rows of each table, read back."""
-    kept = {}
-    for name in CORE_TABLES:
+    def split(name: str) -> DataFrame:
         labelled = label_by_key(tables[name], PRIMARY_KEYS[name]).withColumn(
             "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
         )
         write_parquet(labelled, f"{out_dir}/{name}", partition_by=["status"])
-        kept[name] = (spark.read.schema(labelled.schema).parquet(f"{out_dir}/{name}")
-                      .where(F.col("status") == "kept").select(*tables[name].columns))
+        return (spark.read.schema(labelled.schema).parquet(f"{out_dir}/{name}")
+                .where(F.col("status") == "kept").select(*tables[name].columns))
+
+    kept = dict(zip(CORE_TABLES, run_together([lambda n=name: split(n) for name in CORE_TABLES])))
     return kept
 
 

@@ -18,7 +18,7 @@ from adpulse.plans.cleaning import write_clean_tables
 from adpulse.plans.integrity import write_foreign_key_split
 from adpulse.plans.loading import ingest_landed_files_into
 from adpulse.schemas import CORE_TABLES, PRIMARY_KEYS, TABLES
-from adpulse.sources.storage import write_parquet
+from adpulse.sources.storage import run_together, write_parquet
 from adpulse.sources.tables import read_core, read_table
 
 
@@ -140,9 +140,9 @@ def kpi_report_job_into(spark: SparkSession, tables_dir: str, out_dir: str,
         "segment_by_age_group": reports.order_age_segments(reports.segments_from(t.users, activity, "age_group")),
         "churned_users": reports.churned_from(t.users, activity, as_of),
     }
+    run_together([lambda n=name, r=report: write_parquet(r, f"{out_dir}/{n}") for name, report in published.items()])
     counts = [_count(perf, report_name="campaign_performance")]
-    for name, report in published.items():
-        write_parquet(report, f"{out_dir}/{name}")
+    for name in published:
         counts.append(_count(spark.read.parquet(f"{out_dir}/{name}"), report_name=name))
     return _union(counts).withColumnRenamed("rows", "row_count")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import new_work_dir
 from adpulse.operators import quality
-from adpulse.sources.storage import write_parquet
+from adpulse.sources.storage import run_together, write_parquet
 from adpulse.sources.tables import read_core, read_table
 
 
@@ -80,8 +80,7 @@ def write_quality_checks(spark: SparkSession, tables_dir: str, out_dir: str) ->
     """
     t = read_core(spark, tables_dir)
     checks = quality.run_quality_checks(t.users, t.campaigns, t.ads, t.events)
-    for name, rows in checks.items():
-        write_parquet(rows, f"{out_dir}/{name}")
+    run_together([lambda n=name, r=rows: write_parquet(r, f"{out_dir}/{n}") for name, rows in checks.items()])
     found = []
     for name in quality.QUALITY_CHECKS:
         written = spark.read.parquet(f"{out_dir}/{name}")

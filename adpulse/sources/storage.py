@@ -13,6 +13,9 @@ of the rows is split over many tasks instead of landing in one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,22 @@ from adpulse.schemas import DAILY_FACT
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+# Independent jobs submitted at once, so that writes of small tables share
+# the executors instead of leaving most of them idle one job at a time.
+WRITE_CONCURRENCY = 4
+
+
+def run_together(tasks: list[Callable[[], object]], concurrency: int = WRITE_CONCURRENCY) -> list:
+    """Run independent Spark actions from a few driver threads at once.
+
+    Returns their results in task order; the first failure is raised after
+    every task has ended.
+    """
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
