@@ -62,18 +62,16 @@ def prepare_clean_tables_into(spark: SparkSession, tables_dir: str, out_dir: str
     merged["ad_events"] = stored["ad_events"].unionByName(
         new_landed_events(stored["ad_events"].select("event_id"), landed("ad_events"), TABLES["ad_events"].fieldNames())
     )
-    for name in CORE_TABLES:
-        write_parquet(merged[name], f"{out_dir}/raw/{name}")
+    run_together([lambda n=name: write_parquet(merged[n], f"{out_dir}/raw/{n}") for name in CORE_TABLES])
     raw = {name: spark.read.schema(TABLES[name]).parquet(f"{out_dir}/raw/{name}") for name in CORE_TABLES}
 
-    for check, rows in run_quality_checks(raw["users"], raw["campaigns"], raw["ads"], raw["ad_events"]).items():
-        write_parquet(rows, f"{out_dir}/checks/{check}")
+    checks = run_quality_checks(raw["users"], raw["campaigns"], raw["ads"], raw["ad_events"])
+    run_together([lambda c=check, r=rows: write_parquet(r, f"{out_dir}/checks/{c}") for check, rows in checks.items()])
 
     write_clean_tables(spark, raw, f"{out_dir}/cleaned")
     cleaned = {name: spark.read.schema(TABLES[name]).parquet(f"{out_dir}/cleaned/{name}") for name in CORE_TABLES}
 
-    keyed = {}
-    for name in CORE_TABLES:
+    def enforce(name: str) -> DataFrame:
         # Column rules, then the primary key on the rows that keep them, in
         # one pass: every row is written once under its stage.
         ruled = integrity.column_rule_reasons(name, cleaned[name])
@@ -85,15 +83,16 @@ def prepare_clean_tables_into(spark: SparkSession, tables_dir: str, out_dir: str
         write_parquet(broken.unionByName(by_key), f"{out_dir}/enforced/{name}", partition_by=["stage"])
         stored_schema = StructType([*TABLES[name].fields, StructField("reason", StringType()),
                                     StructField("stage", StringType())])
-        keyed[name] = (spark.read.schema(stored_schema).parquet(f"{out_dir}/enforced/{name}")
-                       .where(F.col("stage") == "kept").select(*TABLES[name].fieldNames()))
+        return (spark.read.schema(stored_schema).parquet(f"{out_dir}/enforced/{name}")
+                .where(F.col("stage") == "kept").select(*TABLES[name].fieldNames()))
+
+    keyed = dict(zip(CORE_TABLES, run_together([lambda n=name: enforce(n) for name in CORE_TABLES])))
 
     ads_ok, events_ok, _ = write_foreign_key_split(
         spark, keyed["users"], keyed["campaigns"], keyed["ads"], keyed["ad_events"], f"{out_dir}/foreign_keys"
     )
     clean = {"users": keyed["users"], "campaigns": keyed["campaigns"], "ads": ads_ok, "ad_events": events_ok}
-    for name in CORE_TABLES:
-        write_parquet(clean[name], f"{out_dir}/clean/{name}")
+    run_together([lambda n=name: write_parquet(clean[n], f"{out_dir}/clean/{n}") for name in CORE_TABLES])
 
     stages = []
     for name in CORE_TABLES:

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adpulse.config import new_work_dir
 from adpulse.operators import merge
 from adpulse.schemas import PRIMARY_KEYS, TABLES
 from adpulse.sources import landed
-from adpulse.sources.storage import read_parquet_or_empty, write_parquet
+from adpulse.sources.storage import read_parquet_or_empty, run_together, write_parquet
 from adpulse.sources.tables import read_table
 
 
@@ -86,15 +87,16 @@ def ingest_landed_files_into(spark: SparkSession, landed_files: DataFrame, state
     pending = firsts.join(ledger.select("file_name"), "file_name", "left_anti")
     pending_ids = pending.select("file_id", "file_name", "feed").checkpoint()
 
-    staged_schemas = {}
-    for feed in landed.FEEDS:
+    def stage(feed: str) -> StructType:
         parsed = landed.parse_lines(feed, landed.file_lines(pending.where(F.col("feed") == feed)))
         checked = parsed.checked.drop("file_name").withColumn(
             "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
         )
-        staged_schemas[feed] = checked.schema
         (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_id", "status").parquet(f"{state_dir}/{feed}"))
+        return checked.schema
+
+    staged_schemas = dict(zip(landed.FEEDS, run_together([lambda f=feed: stage(f) for feed in landed.FEEDS])))
 
     counts = []
     for feed in landed.FEEDS:
