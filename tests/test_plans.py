@@ -101,3 +101,25 @@ def test_report_job_publishes_the_same_rows_as_each_report(spark, table_set):
         published = rows(spark.read.parquet(f"{out}/{name}"))
         assert same_rows(published, rows(getattr(analytics, name)(spark, tables))), name
         assert counts[name] == len(published)
+
+
+def test_foreign_key_labelling_scans_events_once_and_broadcasts_only_within_the_limit(spark, sf0001, monkeypatch):
+    from adpulse.functions import rows as row_helpers
+    from adpulse.operators import integrity
+    from adpulse.sources.tables import read_core
+
+    t = read_core(spark, sf0001)
+    _, events = integrity.label_foreign_keys(t.users, t.campaigns, t.ads, t.events)
+    text = events._jdf.queryExecution().executedPlan().toString()
+    assert text.count("ad_events.parquet") == 1
+    assert text.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in text
+
+    monkeypatch.setattr(row_helpers, "BROADCAST_KEY_LIMIT", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, shuffled = integrity.label_foreign_keys(t.users, t.campaigns, t.ads, t.events)
+        plan_text = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan_text
+        assert shuffled.count() == events.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
