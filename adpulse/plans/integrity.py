@@ -80,13 +80,16 @@ def write_foreign_key_split(spark: SparkSession, users: DataFrame, campaigns: Da
     (``status=kept`` / ``status=rejected``).  Returns ``(ads_ok, events_ok,
     rejected report)`` read back."""
     labelled_ads, labelled_events = integrity.label_foreign_keys(users, campaigns, ads, events)
-    back = {}
-    for name, labelled in (("ads", labelled_ads), ("ad_events", labelled_events)):
+    def split(name: str, labelled: DataFrame) -> DataFrame:
         with_status = labelled.withColumn(
             "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
         )
         write_parquet(with_status, f"{out_dir}/{name}", partition_by=["status"])
-        back[name] = spark.read.schema(with_status.schema).parquet(f"{out_dir}/{name}")
+        return spark.read.schema(with_status.schema).parquet(f"{out_dir}/{name}")
+
+    back = dict(zip(("ads", "ad_events"), run_together([
+        lambda: split("ads", labelled_ads), lambda: split("ad_events", labelled_events),
+    ])))
     columns = {"ads": ads.columns, "ad_events": events.columns}
     kept = {n: back[n].where(F.col("status") == "kept").select(*columns[n]) for n in back}
     rejected = _union([
