@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import language, line_quality, packing
+from adpulse.llm import near_copies as near_copies_of
 from adpulse.llm.rows import read_text_table
 
 
@@ -46,3 +47,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_share"
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-copy group of every document, on four-word shingles."""
+    return near_copies_of.near_copy_groups(read_text_table(spark, tables_dir, "documents"), words=4, percent=80)
