@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm import language, line_quality, packing
 from adpulse.llm import near_copies as near_copies_of
+from adpulse.llm import similar_vectors as similar_vectors_of
 from adpulse.llm.rows import read_text_table
 
 
@@ -52,3 +53,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-copy group of every document, on four-word shingles."""
     return near_copies_of.near_copy_groups(read_text_table(spark, tables_dir, "documents"), words=4, percent=80)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links and the group of every stored vector at a cosine of 0.9."""
+    return similar_vectors_of.similar_vector_groups(read_text_table(spark, tables_dir, "embeddings"), cosine=0.9)
