@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import language, line_quality, packing
+from adpulse.llm import language, line_quality, packing, repeated_passages
 from adpulse.llm import near_copies as near_copies_of
 from adpulse.llm import similar_vectors as similar_vectors_of
 from adpulse.llm.rows import read_text_table
@@ -58,3 +58,12 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The links and the group of every stored vector at a cosine of 0.9."""
     return similar_vectors_of.similar_vector_groups(read_text_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, with a checksum of
+    the bytes that stay."""
+    docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.without_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
