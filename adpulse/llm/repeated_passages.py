@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import work_root
 from adpulse.llm.near_copies import byte_codes, mixed, powers
+from adpulse.llm.rows import ragged_take
 
 LENGTH = 50
 GRAM = 20
@@ -151,41 +152,42 @@ def equal_strings(words: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def least_by_group(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    least = np.full(int(groups.max()) + 1 if len(groups) else 0, np.iinfo(np.int64).max)
-    np.minimum.at(least, groups, doc_ids)
-    return least[groups]
-
-
-def repeated_starts(doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which strings around the anchors an earlier document holds.
+def repeated_ranges(doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where strings around the anchors begin that an earlier document holds.
 
     A row of ``around`` is the text around an anchor, in which only strings
     with that anchor are left, then how far before the anchor the first and
-    the last of them start.  Returns (row, distance before the anchor) pairs.
+    the last of them start.  Returns rows with the first and the last such
+    start of a run, as distances before the anchor.
     """
-    whole = equal_strings(around.view(">u8"))
-    _, one, copies = np.unique(whole, return_index=True, return_inverse=True)
-    least = least_by_group(copies, doc_ids)
-    # Equal rows share their strings, so one row with the smallest document
-    # id stands for them all.
+    _, one, copies = np.unique(equal_strings(around.view(">u8")), return_index=True, return_inverse=True)
+    least = np.full(len(one), np.iinfo(np.int64).max)
+    np.minimum.at(least, copies, doc_ids)
     first, last = around[one, -2].astype(np.int64), around[one, -1].astype(np.int64)
+    # Equal rows have all their strings in common: later documents repeat
+    # every one, and one row stands for the earliest document's.
+    later = np.flatnonzero(doc_ids > least[copies])
+
     counts = first - last + 1
     row = np.repeat(np.arange(len(one)), counts)
-    before = np.repeat(first, counts) - (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts))
+    before = np.repeat(first + np.cumsum(counts) - counts, counts) - np.arange(len(row))
+    places = one[row] * REACH + WINDOW - 1 - before
     strings = np.zeros((len(row), -(-LENGTH // 8) * 8), np.uint8)
-    starts = WINDOW - 1 - before
-    for i in range(LENGTH):
-        strings[:, i] = around[one[row], starts + i]
-    least_of_one = np.empty(len(one), np.int64)
-    least_of_one[copies] = least
-    least_string = least_by_group(equal_strings(strings.view(">u8")), least_of_one[row])
-    # Back to all rows: each has the strings of the one standing for it.
-    spread = counts[copies]
-    place = np.repeat((np.cumsum(counts) - counts)[copies], spread) + np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread)
-    rows = np.repeat(np.arange(len(doc_ids)), spread)
-    repeated = least_string[place] < doc_ids[rows]
-    return rows[repeated], before[place[repeated]]
+    strings[:, :LENGTH] = around.ravel()[places[:, None] + np.arange(LENGTH)]
+    groups = equal_strings(strings.view(">u8"))
+    least_string = np.full(len(row), np.iinfo(np.int64).max)
+    np.minimum.at(least_string, groups, least[row])
+    row, before = (x[least_string[groups] < least[row]] for x in (row, before))
+    # The same for each row of the earliest document (it may have several).
+    earliest = np.flatnonzero(doc_ids == least[copies])
+    earliest = earliest[np.argsort(copies[earliest], kind="stable")]
+    begins, ends = (np.searchsorted(row, copies[earliest], side) for side in ("left", "right"))
+    rows = np.repeat(earliest, ends - begins)
+    single = ragged_take(before, begins, ends - begins)
+    return (
+        np.concatenate([later, rows]), np.concatenate([first[copies[later]], single]),
+        np.concatenate([last[copies[later]], single]),
+    )
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -229,10 +231,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             at = anchors[:, None] - back
             own = (found.least[np.maximum(at, 0)] == found.hashes[anchors][:, None]) & (at >= 0)
             first, last = back[own.argmax(1)], back[WINDOW - 1 - own[:, ::-1].argmax(1)]
-            around = np.zeros((len(anchors), REACH), np.uint8)
-            for i in range(WINDOW - 1 + LENGTH):
-                use = (i >= WINDOW - 1 - first) & (i < WINDOW - 1 - last + LENGTH)
-                around[use, i] = found.data[anchors[use] - WINDOW + 1 + i]
+            i = np.arange(REACH, dtype=np.int8)
+            around = found.data[np.maximum(anchors[:, None] - WINDOW + 1 + i, 0)]
+            around *= (i >= (WINDOW - 1 - first)[:, None]) & (i < (WINDOW - 1 - last + LENGTH)[:, None])
             around[:, -2], around[:, -1] = first, last
             starts = anchors - (found.ends - found.sizes)[texts]
             yield dealt(found.hashes[anchors] >> np.uint64(8), places, docs=found.ids[texts], starts=starts, around=around)
@@ -240,8 +241,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, starts, around in gathered(batches):
             doc_ids, starts = joined(doc_ids), joined(starts)
-            rows, before = repeated_starts(doc_ids, joined(around, np.uint8).reshape(-1, REACH))
-            yield by_document(doc_ids[rows], starts[rows] - before)
+            rows, first, last = repeated_ranges(doc_ids, joined(around, np.uint8).reshape(-1, REACH))
+            ranges = np.stack([starts[rows] - first, starts[rows] - last + LENGTH], 1).astype(np.int32)
+            yield by_document(doc_ids[rows], ranges)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,9 +252,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
                 if marked:
-                    starts = np.unique(joined(marked))
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, starts + LENGTH, -1)
+                    ranges = joined(marked, np.int32).reshape(-1, 2)
+                    np.add.at(edges, ranges[:, 0], 1)
+                    np.add.at(edges, ranges[:, 1], -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
