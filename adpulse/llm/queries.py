@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import language, line_quality, packing, repeated_passages
+from adpulse.llm import language, line_quality, main_text, packing, pieces, repeated_passages, surrogates
 from adpulse.llm import near_copies as near_copies_of
 from adpulse.llm import similar_vectors as similar_vectors_of
 from adpulse.llm.rows import read_text_table
 
+# Key of the surrogates; a production run sets its own and keeps it secret.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "surrogates")
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -67,3 +70,30 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return repeated_passages.without_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many strings
+    were."""
+    docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, SURROGATE_KEY).select(
+        "doc_id", "text", F.size("personal").cast("bigint").alias("n_replaced")
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, with its length."""
+    texts = main_text.main_texts(read_text_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def documents_as_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vocabulary pieces every document takes, with checksums of the
+    ids and of the text that decoding them gives."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(read_text_table(spark, tables_dir, "documents"), model)
+    return pieces.decode_texts(encoded, model).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_pieces"),
+        F.crc32(F.array_join("ids", " ").cast("binary")).alias("ids_crc32"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+    )
