@@ -124,15 +124,18 @@ def with_shingles(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 
 def index(representatives: DataFrame) -> DataFrame:
-    """``doc_id`` and ``posted``, its signature values that other documents
-    share, rarest first, of documents that have enough of them."""
+    """Documents that share enough signature values with others: ``doc_id``,
+    ``posted`` (those values, rarest first) and ``central``, which is highest
+    for the text that a group of near copies was made from, as every change
+    puts a rare value in place of one that the group shares."""
     postings = representatives.select("doc_id", F.posexplode("signature")).select("doc_id", F.xxhash64("pos", "col").alias("key"))
     shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     return (
         postings.join(shared, "key").groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("docs", "key"))).alias("posted"))
         .where(F.size("posted") >= AGREEING)
-        .select("doc_id", F.transform("posted", lambda p: p["key"]).alias("posted"))
+        .select("doc_id", F.transform("posted", lambda p: p["key"]).alias("posted"),
+                F.aggregate("posted", F.lit(0.0), lambda total, p: total + F.log(p["docs"])).alias("central"))
     )
 
 
@@ -176,12 +179,12 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     groups = groups.select("set_key", "first.*").checkpoint()
     indexed = index(groups).checkpoint()
     sets = with_shingles(docs, indexed.select("doc_id"), words).checkpoint()
-    prefixes = indexed.select("doc_id", F.explode(F.slice("posted", F.lit(1), F.size("posted") - AGREEING + 1)).alias("key"))
+    prefixes = indexed.select("doc_id", "central", F.explode(F.slice("posted", F.lit(1), F.size("posted") - AGREEING + 1)).alias("key"))
 
-    # Each document with the partner it agrees with most, among the first
-    # documents of its values.
-    leaders = prefixes.groupBy("key").agg(F.min("doc_id").alias("a"))
-    tried = agreeing(prefixes.join(leaders, "key").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), indexed)
+    # Each document with the partner it agrees with most, among the most
+    # central documents of its values.
+    leaders = prefixes.groupBy("key").agg(F.max_by("doc_id", F.struct("central", "doc_id")).alias("a"))
+    tried = agreeing(prefixes.join(leaders, "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct(), indexed)
     best = tried.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a"))
     links = confirmed(best, sets, percent).checkpoint()
 

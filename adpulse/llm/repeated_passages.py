@@ -41,9 +41,12 @@ WINDOW = LENGTH - GRAM + 1
 REACH = 88
 SHALLOW = 2
 # Text whose anchors are gathered in one place, in bytes.
-GATHERED = 32_000_000
+GATHERED = 12_000_000
 # Text that is searched at once, in bytes.
-SEARCHED = 4_000_000
+SEARCHED = 1_000_000
+# Anchors, and anchors with the text around them, that a task sends at once.
+SENT = 1_000_000
+SENT_AROUND = 150_000
 
 
 def sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
@@ -103,9 +106,21 @@ def as_binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def dealt(keys: np.ndarray, places: int, **values: np.ndarray) -> pa.RecordBatch:
-    """``values`` in one row for each place, which their keys choose."""
-    place = (keys % np.uint64(places)).astype(np.int64)
+def dealt(found: Iterator[dict[str, np.ndarray]], places: int, most: int) -> Iterator[pa.RecordBatch]:
+    """What was ``found``, ``most`` items at a time, in one row for each place
+    that the items' hashes choose."""
+    waiting: list[dict[str, np.ndarray]] = []
+    for more in itertools.chain(found, [None]):
+        if more:
+            waiting.append(more)
+        if waiting and (more is None or sum(len(x["hashes"]) for x in waiting) >= most):
+            yield by_place(places, **{name: np.concatenate([x[name] for x in waiting]) for name in waiting[0]})
+            waiting = []
+
+
+def by_place(places: int, hashes: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    values = {"hashes": hashes} | values
+    place = ((hashes >> np.uint64(8)) % np.uint64(places)).astype(np.int64)
     order = np.argsort(place, kind="stable")
     found, starts = np.unique(place[order], return_index=True)
     return pa.RecordBatch.from_arrays(
@@ -207,9 +222,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     places = max(16, -(-size // GATHERED))
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, _ in text_batches(batches):
-            hashes = found.hashes[found.anchors]
-            yield dealt(hashes >> np.uint64(8), places, hashes=hashes, docs=found.ids[found.texts])
+        found = (dict(hashes=f.hashes[f.anchors], docs=f.ids[f.texts]) for f, _ in text_batches(batches))
+        yield from dealt(found, places, SENT)
 
     def share_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, doc_ids in gathered(batches):
@@ -222,6 +236,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield by_document(doc_ids[shared], hashes[shared])
 
     def send_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from dealt(find_around(batches), places, SENT_AROUND)
+
+    def find_around(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for found, (_, _, shared) in text_batches(batches, more=1):
             wanted = np.unique(np.concatenate([joined(cells, np.uint64) for cells in shared]))
             anchors = found.anchors[np.isin(found.hashes[found.anchors], wanted)]
@@ -236,10 +253,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             around *= (i >= (WINDOW - 1 - first)[:, None]) & (i < (WINDOW - 1 - last + LENGTH)[:, None])
             around[:, -2], around[:, -1] = first, last
             starts = anchors - (found.ends - found.sizes)[texts]
-            yield dealt(found.hashes[anchors] >> np.uint64(8), places, docs=found.ids[texts], starts=starts, around=around)
+            yield dict(hashes=found.hashes[anchors], docs=found.ids[texts], starts=starts, around=around)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, starts, around in gathered(batches):
+        for _, doc_ids, starts, around in gathered(batches):
             doc_ids, starts = joined(doc_ids), joined(starts)
             rows, first, last = repeated_ranges(doc_ids, joined(around, np.uint8).reshape(-1, REACH))
             ranges = np.stack([starts[rows] - first, starts[rows] - last + LENGTH], 1).astype(np.int32)
@@ -271,7 +288,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = "doc_id bigint, found binary"
     anchors = texts.mapInArrow(send_anchors, "place bigint, hashes binary, docs binary")
     shared = place_by_place(anchors).mapInArrow(share_anchors, found).groupBy("doc_id").agg(F.collect_list("found").alias("found")).checkpoint()
-    around = texts.join(shared, "doc_id").mapInArrow(send_around, "place bigint, docs binary, starts binary, around binary")
+    around = texts.join(shared, "doc_id").mapInArrow(send_around, "place bigint, hashes binary, docs binary, starts binary, around binary")
     marked = place_by_place(around).mapInArrow(mark, found).groupBy("doc_id").agg(F.collect_list("found").alias("_marked")).checkpoint()
 
     others = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
