@@ -12,10 +12,13 @@
    that two lists agreeing on ``AGREEING`` values must meet within it.
 3. Documents that meet are compared by merging their posted values, and
    confirmed on their full shingle sets.  First each document is tried with
-   one promising partner, and linked documents are joined into components.
-   After that only documents of different components are still compared, so
-   a large group of near copies never yields all its pairs, while no link
-   between components is lost.
+   the most central one it meets, and linked documents are joined into
+   components.  After that only documents of different components are still
+   compared, and only if their sets can be similar enough: shingles that no
+   other document has, and a different overlap with the same central
+   document, bound the difference of two sets from below.  So a large group
+   of near copies doesn't yield all its pairs, and no link between
+   components is lost.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ COORDINATES = 32
 AGREEING = 15
 
 PROFILES = "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>"
-SHINGLES = "doc_id bigint, shingles binary"
+SHINGLES = "doc_id bigint, n bigint, shingles binary"
 
 
 @functools.cache
@@ -117,7 +120,8 @@ def with_shingles(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         for batch in slices(batches, 500):
             sets = shingle_sets(batch.column(1).to_pylist(), words)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"])
+                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["doc_id", "n", "shingles"])
 
     wanted = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
     return wanted.mapInArrow(run, SHINGLES)
@@ -146,20 +150,37 @@ def agreeing(pairs: DataFrame, indexed: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", merged).where(F.col("agree") >= AGREEING)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets are similar enough."""
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """``doc_id`` and ``own``, how many of its shingles no other document has,
+    where there are any."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 500):
+            found = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
+            doc_ids = np.repeat(batch.column(0).to_numpy(), list(map(len, found)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["doc_id", "shingle"])
+
+    listed = sets.select("doc_id", "shingles").mapInArrow(run, "doc_id bigint, shingle bigint")
+    alone = listed.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+    return alone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+
+
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) with the sizes of both sets (``a_n``,
+    ``b_n``) and of what they have in ``common``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1_000):
-            similar = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            common = []
+            for x, y in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist()):
                 both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
-                common = int((both[1:] == both[:-1]).sum())
-                similar.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
+                common.append(int((both[1:] == both[:-1]).sum()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(common, pa.int64())], ["a", "b", "a_n", "b_n", "common"])
 
-    sides = [sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab"]
-    return pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_set", "b_set").mapInArrow(run, "a bigint, b bigint")
+    sides = [sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("shingles").alias(f"{x}_set")) for x in "ab"]
+    both = pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_n", "b_n", "a_set", "b_set")
+    return both.mapInArrow(run, "a bigint, b bigint, a_n bigint, b_n bigint, common bigint")
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -179,28 +200,40 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     groups = groups.select("set_key", "first.*").checkpoint()
     indexed = index(groups).checkpoint()
     sets = with_shingles(docs, indexed.select("doc_id"), words).checkpoint()
+    similar = F.expr(f"100 * common >= {percent} * (a_n + b_n - common)")
     prefixes = indexed.select("doc_id", "central", F.explode(F.slice("posted", F.lit(1), F.size("posted") - AGREEING + 1)).alias("key"))
 
-    # Each document with the partner it agrees with most, among the most
-    # central documents of its values.
-    leaders = prefixes.groupBy("key").agg(F.max_by("doc_id", F.struct("central", "doc_id")).alias("a"))
-    tried = agreeing(prefixes.join(leaders, "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct(), indexed)
-    best = tried.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a"))
-    links = confirmed(best, sets, percent).checkpoint()
+    # Each document with the most central one among those it meets.
+    leaders = prefixes.groupBy("key").agg(F.max(F.struct("central", F.col("doc_id").alias("a"))).alias("leader"))
+    met = prefixes.join(leaders, "key").select("leader.*", F.col("doc_id").alias("b")).where("a <> b").distinct()
+    tried = agreeing(met.select("a", "b"), indexed).join(met, ["a", "b"])
+    tried = compared(tried.groupBy("b").agg(F.max(F.struct("central", "a"))["a"].alias("a")), sets).checkpoint()
+    links = tried.where(similar).select("a", "b")
 
     # Documents that meet but are in different components so far.  Per value,
     # those outside its largest component are compared with all others.
+    bounds = (
+        sets.select("doc_id", "n").join(own_shingles(sets), "doc_id", "left")
+        .join(tried.select(F.col("b").alias("doc_id"), F.col("a").alias("leader"), "common"), "doc_id", "left")
+        .select("doc_id", "n", F.coalesce("own", F.lit(0)).alias("own"), "leader", "common")
+        .where(F.expr(f"100 * own <= {100 - percent} * n"))
+    )
     joined = connected_components(links).withColumnRenamed("id", "doc_id")
-    placed = prefixes.join(joined, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    mixed_keys = placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
-        F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    parts = bounds.join(joined, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
+    placed = prefixes.select("key", "doc_id").join(parts, "doc_id")
+    mixed_keys = placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("members")).groupBy("key").agg(
+        F.max_by("part", F.struct("members", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     placed = placed.join(mixed_keys.select("key", "main"), "key").checkpoint()
-    outside = placed.where("part <> main").select("key", F.col("doc_id").alias("a"), F.col("part").alias("a_part"))
+    outside = placed.where("part <> main").select("key", *[F.col(c).alias(f"o_{c}") for c in placed.columns if c != "key"])
+    possible = F.expr(
+        f"(own + o_own + if(leader <=> o_leader and leader is not null, abs(common - o_common), 0)) * {100 + percent}"
+        f" <= {100 - percent} * (n + o_n)")
     pairs = (
-        placed.join(outside, "key").where("part <> a_part and (part = main or doc_id < a)")
-        .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+        placed.join(outside, (placed["key"] == outside["key"]) & (F.col("part") != F.col("o_part"))
+                    & ((F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("o_doc_id"))) & possible)
+        .select(F.least("o_doc_id", "doc_id").alias("a"), F.greatest("o_doc_id", "doc_id").alias("b")).distinct()
     )
-    more = confirmed(agreeing(pairs, indexed), sets, percent)
+    more = compared(agreeing(pairs, indexed), sets).where(similar).select("a", "b")
     joined = connected_components(links.union(more)).select(F.col("id").alias("doc_id"), "component")
 
     groups = groups.join(joined, "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
