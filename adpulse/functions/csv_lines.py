@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive, so that matching a long field needs no stack.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
 _FIELD_THEN_COMMA = rf"({_FIELD}),"
 
 
@@ -26,6 +27,6 @@ def split_fields(line: Column) -> Column:
 
 def unquote(raw: Column) -> Column:
     """Remove enclosing quotes and undouble inner quotes; '' becomes NULL."""
-    inner = F.regexp_replace(F.regexp_extract(raw, r'^"((?:[^"]|"")*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(raw, r'^"((?:[^"]++|"")*+)"$', 1), '""', '"')
     value = F.when(raw.startswith('"'), inner).otherwise(raw)
     return F.when(value != "", value)

@@ -129,13 +129,16 @@ def sequential_ids(df: DataFrame, order: Sequence[Column | str], name: str, star
 
     The rows are range-partitioned by ``order``; each partition numbers its
     rows locally and adds the number of rows of all earlier partitions, taken
-    from a per-partition count table (one row per partition).
+    from a per-partition count table (one row per partition).  The locally
+    numbered rows are stored first (a checkpoint), because range bounds may
+    come out differently each time a plan runs.
     """
+    work_root(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sorted_df = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
-    )
+    ).checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
@@ -157,10 +160,14 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], value: Column,
     rows is spread over several partitions; each partition looks back within
     itself, and a key's first row in a partition takes the last row of the
     nearest earlier non-empty partition when that row has the same key.
-    Only one row per partition is exchanged for the boundaries.
+    Only one row per partition is exchanged for the boundaries.  The placed
+    rows are stored first (a checkpoint), because range bounds may come out
+    differently each time a plan runs.
     """
+    work_root(df.sparkSession)
     ordered = [F.col(c) for c in [key, *order]]
-    placed = df.withColumn("_value", value).repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id())
+    placed = df.withColumn("_value", value).repartitionByRange(*ordered).withColumn(
+        "_part", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_part", key).orderBy(*[F.col(c) for c in order])
     local = placed.withColumn(name, F.lag("_value").over(within)).withColumn("_nth", F.row_number().over(within))
     last_rows = placed.groupBy("_part").agg(F.max(F.struct(*ordered, F.col("_value"))).alias("_last"))

@@ -205,7 +205,9 @@ def cascade_key_update(remaps: DataFrame, campaigns: DataFrame,
     """Renumber campaigns and carry the new id to their ads.
 
     A remap applies when its old id is stored, its new id is not, and no
-    other remap asks for the same new id.  Returns ``(campaigns, ads,
+    other remap asks for the same new id.  When several remaps of one old id
+    could apply, the rows take the new id of the one with the smallest
+    ``remap_id``, so no row is ever repeated.  Returns ``(campaigns, ads,
     outcome)``; ``outcome`` has one row per remap with ``applied`` and the
     number of campaign and ad rows it changed.
     """
@@ -234,8 +236,8 @@ def cascade_key_update(remaps: DataFrame, campaigns: DataFrame,
             F.when(F.col("applied"), F.coalesce(F.col("_ad_rows"), F.lit(0))).otherwise(0).cast("bigint").alias("ads_changed"),
         )
     )
-    mapping = outcome.where("applied").select(
-        F.col("old_campaign_id").alias("campaign_id"), F.col("new_campaign_id").alias("_new_id")
+    mapping = outcome.where("applied").groupBy(F.col("old_campaign_id").alias("campaign_id")).agg(
+        F.min_by("new_campaign_id", "remap_id").alias("_new_id")
     )
 
     def renumber(df: DataFrame) -> DataFrame:

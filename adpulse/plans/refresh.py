@@ -31,12 +31,18 @@ def refresh_daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_daily_fact_at(spark, tables_dir, new_work_dir(spark, "daily_fact") + "/fact")
 
 
+def stored_events(tables_dir: str) -> str:
+    """The event table as a stream source.  As a pattern, the path serves a
+    table stored as one file and one stored as a folder of files alike."""
+    return f"{tables_dir.rstrip('/')}/{{ad_events.parquet}}"
+
+
 def refresh_daily_fact_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the daily fact up to date from the event files as a stream."""
     work = new_work_dir(spark, "daily_fact_incremental")
     t = read_core(spark, tables_dir)
     daily_stream.refresh_daily_fact_incremental(
-        spark, tables_dir, t.campaigns, t.ads, f"{work}/state", f"{work}/fact", file_pattern="ad_events.parquet"
+        spark, stored_events(tables_dir), t.campaigns, t.ads, f"{work}/state", f"{work}/fact"
     )
     return storage.read_daily_fact(spark, f"{work}/fact")
 
@@ -45,7 +51,7 @@ def campaign_performance_stream(spark: SparkSession, tables_dir: str) -> DataFra
     """Lifetime campaign totals maintained from the event stream."""
     work = new_work_dir(spark, "campaign_totals_stream")
     t = read_core(spark, tables_dir)
-    snapshot = totals_stream.maintain_ad_totals(spark, tables_dir, work, file_pattern="ad_events.parquet")
+    snapshot = totals_stream.maintain_ad_totals(spark, stored_events(tables_dir), work)
     return totals_stream.campaign_totals(totals_stream.read_ad_totals(spark, snapshot), t.campaigns, t.ads)
 
 

@@ -26,12 +26,11 @@ def _write_snapshot(path: str):
     return write
 
 
-def maintain_ad_totals(spark: SparkSession, source_dir: str, state_dir: str, file_pattern: str | None = None,
-                       max_files_per_trigger: int | None = None) -> str:
+def maintain_ad_totals(spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int | None = None) -> str:
     """Fold newly arrived events into the per-ad totals; returns the snapshot path."""
     snapshot = f"{state_dir}/ad_totals"
     per_ad = (
-        with_event_kind(event_stream(spark, source_dir, file_pattern, max_files_per_trigger).where(F.col("ad_id").isNotNull()),
+        with_event_kind(event_stream(spark, source_dir, max_files_per_trigger).where(F.col("ad_id").isNotNull()),
                         "ad_id")
         .groupBy("ad_id")
         .agg(*counter_aggs(prefix="total_"))

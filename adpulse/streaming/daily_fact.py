@@ -32,12 +32,9 @@ STORE_SCHEMA = (
 )
 
 
-def event_stream(spark: SparkSession, source_dir: str, file_pattern: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Event files arriving under ``source_dir`` as a stream, in arrival order."""
     reader = spark.readStream.schema(AD_EVENTS)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -78,8 +75,7 @@ class DailyFactRefresher:
 
 
 def refresh_daily_fact_incremental(spark: SparkSession, source_dir: str, campaigns: DataFrame, ads: DataFrame,
-                                   state_dir: str, fact_path: str, file_pattern: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> None:
+                                   state_dir: str, fact_path: str, max_files_per_trigger: int | None = None) -> None:
     """Process every event file not yet seen under ``source_dir`` and bring
     the fact at ``fact_path`` up to date; returns when caught up.
 
@@ -87,7 +83,7 @@ def refresh_daily_fact_incremental(spark: SparkSession, source_dir: str, campaig
     store; reuse it across calls to continue where the last call stopped.
     """
     query = (
-        event_stream(spark, source_dir, file_pattern, max_files_per_trigger)
+        event_stream(spark, source_dir, max_files_per_trigger)
         .writeStream.foreachBatch(DailyFactRefresher(campaigns, ads, f"{state_dir}/event_store", fact_path))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)

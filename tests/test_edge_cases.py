@@ -286,3 +286,45 @@ def test_platform_type_matrix_groups_spellings_and_keeps_idle_cells(spark):
         (None, "Video", 1, 0, 0, None),
         ("Instagram", "Video", 1, 0, 0, None),
     ]
+
+
+def test_numbering_keeps_every_row_of_a_large_table(spark):
+    from adpulse.functions.rows import previous_value, sequential_ids
+
+    # Wide text makes the sorted rows and the boundaries read different columns.
+    edits = spark.range(200_000).select(
+        (F.col("id") % 997).alias("ad"), F.xxhash64("id").alias("at"), F.repeat(F.md5(F.col("id").cast("string")), F.lit(5)).alias("text"))
+    numbered = sequential_ids(edits, ["at", "ad"], "n").select("n")
+    assert numbered.agg(F.count("n"), F.countDistinct("n"), F.min("n"), F.max("n")).first()[:] == (200_000, 200_000, 1, 200_000)
+    looked_back = previous_value(edits, "ad", ["at"], F.col("text"), "before")
+    assert looked_back.agg(F.count(F.lit(1)), F.count_if(F.col("before").isNull())).first()[:] == (200_000, 997)
+
+
+def test_two_remaps_of_one_campaign_repeat_no_row(spark):
+    remaps = spark.createDataFrame([(1, 10, 20), (2, 10, 30)], "remap_id bigint, old_campaign_id bigint, new_campaign_id bigint")
+    campaigns = spark.createDataFrame([(10, "a")], "campaign_id bigint, name string")
+    ads = spark.createDataFrame([(1, 10)], "ad_id bigint, campaign_id bigint")
+    renumbered, carried, _ = integrity.cascade_key_update(remaps, campaigns, ads)
+    assert [tuple(r) for r in renumbered.collect()] == [(20, "a")]
+    assert [tuple(r) for r in carried.collect()] == [(1, 20)]
+
+
+def test_long_quoted_fields_are_parsed_and_unclosed_ones_refused(spark):
+    from adpulse.functions.csv_lines import is_well_formed, split_fields, unquote
+
+    long = "x, " * 50_000
+    lines = spark.createDataFrame([(f'1,"{long}",z',), (f'1,"{long}',), ("," * 50_000,)], "line string")
+    well, field = zip(*lines.select(is_well_formed(F.col("line")), unquote(split_fields(F.col("line"))[1])).collect())
+    assert well == (True, False, True) and field[0] == long
+
+
+def test_streams_read_event_tables_stored_as_a_folder(spark, sf0001, scratch):
+    from adpulse.plans import refresh
+
+    for name in ("users", "campaigns", "ads", "ad_events"):
+        stored = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        stored.repartition(4 if name == "ad_events" else 1).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (refresh.refresh_daily_fact_incremental, refresh.campaign_performance_stream):
+        whole, parts = job(spark, sf0001), job(spark, scratch)
+        assert whole.count() > 0
+        assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
