@@ -23,14 +23,14 @@ Hashes only choose what is compared; strings are compared byte by byte.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.config import work_root
 from adpulse.llm.near_copies import byte_codes, mixed, powers
 from adpulse.llm.rows import ragged_take
 
@@ -84,11 +84,28 @@ class Texts:
         self.texts = np.searchsorted(self.ends, self.anchors, "right")
 
 
+def as_bytes(text: str | bytes | None) -> bytes:
+    """A text, or one that ``squeezed`` has stored, in UTF-8."""
+    return zlib.decompress(text) if isinstance(text, bytes) else (text or "").encode("utf-8", "replace")
+
+
+def squeezed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` compressed, which halves what a join moves."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [zlib.compress((t or "").encode("utf-8", "replace"), 1) for t in batch.column(at).to_pylist()]
+            yield batch.set_column(at, "text", pa.array(texts, pa.binary()))
+
+    return docs.mapInArrow(run, ", ".join(f"`{c}` {'binary' if c == 'text' else t}" for c, t in docs.dtypes))
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], more: int = 0) -> Iterator[tuple[Texts, list[list]]]:
     """Searchable texts of bounded size, with ``more`` further columns."""
     for batch in batches:
         columns = [column.to_pylist() for column in batch.columns[:2 + more]]
-        columns[1] = [(t or "").encode("utf-8", "replace") for t in columns[1]]
+        columns[1] = [as_bytes(t) for t in columns[1]]
         first = size = 0
         for i, text in enumerate(columns[1]):
             size += len(text)
@@ -140,7 +157,7 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[bytes]]]:
         yield list(zip(*group))[1:]
 
 
-def joined(cells: list[bytes], kind: type = np.int64) -> np.ndarray:
+def joined(cells: Iterable[bytes], kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(cells), kind)
 
 
@@ -216,7 +233,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     smallest ``doc_id`` stays.  Rows that repeat a ``doc_id`` do not count as
     earlier than each other.  An empty table gives an empty result.
     """
-    work_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     places = max(16, -(-size // GATHERED))
@@ -236,7 +252,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield by_document(doc_ids[shared], hashes[shared])
 
     def send_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from dealt(find_around(batches), places, SENT_AROUND)
+        for batch in dealt(find_around(batches), places, SENT_AROUND):
+            around = [zlib.compress(cell, 1) for cell in batch.column("around").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("around"), "around", pa.array(around, pa.binary()))
 
     def find_around(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for found, (_, _, shared) in text_batches(batches, more=1):
@@ -258,7 +276,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, doc_ids, starts, around in gathered(batches):
             doc_ids, starts = joined(doc_ids), joined(starts)
-            rows, first, last = repeated_ranges(doc_ids, joined(around, np.uint8).reshape(-1, REACH))
+            rows, first, last = repeated_ranges(doc_ids, joined(map(zlib.decompress, around), np.uint8).reshape(-1, REACH))
             ranges = np.stack([starts[rows] - first, starts[rows] - last + LENGTH], 1).astype(np.int32)
             yield by_document(doc_ids[rows], ranges)
 
@@ -266,7 +284,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text, marked in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+                data = np.frombuffer(as_bytes(text), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
                 if marked:
                     ranges = joined(marked, np.int32).reshape(-1, 2)
@@ -287,12 +305,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     found = "doc_id bigint, found binary"
     anchors = texts.mapInArrow(send_anchors, "place bigint, hashes binary, docs binary")
-    shared = place_by_place(anchors).mapInArrow(share_anchors, found).groupBy("doc_id").agg(F.collect_list("found").alias("found")).checkpoint()
-    around = texts.join(shared, "doc_id").mapInArrow(send_around, "place bigint, hashes binary, docs binary, starts binary, around binary")
-    marked = place_by_place(around).mapInArrow(mark, found).groupBy("doc_id").agg(F.collect_list("found").alias("_marked")).checkpoint()
+    shared = place_by_place(anchors).mapInArrow(share_anchors, found).groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    around = squeezed(texts).join(shared, "doc_id").mapInArrow(send_around, "place bigint, hashes binary, docs binary, starts binary, around binary")
+    marked = place_by_place(around).mapInArrow(mark, found).groupBy("doc_id").agg(F.collect_list("found").alias("_marked"))
 
     others = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
-    numbered = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    whole = numbered.join(marked, "doc_id", "left").select(F.col("text").cast("string").alias("_text"), "_marked", *others)
+    numbered = docs.withColumn("doc_id", F.col("doc_id").cast("bigint")).withColumn("text", F.col("text").cast("string"))
+    whole = squeezed(numbered.select("text", *others)).join(marked, "doc_id", "left").select(F.col("text").alias("_text"), "_marked", *others)
     schema = ", ".join([*[f"`{c}` {t}" for c, t in whole.dtypes[2:]], "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"])
     return whole.mapInArrow(drop, schema)
