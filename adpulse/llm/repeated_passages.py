@@ -9,8 +9,10 @@ are ordered:
    in it with the smallest hash.  Equal strings have equal anchors.  Anchors
    (about one per sixteen bytes) are gathered by hash, and those of one
    document only are dropped.
-2. Each document sends the text around its shared anchors to the place of
-   their hash.  There the suffixes are sorted deep-shallow: a multikey sort
+2. A text that equals an earlier document's goes whole, and what it holds is
+   found in that document anyway, so it takes no further part.  Each other
+   document sends the text around its shared anchors to the place of their
+   hash.  There the suffixes are sorted deep-shallow: a multikey sort
    by words to ``SHALLOW`` words, then a blind trie for suffixes still tied,
    which looks only at words where the members of a group branch.  Suffixes
    that stay together for ``LENGTH`` bytes are equal strings; all but those
@@ -40,13 +42,19 @@ WINDOW = LENGTH - GRAM + 1
 # Bytes around an anchor that its strings can reach, padded to whole words.
 REACH = 88
 SHALLOW = 2
-# Text whose anchors are gathered in one place, in bytes.
+# Text whose anchors are gathered in one place, and text whose repeated parts
+# are compared in one place, in bytes.
 GATHERED = 12_000_000
+COMPARED = 4_000_000
+# Tasks that share the places of a large corpus.
+MOST_TASKS = 20_000
 # Text that is searched at once, in bytes.
 SEARCHED = 1_000_000
 # Anchors, and anchors with the text around them, that a task sends at once.
 SENT = 1_000_000
 SENT_AROUND = 150_000
+# Marks a text that is removed whole.
+WHOLE = b""
 
 
 def sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
@@ -119,8 +127,9 @@ def dealt(found: Iterator[dict[str, np.ndarray]], places: int, most: int) -> Ite
 
 
 def by_place(places: int, hashes: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    values = {"hashes": hashes} | values
-    place = ((hashes >> np.uint64(8)) % np.uint64(places)).astype(np.int64)
+    # The upper half of a hash chooses its place.  In one place, which holds a
+    # bounded share of the text, the lower half tells anchors apart.
+    place = ((hashes >> np.uint64(32)) % np.uint64(places)).astype(np.int64)
     order = np.argsort(place, kind="stable")
     found, starts = np.unique(place[order], return_index=True)
     return pa.RecordBatch.from_arrays(
@@ -188,7 +197,7 @@ def repeated_ranges(doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray
     before = np.repeat(first + np.cumsum(counts) - counts, counts) - np.arange(len(row))
     places = one[row] * REACH + WINDOW - 1 - before
     strings = np.zeros((len(row), -(-LENGTH // 8) * 8), np.uint8)
-    strings[:, :LENGTH] = around.ravel()[places[:, None] + np.arange(LENGTH)]
+    strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(around.ravel(), LENGTH)[places]
     groups = equal_strings(strings.view(">u8"))
     least_string = np.full(len(row), np.iinfo(np.int64).max)
     np.minimum.at(least_string, groups, least[row])
@@ -205,6 +214,15 @@ def repeated_ranges(doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray
     )
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """Ids of the texts of at least ``LENGTH`` bytes that equal one with a
+    smaller id.  Only ids and digests are shuffled, and a group of copies is
+    reduced to its smallest id before it meets its members."""
+    digests = texts.where(F.octet_length("text") >= LENGTH).select("doc_id", F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return digests.join(firsts, "digest").where("doc_id > first").select("doc_id").distinct()
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without what earlier documents hold.
 
@@ -219,15 +237,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     work_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    places = max(16, -(-size // GATHERED))
+    copies = later_copies(texts).checkpoint()
+    places, compared = (max(16, -(-size // each)) for each in (GATHERED, COMPARED))
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (dict(hashes=f.hashes[f.anchors], docs=f.ids[f.texts]) for f, _ in text_batches(batches))
-        yield from dealt(found, places, SENT)
+        for_each = ((f, f.hashes[f.anchors]) for f, _ in text_batches(batches))
+        yield from dealt((dict(hashes=h, lower=h.astype(np.uint32), docs=f.ids[f.texts]) for f, h in for_each), places, SENT)
 
     def share_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, doc_ids in gathered(batches):
-            hashes, doc_ids = joined(hashes, np.uint64), joined(doc_ids)
+            hashes, doc_ids = joined(hashes, np.uint32), joined(doc_ids)
             order = np.argsort(hashes)
             hashes, doc_ids = hashes[order], doc_ids[order]
             starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))[:len(hashes)]
@@ -236,12 +255,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield by_document(doc_ids[shared], hashes[shared])
 
     def send_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from dealt(find_around(batches), places, SENT_AROUND)
+        yield from dealt(find_around(batches), compared, SENT_AROUND)
 
     def find_around(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        for found, (_, _, shared) in text_batches(batches, more=1):
-            wanted = np.unique(np.concatenate([joined(cells, np.uint64) for cells in shared]))
-            anchors = found.anchors[np.isin(found.hashes[found.anchors], wanted)]
+        with_shared = (batch.filter(batch.column(2).is_valid()) for batch in batches)
+        for found, (_, _, shared) in text_batches(with_shared, more=1):
+            wanted = np.unique(np.concatenate([joined(cells, np.uint32) for cells in shared]))
+            anchors = found.anchors[np.isin(found.hashes[found.anchors].astype(np.uint32), wanted)]
             texts = np.searchsorted(found.ends, anchors, "right")
             # Strings with this anchor start at most WINDOW - 1 bytes before it.
             back = np.arange(WINDOW - 1, -1, -1)
@@ -252,12 +272,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             around = found.data[np.maximum(anchors[:, None] - WINDOW + 1 + i, 0)]
             around *= (i >= (WINDOW - 1 - first)[:, None]) & (i < (WINDOW - 1 - last + LENGTH)[:, None])
             around[:, -2], around[:, -1] = first, last
-            starts = anchors - (found.ends - found.sizes)[texts]
+            starts = (anchors - (found.ends - found.sizes)[texts]).astype(np.int32)
             yield dict(hashes=found.hashes[anchors], docs=found.ids[texts], starts=starts, around=around)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, doc_ids, starts, around in gathered(batches):
-            doc_ids, starts = joined(doc_ids), joined(starts)
+        for doc_ids, starts, around in gathered(batches):
+            doc_ids, starts = joined(doc_ids), joined(starts, np.int32)
             rows, first, last = repeated_ranges(doc_ids, joined(around, np.uint8).reshape(-1, REACH))
             ranges = np.stack([starts[rows] - first, starts[rows] - last + LENGTH], 1).astype(np.int32)
             yield by_document(doc_ids[rows], ranges)
@@ -268,7 +288,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             for text, marked in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
-                if marked:
+                if marked and WHOLE in marked:
+                    edges[0] = 1
+                elif marked:
                     ranges = joined(marked, np.int32).reshape(-1, 2)
                     np.add.at(edges, ranges[:, 0], 1)
                     np.add.at(edges, ranges[:, 1], -1)
@@ -283,16 +305,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 [*batch.schema.names[2:], "n_bytes", "n_removed", "n_spans", "kept"])
 
     def place_by_place(sent: DataFrame) -> DataFrame:
-        return sent.repartition(places, "place").sortWithinPartitions("place")
+        return sent.repartition(min(places, MOST_TASKS), "place").sortWithinPartitions("place")
 
     found = "doc_id bigint, found binary"
-    anchors = texts.mapInArrow(send_anchors, "place bigint, hashes binary, docs binary")
+    anchors = texts.mapInArrow(send_anchors, "place bigint, lower binary, docs binary")
     shared = place_by_place(anchors).mapInArrow(share_anchors, found).groupBy("doc_id").agg(F.collect_list("found").alias("found")).checkpoint()
-    around = texts.join(shared, "doc_id").mapInArrow(send_around, "place bigint, hashes binary, docs binary, starts binary, around binary")
-    marked = place_by_place(around).mapInArrow(mark, found).groupBy("doc_id").agg(F.collect_list("found").alias("_marked")).checkpoint()
+    originals = shared.join(copies, "doc_id", "left_anti").withColumnRenamed("found", "_shared")
 
+    # Both joins below take the same columns of the documents and keep every
+    # row, so Spark shuffles the texts once and reads that shuffle twice.
     others = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
-    numbered = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    whole = numbered.join(marked, "doc_id", "left").select(F.col("text").cast("string").alias("_text"), "_marked", *others)
+    more = [c for c in others if c != "doc_id"]
+    whole = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("_text"), *more)
+    around = whole.join(originals, "doc_id", "left").select("doc_id", "_text", "_shared", *more).mapInArrow(
+        send_around, "place bigint, docs binary, starts binary, around binary")
+    marked = place_by_place(around).mapInArrow(mark, found).groupBy("doc_id").agg(F.collect_list("found").alias("_marked"))
+    marked = marked.unionByName(copies.withColumn("_marked", F.array(F.lit(WHOLE))))
+    whole = whole.join(marked, "doc_id", "left").select("_text", "_marked", *others)
     schema = ", ".join([*[f"`{c}` {t}" for c, t in whole.dtypes[2:]], "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"])
     return whole.mapInArrow(drop, schema)
