@@ -67,6 +67,10 @@ def sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def lower_half(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.uint32).view(np.int32)
+
+
 class Texts:
     """Several texts as one array of bytes, with the anchors of each."""
 
@@ -242,17 +246,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for_each = ((f, f.hashes[f.anchors]) for f, _ in text_batches(batches))
-        yield from dealt((dict(hashes=h, lower=h.astype(np.uint32), docs=f.ids[f.texts]) for f, h in for_each), places, SENT)
+        yield from dealt((dict(hashes=h, lower=lower_half(h), docs=f.ids[f.texts]) for f, h in for_each), places, SENT)
 
     def share_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, doc_ids in gathered(batches):
-            hashes, doc_ids = joined(hashes, np.uint32), joined(doc_ids)
+            hashes, doc_ids = joined(hashes, np.int32), joined(doc_ids)
             order = np.argsort(hashes)
             hashes, doc_ids = hashes[order], doc_ids[order]
             starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))[:len(hashes)]
             several = np.minimum.reduceat(doc_ids, starts) != np.maximum.reduceat(doc_ids, starts)
             shared = np.repeat(several, np.diff(np.append(starts, len(hashes))))
-            yield by_document(doc_ids[shared], hashes[shared])
+            # One row each: in a large corpus hardly two anchors of a document
+            # meet in one place, so gathering them here would save nothing.
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids[shared]), pa.array(hashes[shared])], ["doc_id", "anchor"])
 
     def send_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from dealt(find_around(batches), compared, SENT_AROUND)
@@ -260,8 +266,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def find_around(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         with_shared = (batch.filter(batch.column(2).is_valid()) for batch in batches)
         for found, (_, _, shared) in text_batches(with_shared, more=1):
-            wanted = np.unique(np.concatenate([joined(cells, np.uint32) for cells in shared]))
-            anchors = found.anchors[np.isin(found.hashes[found.anchors].astype(np.uint32), wanted)]
+            wanted = np.unique(np.fromiter(itertools.chain.from_iterable(shared), np.int32))
+            anchors = found.anchors[np.isin(lower_half(found.hashes[found.anchors]), wanted)]
             texts = np.searchsorted(found.ends, anchors, "right")
             # Strings with this anchor start at most WINDOW - 1 bytes before it.
             back = np.arange(WINDOW - 1, -1, -1)
@@ -307,10 +313,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def place_by_place(sent: DataFrame) -> DataFrame:
         return sent.repartition(min(places, MOST_TASKS), "place").sortWithinPartitions("place")
 
-    found = "doc_id bigint, found binary"
     anchors = texts.mapInArrow(send_anchors, "place bigint, lower binary, docs binary")
-    shared = place_by_place(anchors).mapInArrow(share_anchors, found).groupBy("doc_id").agg(F.collect_list("found").alias("found")).checkpoint()
-    originals = shared.join(copies, "doc_id", "left_anti").withColumnRenamed("found", "_shared")
+    shared = place_by_place(anchors).mapInArrow(share_anchors, "doc_id bigint, anchor int").groupBy("doc_id").agg(F.collect_list("anchor").alias("_shared")).checkpoint()
+    originals = shared.join(copies, "doc_id", "left_anti")
 
     # Both joins below take the same columns of the documents and keep every
     # row, so Spark shuffles the texts once and reads that shuffle twice.
@@ -319,7 +324,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     whole = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("_text"), *more)
     around = whole.join(originals, "doc_id", "left").select("doc_id", "_text", "_shared", *more).mapInArrow(
         send_around, "place bigint, docs binary, starts binary, around binary")
-    marked = place_by_place(around).mapInArrow(mark, found).groupBy("doc_id").agg(F.collect_list("found").alias("_marked"))
+    marked = place_by_place(around).mapInArrow(mark, "doc_id bigint, found binary").groupBy("doc_id").agg(F.collect_list("found").alias("_marked"))
     marked = marked.unionByName(copies.withColumn("_marked", F.array(F.lit(WHOLE))))
     whole = whole.join(marked, "doc_id", "left").select("_text", "_marked", *others)
     schema = ", ".join([*[f"`{c}` {t}" for c, t in whole.dtypes[2:]], "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"])
