@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from adpulse.plans import analytics, cleaning, integrity, quality, refresh
+from adpulse.plans import analytics, cleaning, integrity, journeys, quality, refresh
 from helpers import rows, same_rows, sql_rows
 from conftest import data_dir
 
@@ -23,6 +23,7 @@ JOBS = {
         "campaign_cost_metrics", "segment_by_country", "segment_by_age_group", "churned_users",
         "daily_campaign_performance", "platform_type_matrix", "campaign_weekly_trend", "dim_user", "dim_campaign", "dim_ad", "fact_ad_event",
     ],
+    journeys: ["campaign_pacing", "user_retention_cohorts", "attribute_conversions", "campaign_audience_funnel"],
     quality: [
         "dq_row_counts", "dq_duplicate_users", "dq_duplicate_campaigns", "dq_duplicate_ads", "dq_duplicate_events",
         "dq_incomplete_users", "dq_ads_missing_campaign", "dq_incomplete_events", "dq_inverted_campaign_dates",
