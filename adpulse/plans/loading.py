@@ -76,7 +76,7 @@ def ingest_landed_files_into(spark: SparkSession, landed_files: DataFrame, state
 
     ``state_dir`` holds one table per feed, partitioned by ``file_id`` and
     ``status`` (``accepted`` typed rows, ``rejected`` quarantined lines with
-    line number and reason), and ``ledger/``, the processed file names.  A file's rows are written with dynamic partition overwrite
+    file name, line number and reason), and ``ledger/``, the processed file names.  A file's rows are written with dynamic partition overwrite
     before its ledger entry is appended, so a run that stops half-way is
     simply repeated: the same partitions are rewritten and nothing is loaded
     twice.  Returns one row per landed file: ``(file_id, file_name, feed,
@@ -89,7 +89,7 @@ def ingest_landed_files_into(spark: SparkSession, landed_files: DataFrame, state
 
     def stage(feed: str) -> StructType:
         parsed = landed.parse_lines(feed, landed.file_lines(pending.where(F.col("feed") == feed)))
-        checked = parsed.checked.drop("file_name").withColumn(
+        checked = parsed.checked.withColumn(
             "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
         )
         (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

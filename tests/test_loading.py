@@ -112,6 +112,9 @@ def test_ingest_reports_every_file_and_runs_again_without_loading_twice(spark, s
     files = read_table(spark, sf001, "landed_files")
     first = rows(loading.ingest_landed_files_into(spark, files, scratch))
     again = rows(loading.ingest_landed_files_into(spark, files, scratch))
+    refused = spark.read.parquet(f"{scratch}/ad_events").where("status = 'rejected'")
+    named = refused.join(files.select("file_id", "file_name"), ["file_id", "file_name"], "left_semi")
+    assert refused.count() == named.count() > 0
     assert first == again
     loaded_rows = spark.read.parquet(f"{scratch}/ad_events").where("status = 'accepted'").count()
     accepted, refused = py_load(sf001, "ad_events")
