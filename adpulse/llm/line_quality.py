@@ -31,12 +31,21 @@ MOST_REPEATED_PERCENT = 50
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\f"
-BOILERPLATE = re.compile(
-    r"all rights reserved|terms (?:of (?:use|service)|and conditions)|privacy policy|cookie|enable javascript"
-    r"|lorem ipsum|licen[sc]ed under|permission is hereby granted|copyright (?:\(c\)|©|\d)|subscribe to our"
-    r"|click here|sign up|log ?in to|share (?:this|on)",
+NOTICE = re.compile(
+    r"\b(?:all rights reserved\b|terms (?:of (?:use|service)|and conditions)\b|privacy policy\b|cookies?\b|enable javascript\b"
+    r"|lorem ipsum\b|licen[sc]ed under\b|permission is hereby granted\b|copyright (?:\(c\)|©|\d)|subscribe to our\b"
+    r"|click here\b|sign up\b|log ?in to\b|share (?:this|on)\b)",
     re.IGNORECASE,
 )
+# Phrases that prose hardly uses: the whole sentence around one is a notice.
+SURE_NOTICE = re.compile(
+    r"\b(?:all rights reserved|(?:we|site|website) uses? cookies|enable javascript|lorem ipsum|licen[sc]ed under"
+    r"|permission is hereby granted|subscribe to our)\b",
+    re.IGNORECASE,
+)
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+# A line is a notice if it has a phrase for every so many words.
+WORDS_PER_PHRASE = 25
 SEPARATORS = re.compile(r"\s(?:[|»›•·]|::|>>)\s")
 
 VERDICTS = (
@@ -45,6 +54,16 @@ VERDICTS = (
 )
 
 
+def is_notice(line: str, words: int) -> bool:
+    """Whether notices make up most of the line; an article stored as one long
+    line may mention cookies or quote a licence."""
+    phrases = len(NOTICE.findall(line))
+    if not phrases or words <= WORDS_PER_PHRASE * phrases:
+        return phrases > 0
+    sure = sum(sentence.count(" ") + 1 for sentence in SENTENCE_END.split(line) if SURE_NOTICE.search(sentence))
+    return 2 * sure > words
+
+
 def fails(line: str) -> bool:
     """Whether the line is navigation, a notice, or punctuated unlike prose."""
     words = line.count(" ") + 1
@@ -55,7 +74,7 @@ def fails(line: str) -> bool:
         return True
     if len(SEPARATORS.findall(line)) >= 3:
         return True
-    return bool(BOILERPLATE.search(line))
+    return is_notice(line, words)
 
 
 def clean(lines: list[str]) -> tuple[str, int]:

@@ -167,6 +167,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark, docs, no_docs):
     assert language.predict_languages(no_docs, model).isEmpty()
 
 
+def test_a_notice_fails_a_line_only_if_it_makes_up_most_of_it(spark):
+    words = prose(90, 400)
+    article = " ".join(words[:200]) + ". The baker sells a cookie to all who sign up. " + " ".join(words[200:]) + "."
+    grant = "Permission is hereby granted, free of charge, to " + " ".join(prose(91, 60)) + "."
+    rows = [(1, article), (2, "\n".join([article, grant, "This site uses cookies."]))]
+    found = {r.doc_id: r for r in line_quality.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found[1].kept and found[1].lost_share == 0 and found[2].cleaned == article
+    assert not line_quality.fails("Ththin by aoneshare onealy th") and line_quality.fails("© 2020 Some Shop Inc. All rights reserved.")
+
+
 def test_quality_rules_remove_lines_and_reject_what_loses_too_much(spark, docs, no_docs):
     good = [" ".join(prose(30 + i, 12)).capitalize() + "." for i in range(8)]
     menu = ["Home | News | Sport | Shop | Help"] * 1 + ["All rights reserved."]
