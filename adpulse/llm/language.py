@@ -6,9 +6,10 @@ backs off to its n-grams of the longest length of which the model knows any.
 The text's language is the one with the highest total.
 
 Learning reads a sample of about ``SAMPLE_PER_LANGUAGE`` labelled documents
-per language, drawn evenly by a hash of their ids, and counts words in Spark.
-The model keeps the most frequent ``MODEL_WORDS`` of them and the n-grams
-they contain, so what is sent to the executors does not grow with the data.
+per language, drawn evenly by a hash of their ids, and counts all their words
+and n-grams in Spark.  The model has room for ``MODEL_ITEMS`` words, and as
+many n-grams of each length, in equal parts for every language, so no language
+crowds out another and what is sent to the executors does not grow with the data.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.rows import slices
 
 SAMPLE_PER_LANGUAGE = 1_000
-MODEL_WORDS = 100_000
+MODEL_ITEMS = 400_000
 LONGEST_GRAM = 4
 # Words whose scores a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
@@ -64,11 +65,34 @@ class Model:
 
 def log_shares(counts: np.ndarray) -> np.ndarray:
     """Per item, the log of its smoothed share in each language, less the mean
-    over languages, so that items of different frequency weigh alike."""
-    logs = np.log((counts + 0.5) / (counts + 0.5).sum(0))
+    over languages, so that items of different frequency weigh alike.  What a
+    language lacks has the same share in all, however little text each had."""
+    totals = np.maximum(counts.sum(0), 1)
+    logs = np.log(counts / totals + 0.5 / totals.mean())
     return logs - logs.mean(1, keepdims=True)
 
 
+def most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """About the ``most`` most frequent items of each language and size; among
+    equally frequent ones a hash decides, not the alphabet."""
+    levels = defaultdict(list)
+    for lang, size, n, items in counted.groupBy("lang", "size", "n").agg(F.count(F.lit(1))).collect():
+        levels[f"{size} {lang}"].append((n, items))
+    cuts = []
+    for group, found in levels.items():
+        room = most
+        for n, items in sorted(found, reverse=True):
+            if items > room:
+                cuts += [F.lit(group), F.struct(F.lit(n).alias("n"), F.lit(1_000_000 * room // items).alias("share"))]
+                break
+            room -= items
+    if not cuts:
+        return counted
+    cut = F.create_map(*cuts)[F.concat_ws(" ", "size", "lang")]
+    drawn = F.pmod(F.xxhash64("item"), F.lit(1_000_000)) < cut["share"]
+    return counted.where(cut.isNull() | (F.col("n") > cut["n"]) | ((F.col("n") == cut["n"]) & drawn))
+
+
 def learn_languages(docs: DataFrame, usable: Column | None = None) -> Model:
     """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) that are
     ``usable`` and have a label.  Without any, the model knows no language."""
@@ -86,26 +110,30 @@ def learn_languages(docs: DataFrame, usable: Column | None = None) -> Model:
             counted: Counter = Counter()
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counted.update((lang, word) for word in LETTERS.findall(text.lower()))
-            langs, words = zip(*counted) if counted else ((), ())
+            found: Counter = Counter()
+            for (lang, word), n in counted.items():
+                found[lang, 0, word] += n
+                for size in range(1, LONGEST_GRAM + 1):
+                    for gram in grams(word, size):
+                        found[lang, size, gram] += n
+            langs, sizes, items = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(counted.values(), pa.int64())],
-                ["lang", "word", "n"])
+                [pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(items, pa.string()),
+                 pa.array(found.values(), pa.int64())], ["lang", "size", "item", "n"])
 
+    # Words have size 0.
     counted = (
-        sample.mapInArrow(count, "lang string, word string, n bigint")
-        .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word", "lang").limit(MODEL_WORDS).collect()
+        sample.mapInArrow(count, "lang string, size int, item string, n bigint")
+        .groupBy("lang", "size", "item").agg(F.sum("n").alias("n")).persist()
     )
+    kept = most_frequent(counted, MODEL_ITEMS // len(languages)).collect()
+    counted.unpersist()
     known_words: dict[str, int] = defaultdict(itertools.count().__next__)
     known_grams: dict[str, int] = defaultdict(itertools.count().__next__)
     place = {language: i for i, language in enumerate(languages)}
-    in_words = [(known_words[row["word"]], place[row["lang"]], row["n"]) for row in counted]
-    in_grams = [
-        (known_grams[gram], place[row["lang"]], row["n"])
-        for row in counted for n in range(1, LONGEST_GRAM + 1) for gram in grams(row["word"], n)
-    ]
     tables = []
-    for found, known in ((in_words, known_words), (in_grams, known_grams)):
+    for known, is_word in ((known_words, True), (known_grams, False)):
+        found = [(known[item], place[lang], n) for lang, size, item, n in kept if (size == 0) == is_word]
         counts = np.zeros((len(known), len(languages)))
         if found:
             items, langs, n = np.array(found).T

@@ -167,6 +167,21 @@ def test_languages_are_told_apart_on_held_out_texts(spark, docs, no_docs):
     assert language.predict_languages(no_docs, model).isEmpty()
 
 
+def test_a_rare_language_of_unspaced_words_is_not_crowded_out(spark):
+    draw = random.Random(9)
+    crowd = prose(10, 130_000)
+    rows = [(i, " ".join(crowd[i % 65 * 2_000:][:2_000]), "xx") for i in range(130)]
+    signs = [chr(0x4E00 + i) for i in range(200)]
+    rows += [(1_000 + i, "".join(draw.choices(signs, k=60)), "zh") for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.learn_languages(table, F.col("doc_id") < 1_010)
+    found = {r.doc_id: r.lang_pred for r in language.predict_languages(table, model).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+    counted = spark.createDataFrame([("a", 0, f"w{i}", 1 + (i < 5)) for i in range(1_000)] + [("b", 0, "x", 1)], "lang string, size int, item string, n bigint")
+    kept = language.most_frequent(counted, 100).collect()
+    assert {f"w{i}" for i in range(5)} | {"x"} <= {r.item for r in kept} and 60 < len(kept) < 140
+
+
 def test_a_notice_fails_a_line_only_if_it_makes_up_most_of_it(spark):
     words = prose(90, 400)
     article = " ".join(words[:200]) + ". The baker sells a cookie to all who sign up. " + " ".join(words[200:]) + "."
