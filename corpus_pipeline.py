@@ -23,8 +23,12 @@ LEAST_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised.  Those without a letter, or
-    with no clear language, go."""
-    predicted = language.predict_languages(docs, language.learn_languages(docs))
+    with no clear language, go.  If no document is labelled, there is no
+    language to learn, and all that have a letter stay."""
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language.predict_languages(docs, model)
     unknown = predicted.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_SCORE))
     return docs.join(unknown.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adpulse.llm import (
     chat_format, language, line_quality, main_text, near_copies, packing, pieces, repeated_passages, similar_vectors, surrogates,
 )
@@ -182,6 +183,12 @@ def test_a_rare_language_of_unspaced_words_is_not_crowded_out(spark):
     assert {f"w{i}" for i in range(5)} | {"x"} <= {r.item for r in kept} and 60 < len(kept) < 140
 
 
+def test_documents_without_any_label_stay_if_they_have_letters(spark):
+    rows = [(1, "the house and the river", None), (2, None, None), (3, "12 34", None), (None, "Été", None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == {1, None}
+
+
 def test_a_notice_fails_a_line_only_if_it_makes_up_most_of_it(spark):
     words = prose(90, 400)
     article = " ".join(words[:200]) + ". The baker sells a cookie to all who sign up. " + " ".join(words[200:]) + "."
