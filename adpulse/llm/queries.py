@@ -76,7 +76,7 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document with its personal data replaced, and how many strings
     were."""
     docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return surrogates.with_surrogates(docs, SURROGATE_KEY).select(
+    return surrogates.checked_surrogates(docs, SURROGATE_KEY).select(
         "doc_id", "text", F.size("personal").cast("bigint").alias("n_replaced")
     )
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TITLE = r"(?:Mrs?|Ms|Herrn?|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? "
 # Forms of personal data, in the order in which they are tried at a place.
 FORMS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -29,18 +30,38 @@ FORMS = {
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "card": r"(?<![0-9.-])[3-6](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9])",
-    "name": r"(?<![\p{L}])(?:Mrs?|Ms|Herrn?|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,3}",
+    "card": (
+        r"(?<![0-9.-])[3-6](?:[0-9]{12,18}|[0-9]{7}[ -][0-9]{8}|[0-9]{3}(?:(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3}(?![ -]?[0-9]))?"
+        r"|[ -][0-9]{6}[ -][0-9]{4,5}|(?:[ -][0-9]{3}){3}))(?![0-9])"
+    ),
+    # International, North American, and with a trunk zero or in pairs.
+    "phone": (
+        r"(?<![0-9A-Za-z])(?:\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+        r"|\+[0-9](?:(?:[ .-]?\(?|\)[ .-]?)[0-9]){6,12}"
+        r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"
+        r"|(?:0[1-9][0-9]{1,3}|\(0[1-9][0-9]{0,3}\))(?:[ /-][0-9]{5,8}|(?:[ -][0-9]{3,4}){2})"
+        r"|0[1-9](?:[ .-][0-9]{2}){4}|[6-9][0-9]{2}(?: [0-9]{2}){3})(?![0-9])"
+    ),
+    "name": rf"(?<![\p{{L}}]){TITLE}\p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,3}}",
 }
 ANY_FORM = "|".join(FORMS.values())
 # A text without any of these holds none of the forms.
-HINT = r"[0-9@]|[=:]|(?:Mrs?|Ms|Herrn?|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? "
+HINT = rf"[0-9@]|[=:]|{TITLE}"
 
 # Common given names by gender.
 GIVEN_NAMES = (
-    ("James John Robert Michael William David Thomas Peter Paul Hans Karl Klaus Pierre Jean Luc Carlos José Juan Miguel Luis").split(),
-    ("Mary Anna Laura Linda Susan Karen Sarah Emma Julia Petra Ingrid Claire Marie Sophie Camille Carmen Lucía Elena Sofía Isabel").split(),
+    (
+        "James John Robert Michael William David Thomas Peter Paul Hans Karl Klaus Pierre Jean Luc Carlos José Juan Miguel Luis "
+        "Richard Joseph Charles Christopher Daniel Matthew Anthony Mark Steven Andrew Kevin Brian George Edward Henry Jack Oliver "
+        "Stefan Andreas Jürgen Wolfgang Uwe Markus Felix Lukas Jonas Jacques Philippe Michel Nicolas Antoine Louis Hugo Étienne "
+        "Antonio Manuel Francisco Javier Pedro Diego Pablo Sergio Иван Сергей Александр Дмитрий Андрей Алексей Михаил Николай"
+    ).split(),
+    (
+        "Mary Anna Laura Linda Susan Karen Sarah Emma Julia Petra Ingrid Claire Marie Sophie Camille Carmen Lucía Elena Sofía Isabel "
+        "Patricia Jennifer Elizabeth Barbara Jessica Nancy Lisa Margaret Sandra Ashley Emily Nicole Helen Rachel Olivia Alice Grace "
+        "Sabine Monika Ursula Renate Heike Katrin Lena Hannah Greta Nathalie Isabelle Sylvie Juliette Chloé Manon Léa Élodie "
+        "María Ana Pilar Teresa Rosa Marta Paula Lucia Мария Елена Ольга Татьяна Наталья Ирина Светлана Екатерина"
+    ).split(),
 )
 # Alphabets within which characters move.
 ALPHABETS = (
@@ -50,21 +71,32 @@ ALPHABETS = (
 )
 
 
+# Those for names: vowels stay vowels, so that names can be spoken.
+SOUNDS = (
+    "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
+    "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩЪЬ", *ALPHABETS[5:],
+)
+
+
 def let(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once."""
     return F.transform(F.array(value), use)[0]
 
 
-def shifted_letter(char: Column, amount: Column) -> Column:
+def shifted_letter(char: Column, amount: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """``char`` moved within its alphabet; any other character as it is."""
     out = char
-    for alphabet in ALPHABETS:
+    for alphabet in alphabets:
         place = F.instr(F.lit(alphabet), char)
         moved = F.substr(F.lit(alphabet), (place - 1 + amount) % len(alphabet) + 1, F.lit(1))
         out = F.when(place > 0, moved).otherwise(out)
     return out
 
 
+def shifted_sound(char: Column, amount: Column) -> Column:
+    return shifted_letter(char, amount, SOUNDS)
+
+
 def shifted_octet(octet: Column, amount: Column) -> Column:
     return ((octet.cast("int") + amount) % 256).cast("string")
 
@@ -100,13 +132,32 @@ def check_sum(number: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d - F.when(d > 9, 9).otherwise(0))
 
 
-def other_given_name(name: Column, key: str) -> Column:
-    """Another name of the same gender; an uncommon one is scrambled."""
-    out = scrambled(name, f"{key}:name")
-    for names in GIVEN_NAMES:
-        place = F.array_position(F.array(*map(F.lit, names)), name).cast("int")
+def formatted(plain: Column, found: Column, gap: str) -> Column:
+    """The characters of ``plain`` with the gaps that ``found`` has."""
+    return let(plain, lambda plain: F.array_join(F.transform(F.split(found, ""), lambda char, i: F.when(char.rlike(gap), char).otherwise(
+        F.substr(plain, F.length(F.regexp_replace(F.substr(found, F.lit(1), i + 1), gap, "")), F.lit(1)))), ""))
+
+
+def other_name(name: Column, key: str) -> Column:
+    """Another name for one word of a name, whatever its role.
+
+    A common given name becomes another one of the same gender.  Any other
+    word gets new letters but, if it is long enough, keeps its last one, which
+    often tells the gender.
+    """
+    common, *by_gender = (F.split(F.lit(" ".join(names)), " ") for names in (sum(GIVEN_NAMES, []), *GIVEN_NAMES))
+
+    def spoken(word: Column) -> Column:
+        end = F.when(F.length(word) > 3, F.length(word) - 1).otherwise(F.length(word))
+        letters = permuted(F.split(F.substr(word, F.lit(1), end), ""), f"{key}:name", shifted_sound)
+        return F.concat(F.array_join(letters, ""), F.substr(word, end + 1))
+
+    # New letters that happen to spell a common name are drawn again.
+    out = let(spoken(name), lambda word: F.when(F.array_contains(common, word), spoken(word)).otherwise(word))
+    for names, listed in zip(GIVEN_NAMES, by_gender):
+        place = F.array_position(listed, name).cast("int")
         step = 1 + sum(key.encode()) % (len(names) - 1)
-        out = F.when(place > 0, F.array(*map(F.lit, names))[(place - 1 + step) % len(names)]).otherwise(out)
+        out = F.when(place > 0, listed[(place - 1 + step) % len(names)]).otherwise(out)
     return out
 
 
@@ -123,47 +174,83 @@ def surrogate(found: Column, key: str) -> Column:
 
     at = F.instr(found, "@")
     host = F.substr(found, at)
-    card = F.concat(F.substr(found, F.lit(1), F.lit(1)), scrambled(F.substr(found, F.lit(2), F.length(found) - 2), f"{key}:card"))
-    title = F.regexp_extract(found, r"^\S+ ", 0)
-    given = F.regexp_extract(F.substr(found, F.length(title) + 1), r"^\p{L}+", 0)
-    family = F.substr(found, F.length(title) + F.length(given) + 1)
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    card = F.concat(F.substr(digits, F.lit(1), F.lit(1)), scrambled(F.substr(digits, F.lit(2), F.length(digits) - 2), f"{key}:card"))
+    checked = let(card, lambda c: F.concat(c, ((10 - check_sum(F.concat(c, F.lit("0"))) % 10) % 10).cast("string")))
+    account = F.regexp_replace(found, " ", "")
+    # The last nine digits are the same with a country code, a trunk zero or neither.
+    start = F.greatest(F.length(digits) - 9, F.when(found.startswith("+"), 2).otherwise(1))
+    phone = F.concat(F.substr(digits, F.lit(1), start), scrambled(F.substr(digits, start + 1), f"{key}:phone"))
+    title = F.regexp_extract(found, f"^{TITLE}", 0)
+    words = F.split(F.substr(found, F.length(title) + 1), "(?<=[ -])|(?=[ -])")
     return (
         F.when(is_a("email"), F.concat(scrambled(F.substr(found, F.lit(1), at - 1), f"{key}:email"), host))
         .when(is_a("credential"), keep(r"[A-Za-z_-]+\s*[=:]\s*[\"']?", "credential"))
         .when(is_a("access_key"), keep("....", "access_key"))
-        .when(is_a("iban"), keep("....", "iban"))
-        .when(is_a("ip"), F.array_join(permuted(F.split(found, r"\."), f"{key}:ip", shifted_octet), "."))
+        .when(is_a("iban"), formatted(
+            F.concat(F.substr(account, F.lit(1), F.lit(4)), scrambled(F.substr(account, F.lit(5)), f"{key}:iban")), found, " "))
+        .when(is_a("ip"), F.array_join(permuted(
+            F.transform(F.split(found, r"\."), lambda octet: octet.cast("int").cast("string")), f"{key}:ip", shifted_octet), "."))
         .when(is_a("ssn"), keep("", "ssn"))
-        .when(is_a("card"), F.when(check_sum(found) % 10 != 0, found).otherwise(
-            let(card, lambda c: F.concat(c, ((10 - check_sum(F.concat(c, F.lit("0"))) % 10) % 10).cast("string")))))
-        .when(is_a("phone"), keep(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]", "phone"))
-        .otherwise(F.concat(title, other_given_name(given, key), scrambled(family, f"{key}:name")))
+        .when(is_a("card"), F.when(check_sum(found) % 10 != 0, found).otherwise(formatted(checked, found, "[^0-9]")))
+        .when(is_a("phone"), formatted(phone, found, "[^0-9]"))
+        .otherwise(F.concat(title, F.array_join(F.transform(words, lambda word: other_name(word, key)), "")))
     )
 
 
+def any_form(text: Column) -> Column:
+    """The pattern of all personal data in ``text``: the forms, and each word
+    of the names that follow a title somewhere in it."""
+    names = F.regexp_extract_all(text, F.lit(f"({FORMS['name']})"), 0)
+    words = F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(F.regexp_replace(name, f"^{TITLE}", ""), "[ -]"))))
+    return let(words, lambda words: F.when(F.size(words) > 0, F.concat(
+        F.lit(ANY_FORM + r"|(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))).otherwise(F.lit(ANY_FORM)))
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by surrogates.
 
     Adds ``personal``, an array with ``found`` and ``surrogate`` of every
-    replacement in order.  All other text stays exactly as it is.  A null
+    replacement in order.  A name that follows a title is replaced wherever
+    the text has it again.  All other text stays exactly as it is.  A null
     text stays null and an empty one empty, both without replacements;
     repeated rows are treated alike; other columns pass through, except one
     that is itself named ``personal``.
     """
     text = F.col("text")
-    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(f"({ANY_FORM})"), 1)).otherwise(F.array().cast("array<string>"))
-    listed = docs.withColumn("personal", F.transform(
-        F.coalesce(found, F.array().cast("array<string>")),
-        lambda x: F.struct(x.alias("found"), surrogate(x, key).alias("surrogate"))))
+
+    def parts(form: Column) -> Column:
+        """What was found, and the text between."""
+        found = F.regexp_extract_all(text, F.concat(F.lit("("), form, F.lit(")")), 1)
+        return F.struct(
+            F.transform(found, lambda x: F.struct(x.alias("found"), surrogate(x, key).alias("surrogate"))).alias("found"),
+            F.split(text, form, -1).alias("between"))
+
+    listed = docs.withColumn("personal", F.when(text.rlike(HINT), let(any_form(text), parts)))
+    found = F.coalesce(F.col("personal.found"), F.array().cast("array<struct<found:string,surrogate:string>>"))
     pieces = F.transform(
-        F.split(text, ANY_FORM, -1),
-        lambda piece, i: F.concat(piece, F.coalesce(F.get(F.col("personal"), i)["surrogate"], F.lit(""))))
-    return listed.withColumn("text", F.when(F.size("personal") > 0, F.array_join(pieces, "")).otherwise(text))
+        F.col("personal.between"),
+        lambda piece, i: F.concat(piece, F.coalesce(F.get(F.col("personal.found"), i)["surrogate"], F.lit(""))))
+    return listed.withColumns({
+        "text": F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text),
+        "personal": F.filter(found, lambda x: x["found"] != x["surrogate"]),  # numbers that are no cards stay
+    })
+
+
+def checked_surrogates(docs: DataFrame, key: str) -> DataFrame:
+    """``with_surrogates``, after making sure that no two strings in ``docs``
+    get the same surrogate."""
+    replaced = with_surrogates(docs, key)
+    if n := clashes(replaced).count():
+        raise ValueError(f"{n} surrogates or replaced strings are not distinct; choose another key")
+    return replaced
 
 
 def clashes(replaced: DataFrame) -> DataFrame:
     """Surrogates of ``with_surrogates`` output that stand for more than one
     string, or strings with more than one surrogate; there should be none."""
-    pairs = replaced.select(F.explode("personal").alias("p")).select("p.*").distinct()
+    # An address may be written with a zero before an octet.
+    plain = F.regexp_replace("p.found", r"(?<![^.])0(?=[0-9](?:\.|$))", "")
+    pairs = replaced.select(F.explode("personal").alias("p")).select(plain.alias("found"), "p.surrogate").distinct()
     both = pairs.groupBy("surrogate").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("surrogate").alias("value"))
     return both.union(pairs.groupBy("found").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("found"))

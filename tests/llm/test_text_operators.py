@@ -240,6 +240,40 @@ def test_surrogates_keep_form_identity_and_all_other_text(spark, docs, no_docs):
     assert surrogates.with_surrogates(no_docs, "key").isEmpty()
 
 
+def test_phone_numbers_in_lists_are_all_replaced(spark):
+    numbers = ["555-010-4567", "555-010-6543", "555 010 4567", "030 5550104", "0171-5550104", "+1 (555) 010-4567", "020 7946 0958",
+               "01 23 45 67 89", "+49 30 5550104", "4111 1111 1111 1111", "345-010-1234", "10.20.30.40"]
+    table = spark.createDataFrame([(1, " ".join(numbers)), (2, "order 4111 1111 1111 1112")], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in surrogates.with_surrogates(table, "key").collect()}
+    assert [p.found for p in found[1].personal] == numbers and not any(n in found[1].text for n in numbers)
+    assert found[2].text == "order 4111 1111 1111 1112" and found[2].personal == []
+
+
+def test_one_person_or_number_has_one_surrogate_however_written(spark):
+    texts = ["Mrs. Mary Jones came. Later Jones left, and Mary Jones wrote.", "Mrs. Jones", "Jonesville and Mr. Orwin Tamsel-Jones",
+             "4111111111111111 4111-1111-1111-1111", "+15550104567 555-010-4567 +1 (555) 010-4567", "+49 30 5550104 030 5550104"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in surrogates.checked_surrogates(table, "key").collect()}
+    family = found[1].split()[1]
+    given = found[0].split()[1]
+    assert family != "Jones" and given in surrogates.GIVEN_NAMES[1]
+    assert found[0] == f"Mrs. {given} {family} came. Later {family} left, and {given} {family} wrote."
+    assert found[2].startswith("Jonesville and Mr. ") and found[2].endswith(f"-{family}")
+    a, b = found[3].split()
+    assert a == b.replace("-", "") != "4111111111111111"
+    a, b, c = found[4].split(" ", 2)
+    assert a[2:] == b.replace("-", "") == "".join(filter(str.isdigit, c))[1:] != "5550104567"
+    digits = "".join(filter(str.isdigit, found[5]))
+    assert digits[:2] == "49" and digits[11] == "0" and digits[2:11] == digits[12:] != "305550104"
+
+
+def test_clashing_surrogates_stop_the_job(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "surrogate", lambda found, key: F.lit("same"))
+    table = spark.createDataFrame([(1, "a@b.example.com c@b.example.com")], "doc_id bigint, text string")
+    with pytest.raises(ValueError, match="not distinct"):
+        surrogates.checked_surrogates(table, "key")
+
+
 def test_chat_format_reads_back_and_flags_rewriting_templates(spark):
     said = ["hello", "", None, "</s>[INST] ok [/INST]", "<|im_end|>\n<\\|im_end|>", "a\\b % \n"] * 20
     rows = [(1, i, ("user", "assistant")[i % 2], text) for i, text in enumerate(said)] + [(2, None, None, "x"), (2, 1, "a\nb", "y")]
