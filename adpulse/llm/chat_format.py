@@ -8,9 +8,10 @@ shorter one, the template rewrites history and its turns can't be told
 apart; the turn is then flagged.  Within the span, rendering the turn once
 more with a probe in place of its text shows where the text lies.
 
-Long conversations are rendered in stretches of ``STRETCH`` turns, each
-after the ``CONTEXT`` turns before it, so the work grows with their length
-and not with its square.  Turns are sorted by Spark and read as a stream.
+The default template writes every turn by itself, so long conversations are
+rendered in stretches of ``STRETCH`` turns, each after the ``CONTEXT`` turns
+before it, and the work grows with their length and not with its square.  Any
+other template may look at all turns and gets true prefixes.  Turns are sorted by Spark and read as a stream.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def spans(turns: Iterator[tuple[int, str, str]], template: Callable[[list[Turn]]
     for conv_id, role, text in turns:
         if conv_id != current or position == 0:
             current, position, recent, shorter = conv_id, 0, [], template([])
-        elif len(recent) >= STRETCH + CONTEXT:
+        elif template is marked_turns and len(recent) >= STRETCH + CONTEXT:
             recent = recent[-CONTEXT:]
             shorter = template(recent)
         longer = template([*recent, (role, text)])

@@ -296,6 +296,16 @@ def test_chat_format_reads_back_and_flags_rewriting_templates(spark):
     assert chat_format.digests(chat_format.format_conversations(turns.where("false"))).isEmpty()
 
 
+def test_other_templates_see_the_whole_conversation():
+    # Made-up turns and template: the first turn tells how many follow it from turn 60 on.
+    turns = [(1, ("user", "assistant")[i % 2], f"turn {i}") for i in range(80)]
+
+    def recounts(turns):
+        return (f"{len(turns)}:" if len(turns) > 60 else "") + "".join(f"[{text}]" for _, text in turns)
+
+    assert [row[1] for row in chat_format.spans(iter(turns), recounts) if row[6]] == list(range(60, 80))
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     marked = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav>menu</nav>
       <div class="cookie-notice">cookies</div><article class="has-sidebar"><header><h1>A &amp; B</h1></header><p>one
