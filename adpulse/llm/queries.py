@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import language, line_quality, main_text, packing, pieces, repeated_passages, surrogates
+from adpulse.llm import importance, language, line_quality, main_text, packing, pieces, repeated_passages, surrogates
 from adpulse.llm import near_copies as near_copies_of
 from adpulse.llm import similar_vectors as similar_vectors_of
 from adpulse.llm.rows import read_text_table
+from adpulse.llm.token_counts import token_count
 
 # Key of the surrogates; a production run sets its own and keeps it secret.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "surrogates")
@@ -97,3 +98,20 @@ def documents_as_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32(F.array_join("ids", " ").cast("binary")).alias("ids_crc32"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the twentieth
+    drawn by it."""
+    docs, target = (read_text_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance.importance_sample(docs, target, percent=5, least_words=20, seed=42)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it is longer
+    than a context of 2048 tokens."""
+    docs = read_text_table(spark, tables_dir, "documents")
+    counted = docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_count(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.sources.tables import table_path
@@ -24,6 +25,17 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.
             yield batch.slice(start, rows)
 
 
+def by_size(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """``texts`` in parts of about ``size`` bytes; a longer text is a part by itself."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts[start:end]
+        start = end
+
+
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``values[start : start + length]`` for every (start, length)."""
     ends = np.cumsum(lengths)
