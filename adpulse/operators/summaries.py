@@ -82,22 +82,44 @@ def campaign_risk_flags(performance: DataFrame, as_of: datetime.datetime | None
 AD_ATTRIBUTES = ("ad_platform", "ad_type", "target_gender", "target_age_group", "target_interests")
 
 
-def audit_ad_updates(ads: DataFrame, changes: DataFrame, last_id: int | Column = 0) -> tuple[DataFrame, DataFrame]:
-    """Apply ad edits in (changed_at, change_id) order.
-
-    Returns ``(audit_rows, updated_ads)``.  Every applied edit (its ad is
-    stored) yields one audit row, numbered ``last_id + 1, ...`` in edit
-    order, even when the platform does not change.  ``details`` records the
-    platform before and after the edit and is NULL when either is NULL.
-    ``updated_ads`` carries each ad's last edit on all of its rows.
-    """
+def edits_with_details(ads: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``changes`` whose ad is stored, with ``details``: the platform before
+    and after the edit, or NULL when either is NULL.  Edits apply in
+    (changed_at, change_id) order."""
     stored_platform = ads.groupBy("ad_id").agg(F.min(F.struct("ad_platform")).alias("_stored"))
     applied = changes.join(stored_platform, "ad_id")
     with_previous = previous_value(applied, "ad_id", ["changed_at", "change_id"], F.struct("ad_platform"), "_previous")
-    with_old = with_previous.withColumn(
-        "_old", F.coalesce(F.col("_previous"), F.col("_stored")).getField("ad_platform")
+    old = F.coalesce(F.col("_previous"), F.col("_stored")).getField("ad_platform")
+    return with_previous.select(
+        *changes.columns, F.concat(F.lit("Old platform="), old, F.lit(", New platform="), F.col("ad_platform")).alias("details"))
+
+
+def edited_ads(ads: DataFrame, changes: DataFrame) -> DataFrame:
+    """``ads`` with each ad's last edit on all of its rows."""
+    last_change = changes.groupBy("ad_id").agg(F.max(F.struct("changed_at", "change_id", *AD_ATTRIBUTES)).alias("_last"))
+    return ads.join(last_change, "ad_id", "left").select(
+        *[
+            F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c)
+            if c in AD_ATTRIBUTES else F.col(c)
+            for c in ads.columns
+        ]
     )
-    numbered = sequential_ids(with_old, ["changed_at", "change_id"], "audit_id", start=F.lit(last_id) + 1)
+
+
+def audit_ad_updates(ads: DataFrame, changes: DataFrame, last_id: int | Column = 0,
+                     logged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply ad edits in (changed_at, change_id) order.
+
+    Returns ``(audit_rows, updated_ads)``.  Every applied edit (its ad is
+    stored) yields one audit row with its ``change_id``, numbered ``last_id + 1,
+    ...`` in edit order, even when the platform does not change, unless ``logged``
+    holds its ``change_id`` already.  ``updated_ads`` carries each ad's last edit on
+    all of its rows.
+    """
+    edits = edits_with_details(ads, changes)
+    if logged is not None:
+        edits = edits.join(logged.select("change_id"), "change_id", "left_anti")
+    numbered = sequential_ids(edits, ["changed_at", "change_id"], "audit_id", start=F.lit(last_id) + 1)
     audit = numbered.select(
         "audit_id",
         F.lit("ads").alias("entity_name"),
@@ -105,16 +127,7 @@ def audit_ad_updates(ads: DataFrame, changes: DataFrame, last_id: int | Column =
         F.lit("UPDATE").alias("action"),
         "changed_by",
         "changed_at",
-        F.concat(F.lit("Old platform="), F.col("_old"), F.lit(", New platform="), F.col("ad_platform")).alias("details"),
-    )
-    last_change = applied.groupBy("ad_id").agg(
-        F.max(F.struct("changed_at", "change_id", *AD_ATTRIBUTES)).alias("_last")
-    )
-    updated = ads.join(last_change, "ad_id", "left").select(
-        *[
-            F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c)
-            if c in AD_ATTRIBUTES else F.col(c)
-            for c in ads.columns
-        ]
+        "details",
+        "change_id",
     )
-    return audit, updated
+    return audit, edited_ads(ads, changes)

@@ -16,8 +16,9 @@ from adpulse.operators.quality import run_quality_checks
 from adpulse.functions.rows import label_by_key
 from adpulse.plans.cleaning import write_clean_tables
 from adpulse.plans.integrity import write_foreign_key_split
-from adpulse.plans.loading import ingest_landed_files_into
+from adpulse.plans.loading import ingest_landed_files_into, loaded_rows
 from adpulse.schemas import CORE_TABLES, PRIMARY_KEYS, TABLES
+from adpulse.sources.batches import BatchStore
 from adpulse.sources.storage import run_together, write_parquet
 from adpulse.sources.tables import read_core, read_table
 
@@ -52,15 +53,11 @@ def prepare_clean_tables_into(spark: SparkSession, tables_dir: str, out_dir: str
     """
     stored = read_core(spark, tables_dir).as_dict()
     ingest_landed_files_into(spark, read_table(spark, tables_dir, "landed_files"), f"{out_dir}/ingest")
+    landed = {feed: loaded_rows(BatchStore(spark, f"{out_dir}/ingest"), feed) for feed in CORE_TABLES}
 
-    def landed(feed: str) -> DataFrame:
-        staged = spark.read.parquet(f"{out_dir}/ingest/{feed}").where(F.col("status") == "accepted")
-        names = read_table(spark, tables_dir, "landed_files").select("file_id", "file_name")
-        return staged.join(names, "file_id").select("file_id", "file_name", "landed_at", "line_no", *TABLES[feed].fieldNames())
-
-    merged = {feed: upsert_latest(stored[feed], landed(feed), PRIMARY_KEYS[feed]) for feed in ("users", "campaigns", "ads")}
+    merged = {feed: upsert_latest(stored[feed], landed[feed], PRIMARY_KEYS[feed]) for feed in ("users", "campaigns", "ads")}
     merged["ad_events"] = stored["ad_events"].unionByName(
-        new_landed_events(stored["ad_events"].select("event_id"), landed("ad_events"), TABLES["ad_events"].fieldNames())
+        new_landed_events(stored["ad_events"].select("event_id"), landed["ad_events"], TABLES["ad_events"].fieldNames())
     )
     run_together([lambda n=name: write_parquet(merged[n], f"{out_dir}/raw/{n}") for name in CORE_TABLES])
     raw = {name: spark.read.schema(TABLES[name]).parquet(f"{out_dir}/raw/{name}") for name in CORE_TABLES}

@@ -3,15 +3,18 @@ and merges of landed records into the stored tables."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adpulse.config import new_work_dir
+from adpulse.functions.rows import sized_key_set
 from adpulse.operators import merge
 from adpulse.schemas import PRIMARY_KEYS, TABLES
-from adpulse.sources import landed
-from adpulse.sources.storage import read_parquet_or_empty, run_together, write_parquet
+from adpulse.sources import csv_folder, landed
+from adpulse.sources.batches import BatchStore
+from adpulse.sources.storage import run_together, write_parquet
 from adpulse.sources.tables import read_table
 
 
@@ -59,76 +62,60 @@ def load_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ restartable ingest
 
-LEDGER_SCHEMA = "file_id bigint, file_name string, feed string, rows_loaded bigint, rows_rejected bigint"
+LEDGER = StructType.fromDDL("file_id bigint, file_name string, feed string, rows_loaded bigint, rows_rejected bigint")
+LANDED_FROM = StructType.fromDDL("file_id bigint, file_name string, landed_at timestamp_ntz, line_no bigint")
 
 
-def _read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Processed files, one row per file name (the first entry wins if a
-    crashed run recorded one twice)."""
-    ledger = read_parquet_or_empty(spark, LEDGER_SCHEMA, f"{state_dir}/ledger")
-    return ledger.groupBy("file_name").agg(F.min(F.struct("file_id", "feed", "rows_loaded", "rows_rejected")).alias("r")).select(
-        F.col("r.file_id").alias("file_id"), "file_name", "r.feed", "r.rows_loaded", "r.rows_rejected"
-    )
+def write_parsed(store: BatchStore, batch: str, parsed: landed.ParsedFeed) -> None:
+    """Parse a feed once and write its accepted rows to the feed's typed table and
+    the rejected lines to ``quarantine_<feed>``."""
+    checked = parsed.checked.persist(StorageLevel.DISK_ONLY)
+    both = landed.ParsedFeed(parsed.feed, checked, parsed.lineage)
+    store.write(batch, parsed.feed, both.accepted)
+    store.write(batch, f"quarantine_{parsed.feed}", both.rejected)
+    checked.unpersist()
+
+
+def loaded_rows(store: BatchStore, feed: str) -> DataFrame:
+    """All rows loaded from landed files of ``feed``, with where they came from."""
+    return store.read_all(feed, StructType([*LANDED_FROM.fields, *TABLES[feed].fields]))
 
 
 def ingest_landed_files_into(spark: SparkSession, landed_files: DataFrame, state_dir: str) -> DataFrame:
     """Load every not-yet-processed landed file into typed tables.
 
-    ``state_dir`` holds one table per feed, partitioned by ``file_id`` and
-    ``status`` (``accepted`` typed rows, ``rejected`` quarantined lines with
-    file name, line number and reason), and ``ledger/``, the processed file names.  A file's rows are written with dynamic partition overwrite
-    before its ledger entry is appended, so a run that stops half-way is
-    simply repeated: the same partitions are rewritten and nothing is loaded
-    twice.  Returns one row per landed file: ``(file_id, file_name, feed,
-    status, rows_loaded, rows_rejected)``.
+    ``state_dir`` is a store of batches (``adpulse.sources.batches``) with one typed
+    table per feed, one table ``quarantine_<feed>`` of rejected lines with file
+    name, line number and reason, and ``ledger``, the processed file names.  A
+    run adds one batch to all of them at once, so a run that stops half-way has
+    loaded nothing and is simply repeated, and no file is loaded twice.  Returns
+    one row per landed file: ``(file_id, file_name, feed, status, rows_loaded,
+    rows_rejected)``.
     """
-    ledger = _read_ledger(spark, state_dir)
-    firsts = landed.first_landings(landed_files)
-    pending = firsts.join(ledger.select("file_name"), "file_name", "left_anti")
-    pending_ids = pending.select("file_id", "file_name", "feed").checkpoint()
-
-    def stage(feed: str) -> StructType:
-        parsed = landed.parse_lines(feed, landed.file_lines(pending.where(F.col("feed") == feed)))
-        checked = parsed.checked.withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-        )
-        (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id", "status").parquet(f"{state_dir}/{feed}"))
-        return checked.schema
-
-    staged_schemas = dict(zip(landed.FEEDS, run_together([lambda f=feed: stage(f) for feed in landed.FEEDS])))
-
-    counts = []
-    for feed in landed.FEEDS:
-        per_file = (
-            spark.read.schema(staged_schemas[feed]).parquet(f"{state_dir}/{feed}")
-            .groupBy("file_id")
-            .agg(F.count_if(F.col("status") == "accepted").alias("rows_loaded"),
-                 F.count_if(F.col("status") == "rejected").alias("rows_rejected"))
-        )
-        counts.append(
-            pending_ids.where(F.col("feed") == feed)
-            .join(per_file, "file_id", "left")
-            .select("file_id", "file_name", "feed",
-                    F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-                    F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"))
-        )
-    entries = counts[0]
-    for more in counts[1:]:
-        entries = entries.unionByName(more)
-    entries.write.mode("append").parquet(f"{state_dir}/ledger")
-
-    ledger = _read_ledger(spark, state_dir)
-    return (
-        landed_files.select("file_id", "file_name", "feed")
-        .join(ledger.select("file_id", "rows_loaded", "rows_rejected").withColumn("_loaded", F.lit(True)), "file_id", "left")
-        .select(
-            "file_id", "file_name", "feed",
-            F.when(F.col("_loaded"), F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
-            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-            F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-        )
-    )
+    store = BatchStore(spark, state_dir)
+    names = landed_files.select("file_id", "file_name", "feed")
+    pending, files = sized_key_set(
+        landed.first_landing_ids(landed_files).join(store.read_all("ledger", LEDGER), "file_name", "left_anti")
+        .join(names, ["file_id", "file_name"]))
+    if files:
+        batch = store.begin()
+        contents = landed_files.join(pending.select("file_id"), "file_id", "left_semi")
+        run_together([
+            lambda f=feed: write_parsed(store, batch, landed.parse_lines(f, landed.file_lines(contents.where(F.col("feed") == f))))
+            for feed in landed.FEEDS])
+        counts = pending.select("file_id", F.lit(0).alias("rows_loaded"), F.lit(0).alias("rows_rejected"))
+        for feed in landed.FEEDS:
+            for table, loaded in ((feed, 1), (f"quarantine_{feed}", 0)):
+                rows = store.read_batch(batch, table).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+                counts = counts.union(rows.select("file_id", F.col("n") * loaded, F.col("n") * (1 - loaded)))
+        counts = counts.groupBy("file_id").agg(F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
+        store.write(batch, "ledger", pending.join(counts, "file_id").select(*LEDGER.fieldNames()))
+        store.commit(batch)
+
+    ledger = store.read_all("ledger", LEDGER).select("file_id", "rows_loaded", "rows_rejected", F.lit("loaded").alias("status"))
+    return names.join(ledger, "file_id", "left").select(
+        "file_id", "file_name", "feed", F.coalesce("status", F.lit("skipped")).alias("status"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_loaded", "rows_rejected")])
 
 
 def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,29 +123,57 @@ def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_landed_files_into(spark, read_table(spark, tables_dir, "landed_files"), new_work_dir(spark, "ingest"))
 
 
+# ------------------------------------------------------------ folders of CSV files
+
+SOURCE_FILE = ("source_file",)
+
+
+def load_csv_folder(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
+    """Load the CSV files in ``folder/<feed>/`` into one typed table per feed.
+
+    Files are read by splits, so one very large file is parsed by many tasks.  The
+    store ``state_dir`` gets the typed tables and a ``quarantine_<feed>`` of
+    rejected lines with source file and reason, all at once.  Accepted and
+    rejected lines follow the rules for landed files.  A feed without a folder has no
+    rows.  Returns the event table with the ``source_file`` of each row.
+    """
+    store = BatchStore(spark, state_dir)
+    batch = store.begin()
+    run_together([
+        lambda f=feed: write_parsed(store, batch, landed.parse_lines(f, csv_folder.folder_lines(spark, folder, f), SOURCE_FILE))
+        for feed in landed.FEEDS])
+    store.commit(batch)
+    return store.read_batch(batch, "ad_events").select(*SOURCE_FILE, *TABLES["ad_events"].fieldNames())
+
+
 # ------------------------------------------------------------------- merges
 
 def append_landed_events_into(spark: SparkSession, stored: DataFrame, landed_files: DataFrame,
-                              delta_dir: str) -> DataFrame:
-    """Append landed events with new ids to ``delta_dir``.
+                              state_dir: str) -> DataFrame:
+    """Merge landed events with new ids into the event table in ``state_dir``.
 
-    The event table is ``stored`` plus everything already appended under
-    ``delta_dir``; only ids it lacks are appended, so re-running, or
-    resuming after a stop, adds nothing.  Returns the merged table.
+    The first run fills the table with ``stored`` and the new events; later runs
+    add events whose id it lacks, so running again, or after a stop, adds
+    nothing.  Rejected lines go to ``quarantine_ad_events``.  Returns the merged table.
     """
-    accepted, _ = stage_parsed_feed(spark, landed.parse_feed(landed_files, "ad_events"), f"{delta_dir}_staged")
+    store = BatchStore(spark, state_dir)
     columns = TABLES["ad_events"].fieldNames()
-    current = stored.unionByName(read_parquet_or_empty(spark, TABLES["ad_events"], delta_dir))
-    fresh = merge.new_landed_events(current.select("event_id"), accepted, columns).checkpoint()
-    fresh.write.mode("append").parquet(delta_dir)
-    return stored.unionByName(spark.read.schema(TABLES["ad_events"]).parquet(delta_dir).select(*columns))
+    accepted, rejected = stage_parsed_feed(spark, landed.parse_feed(landed_files, "ad_events"), new_work_dir(spark, "landed_events"))
+    first = not store.committed()
+    current = stored if first else store.read_all("ad_events", TABLES["ad_events"])
+    added = merge.new_landed_events(current.select("event_id"), accepted, columns)
+    batch = store.begin()
+    store.write(batch, "ad_events", stored.select(*columns).unionByName(added) if first else added)
+    store.write(batch, "quarantine_ad_events", rejected)
+    store.commit(batch)
+    return store.read_all("ad_events", TABLES["ad_events"])
 
 
 def append_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events plus landed events whose id is not yet stored."""
     return append_landed_events_into(
         spark, read_table(spark, tables_dir, "ad_events"), read_table(spark, tables_dir, "landed_files"),
-        new_work_dir(spark, "append_landed_events") + "/appended",
+        new_work_dir(spark, "append_landed_events"),
     )
 
 

@@ -8,6 +8,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from adpulse.config import new_work_dir
 from adpulse.operators import performance, summaries
@@ -68,17 +69,18 @@ def campaign_risk_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_ad_updates_into(spark: SparkSession, tables_dir: str, audit_path: str, ads_path: str) -> DataFrame:
-    """Apply the stored ad edits, append their audit rows to ``audit_path``
-    (numbered after the largest id already there) and write the edited ads
-    to ``ads_path``.  Returns the audit rows appended by this run."""
-    last_id = storage.read_parquet_or_empty(spark, AUDIT_LOG, audit_path).agg(F.max("audit_id")).first()[0] or 0
+    """Apply the stored ad edits, append the audit rows of those not yet logged to
+    ``audit_path`` (numbered after the largest id already there) and write the
+    edited ads to ``ads_path``.  Returns the audit rows appended by this run."""
+    log = storage.read_parquet_or_empty(spark, StructType([*AUDIT_LOG.fields, StructField("change_id", LongType())]), audit_path)
+    last_id = log.agg(F.max("audit_id")).first()[0] or 0
     audit, updated = summaries.audit_ad_updates(
-        read_table(spark, tables_dir, "ads"), read_table(spark, tables_dir, "ad_changes"), last_id=last_id
+        read_table(spark, tables_dir, "ads"), read_table(spark, tables_dir, "ad_changes"), last_id=last_id, logged=log
     )
     audit = audit.checkpoint()
     audit.write.mode("append").parquet(audit_path)
     storage.write_parquet(updated, ads_path)
-    return audit
+    return audit.select(*AUDIT_LOG.fieldNames())
 
 
 def audit_ad_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

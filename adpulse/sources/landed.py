@@ -3,7 +3,8 @@
 Each ``landed_files`` row holds a whole delivered file.  A file name is read
 once: its earliest landing (landed_at, then file_id) counts and identical
 re-deliveries are skipped.  The winning landings are chosen on the small
-metadata columns only, so file contents are never shuffled before parsing.
+metadata columns only; their ids are counted and, within a fixed size, broadcast,
+so file contents are not shuffled before parsing.
 
 Files are exploded into numbered lines (``posexplode`` of the content), and
 every line is validated and typed with built-in expressions: the field count,
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.csv_lines import is_well_formed, split_fields, unquote
+from adpulse.functions.rows import sized_key_set
 from adpulse.schemas import TABLES
 
 FEEDS = ("users", "campaigns", "ads", "ad_events")
@@ -37,16 +39,18 @@ class ParsedFeed:
 
     feed: str
     checked: DataFrame
+    lineage: tuple[str, ...]
 
     @property
     def accepted(self) -> DataFrame:
         """Accepted rows: lineage columns plus the feed table's columns."""
-        return self.checked.where(F.col("reason").isNull()).select(*LINEAGE, *TABLES[self.feed].fieldNames())
+        return self.checked.where(F.col("reason").isNull()).select(*self.lineage, *TABLES[self.feed].fieldNames())
 
     @property
     def rejected(self) -> DataFrame:
-        """Quarantined lines: file, line number, raw text and reason."""
-        return self.checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        """Quarantined lines: where they come from, raw text and reason."""
+        return self.checked.where(F.col("reason").isNotNull()).select(
+            *[name for name in self.lineage if name != "landed_at"], "line", "reason")
 
     def rows(self) -> DataFrame:
         """Accepted rows with exactly the feed table's columns."""
@@ -57,13 +61,18 @@ LINEAGE = ("file_id", "file_name", "landed_at", "line_no")
 QUARANTINE_COLUMNS = ("file_id", "file_name", "line_no", "line", "reason")
 
 
-def first_landings(landed_files: DataFrame) -> DataFrame:
-    """Landed rows that are the earliest landing of their file name."""
-    winners = (
+def first_landing_ids(landed_files: DataFrame) -> DataFrame:
+    """``file_name`` and ``file_id`` of the earliest landing of every file name."""
+    return (
         landed_files.select("file_name", "landed_at", "file_id")
         .groupBy("file_name")
         .agg(F.min(F.struct("landed_at", "file_id")).getField("file_id").alias("file_id"))
     )
+
+
+def first_landings(landed_files: DataFrame) -> DataFrame:
+    """Landed rows that are the earliest landing of their file name."""
+    winners, _ = sized_key_set(first_landing_ids(landed_files))
     return landed_files.join(winners, ["file_name", "file_id"], "left_semi")
 
 
@@ -157,8 +166,9 @@ _PARSED_FIELDS = {
 }
 
 
-def parse_lines(feed: str, lines: DataFrame) -> ParsedFeed:
-    """Validate and type numbered lines of one feed.
+def parse_lines(feed: str, lines: DataFrame, lineage: tuple[str, ...] = LINEAGE) -> ParsedFeed:
+    """Validate and type the lines of one feed (``line`` and the ``lineage``
+    columns, which say where each comes from).
 
     Three projections: split into raw fields, type them, then name the
     reasons for refusal.  Each step refers to the previous one's columns, so
@@ -167,15 +177,15 @@ def parse_lines(feed: str, lines: DataFrame) -> ParsedFeed:
     schema = TABLES[feed]
     width = len(schema.fields)
     tokenised = lines.select(
-        *LINEAGE, "line", F.when(is_well_formed(F.col("line")), split_fields(F.col("line"))).alias("_fields")
+        *lineage, "line", F.when(is_well_formed(F.col("line")), split_fields(F.col("line"))).alias("_fields")
     )
     fields = tokenised.select(
-        *LINEAGE, "line", F.size("_fields").alias("_n"),
+        *lineage, "line", F.size("_fields").alias("_n"),
         *[unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1))).alias(f"_f{i}") for i in range(width)],
     )
     typed = _typed_feed(feed, lambda i: F.col(f"_f{i}"))
     typed_rows = fields.select(
-        *LINEAGE, "line", "_n", *[f"_f{i}" for i in range(width)],
+        *lineage, "line", "_n", *[f"_f{i}" for i in range(width)],
         *[typed[f.name].cast(f.dataType).alias(f.name) for f in schema.fields],
     )
     failures = [
@@ -187,9 +197,9 @@ def parse_lines(feed: str, lines: DataFrame) -> ParsedFeed:
     )
     reason = F.coalesce(shape_failure, F.concat_ws("; ", *failures))
     checked = typed_rows.select(
-        *LINEAGE, "line", *schema.fieldNames(), F.when(reason != "", reason).alias("reason")
+        *lineage, "line", *schema.fieldNames(), F.when(reason != "", reason).alias("reason")
     )
-    return ParsedFeed(feed, checked)
+    return ParsedFeed(feed, checked, lineage)
 
 
 def parse_feed(landed_files: DataFrame, feed: str) -> ParsedFeed:
