@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from adpulse.config import new_work_dir
 from adpulse.functions.rows import sized_key_set
 from adpulse.operators import merge
-from adpulse.schemas import PRIMARY_KEYS, TABLES
+from adpulse.schemas import FILE_LEDGER, LANDED_FROM, PRIMARY_KEYS, TABLES
 from adpulse.sources import csv_folder, landed
 from adpulse.sources.batches import BatchStore
 from adpulse.sources.storage import run_together, write_parquet
@@ -62,10 +62,6 @@ def load_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ restartable ingest
 
-LEDGER = StructType.fromDDL("file_id bigint, file_name string, feed string, rows_loaded bigint, rows_rejected bigint")
-LANDED_FROM = StructType.fromDDL("file_id bigint, file_name string, landed_at timestamp_ntz, line_no bigint")
-
-
 def write_parsed(store: BatchStore, batch: str, parsed: landed.ParsedFeed) -> None:
     """Parse a feed once and write its accepted rows to the feed's typed table and
     the rejected lines to ``quarantine_<feed>``."""
@@ -95,7 +91,7 @@ def ingest_landed_files_into(spark: SparkSession, landed_files: DataFrame, state
     store = BatchStore(spark, state_dir)
     names = landed_files.select("file_id", "file_name", "feed")
     pending, files = sized_key_set(
-        landed.first_landing_ids(landed_files).join(store.read_all("ledger", LEDGER), "file_name", "left_anti")
+        landed.first_landing_ids(landed_files).join(store.read_all("ledger", FILE_LEDGER), "file_name", "left_anti")
         .join(names, ["file_id", "file_name"]))
     if files:
         batch = store.begin()
@@ -109,10 +105,10 @@ def ingest_landed_files_into(spark: SparkSession, landed_files: DataFrame, state
                 rows = store.read_batch(batch, table).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
                 counts = counts.union(rows.select("file_id", F.col("n") * loaded, F.col("n") * (1 - loaded)))
         counts = counts.groupBy("file_id").agg(F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
-        store.write(batch, "ledger", pending.join(counts, "file_id").select(*LEDGER.fieldNames()))
+        store.write(batch, "ledger", pending.join(counts, "file_id").select(*FILE_LEDGER.fieldNames()))
         store.commit(batch)
 
-    ledger = store.read_all("ledger", LEDGER).select("file_id", "rows_loaded", "rows_rejected", F.lit("loaded").alias("status"))
+    ledger = store.read_all("ledger", FILE_LEDGER).select("file_id", "rows_loaded", "rows_rejected", F.lit("loaded").alias("status"))
     return names.join(ledger, "file_id", "left").select(
         "file_id", "file_name", "feed", F.coalesce("status", F.lit("skipped")).alias("status"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_loaded", "rows_rejected")])

@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from adpulse.config import new_work_dir
 from adpulse.functions.rows import sequential_ids, sized_key_set
 from adpulse.operators import integrity, summaries
-from adpulse.schemas import AUDIT_LOG, CORE_TABLES, PRIMARY_KEYS
+from adpulse.schemas import CHANGE_LOG, CORE_TABLES, HANDLED_REQUESTS, PRIMARY_KEYS
 from adpulse.sources.batches import BatchStore
 from adpulse.sources.storage import run_together
 from adpulse.sources.tables import read_core, read_table
 
 # Request tables in the order in which they are applied, with their keys.
 REQUESTS = {"removals": "request_id", "campaign_remaps": "remap_id", "ad_changes": "change_id"}
-HANDLED = StructType.fromDDL(
-    "request_table string, request_id bigint, entity_name string, entity_id string, action string, applied boolean")
-CHANGE_LOG = StructType([*AUDIT_LOG.fields, StructField("request_table", StringType()), StructField("request_id", LongType())])
 
 
 def removal_outcome(removals: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -41,7 +37,7 @@ def apply_requests(tables: dict[str, DataFrame], requests: dict[str, DataFrame])
     """All removals, then all campaign renumberings, then all ad edits.
 
     Returns the changed tables and one row per request: the columns of
-    ``HANDLED``, and ``changed_by``, ``changed_at`` and ``details`` for the log.
+    ``HANDLED_REQUESTS``, and ``changed_by``, ``changed_at`` and ``details`` for the log.
     """
     removals = removal_outcome(requests["removals"], tables)
     campaigns, ads, events, _ = integrity.cascade_delete(requests["removals"], tables["campaigns"], tables["ads"], tables["ad_events"])
@@ -80,7 +76,7 @@ def apply_change_requests_into(spark: SparkSession, tables: dict[str, DataFrame]
     """
     store = BatchStore(spark, state_dir)
     before = store.committed()
-    done = store.read_all("handled", HANDLED)
+    done = store.read_all("handled", HANDLED_REQUESTS)
     pending = {}
     for table, key in REQUESTS.items():
         of_table = done.where(F.col("request_table") == table).select(F.col("request_id").alias(key))
@@ -95,10 +91,10 @@ def apply_change_requests_into(spark: SparkSession, tables: dict[str, DataFrame]
     log = sequential_ids(outcome.where("applied"), [step, "changed_at", "request_id"], "audit_id", start=last_id + 1)
 
     batch = store.begin()
-    written = {**changed, "handled": outcome.select(*HANDLED.fieldNames()), "audit_log": log.select(*CHANGE_LOG.fieldNames())}
+    written = {**changed, "handled": outcome.select(*HANDLED_REQUESTS.fieldNames()), "audit_log": log.select(*CHANGE_LOG.fieldNames())}
     run_together([lambda n=name, r=rows: store.write(batch, n, r) for name, rows in written.items()])
     store.commit(batch)
-    return store.read_all("handled", HANDLED)
+    return store.read_all("handled", HANDLED_REQUESTS)
 
 
 def apply_change_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,6 +127,34 @@ AUDIT_LOG = _schema(
     ("details", StringType()),
 )
 
+# What a job records about the requests it handled, and about applied ones.
+HANDLED_REQUESTS = _schema(
+    ("request_table", StringType()),
+    ("request_id", LongType()),
+    ("entity_name", StringType()),
+    ("entity_id", StringType()),
+    ("action", StringType()),
+    ("applied", BooleanType()),
+)
+
+CHANGE_LOG = StructType([*AUDIT_LOG.fields, *HANDLED_REQUESTS.fields[:2]])
+
+# Processed files, and where each loaded row comes from.
+FILE_LEDGER = _schema(
+    ("file_id", LongType()),
+    ("file_name", StringType()),
+    ("feed", StringType()),
+    ("rows_loaded", LongType()),
+    ("rows_rejected", LongType()),
+)
+
+LANDED_FROM = _schema(
+    ("file_id", LongType()),
+    ("file_name", StringType()),
+    ("landed_at", TimestampNTZType()),
+    ("line_no", LongType()),
+)
+
 REMAP_OUTCOME = _schema(
     ("remap_id", LongType()),
     ("old_campaign_id", LongType()),

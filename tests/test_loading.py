@@ -13,7 +13,8 @@ import pytest
 
 from adpulse.plans import loading
 from adpulse.schemas import TABLES
-from adpulse.sources import landed
+from adpulse.sources import csv_folder, landed
+from adpulse.sources.batches import BatchStore
 from conftest import data_dir
 from helpers import rows, same_rows
 from tables import landed_files
@@ -112,11 +113,14 @@ def test_ingest_reports_every_file_and_runs_again_without_loading_twice(spark, s
     files = read_table(spark, sf001, "landed_files")
     first = rows(loading.ingest_landed_files_into(spark, files, scratch))
     again = rows(loading.ingest_landed_files_into(spark, files, scratch))
-    refused = spark.read.parquet(f"{scratch}/ad_events").where("status = 'rejected'")
+    store = BatchStore(spark, scratch)
+    assert len(store.committed()) == 1 and first == again
+    batch = store.committed()[0]
+    refused = store.read_batch(batch, "quarantine_ad_events")
     named = refused.join(files.select("file_id", "file_name"), ["file_id", "file_name"], "left_semi")
     assert refused.count() == named.count() > 0
-    assert first == again
-    loaded_rows = spark.read.parquet(f"{scratch}/ad_events").where("status = 'accepted'").count()
+    assert refused.where("reason is null or line is null").isEmpty()
+    loaded_rows = loading.loaded_rows(store, "ad_events").count()
     accepted, refused = py_load(sf001, "ad_events")
     assert loaded_rows == len(accepted)
     report = {r[0]: r for r in first}
@@ -187,3 +191,48 @@ def test_append_adds_only_new_event_ids_and_is_idempotent(spark, scratch):
     second = sorted((r.event_id, r.ad_id, r.user_id) for r in loading.append_landed_events_into(spark, stored, files, delta).collect())
     assert second == first
     assert TABLES["ad_events"].fieldNames() == loading.append_landed_events_into(spark, stored, files, delta).columns
+
+
+def test_a_load_that_stops_is_repeated_without_loading_twice(spark, scratch, monkeypatch):
+    header = "event_id,ad_id,user_id,timestamp,day_of_week,time_of_day,event_type\n"
+    one = (1, "ad_events", "landing/e/1.csv", "2025-11-10 00:00:00", header + "1,10,u,2025-11-10 00:00:00,Monday,Night,Like\n")
+    two = (2, "ad_events", "landing/e/2.csv", "2025-11-11 00:00:00", header + "2,10,u,2025-11-11 00:00:00,Tuesday,Night,Like\nx\n")
+    loading.ingest_landed_files_into(spark, landed_files(spark, [one]), scratch)
+
+    def stop(store, batch):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchStore, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loading.ingest_landed_files_into(spark, landed_files(spark, [one, two]), scratch)
+    assert loading.loaded_rows(BatchStore(spark, scratch), "ad_events").count() == 1
+    report = loading.ingest_landed_files_into(spark, landed_files(spark, [one, two]), scratch)
+    assert sorted((r.file_id, r.status, r.rows_loaded, r.rows_rejected) for r in report.collect()) == [(1, "loaded", 1, 0), (2, "loaded", 1, 1)]
+    assert sorted(r.event_id for r in loading.loaded_rows(BatchStore(spark, scratch), "ad_events").collect()) == [1, 2]
+
+
+def test_folder_files_are_read_by_splits_with_headers_told_by_position(spark, tmp_path):
+    # Made up: a first line that looks like a record, a header's text further
+    # down, blank lines, quotes, and both line ends.
+    record = '{},10,"a, ""b""",2025-11-10 00:00:00,Monday,Night,Like'
+    lines = [record.format(0), *[record.format(i) for i in range(1, 3_000)], "event_id,ad_id", "", record.format("x")]
+    folder = tmp_path / "in" / "ad_events"
+    folder.mkdir(parents=True)
+    (folder / "big one+1.csv").write_bytes("\r\n".join(lines).encode())
+    (folder / "small.csv").write_bytes(("header\n" + record.format(-5) + "\n").encode())
+    (folder / "empty.csv").write_bytes(b"")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert csv_folder.folder_lines(spark, str(tmp_path / "in"), "ad_events").rdd.getNumPartitions() > 10
+        events = loading.load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(e.event_id for e in events) == [-5, *range(1, 3_000)]
+    assert {e.user_id for e in events} == {'a, "b"'}
+    assert {e.source_file for e in events} == {"ad_events/big one+1.csv", "ad_events/small.csv"}
+    store = BatchStore(spark, str(tmp_path / "out"))
+    refused = store.read_batch(store.committed()[0], "quarantine_ad_events").collect()
+    assert sorted((r.source_file, r.line[:8], bool(r.reason)) for r in refused) == [
+        ("ad_events/big one+1.csv", "event_id", True), ("ad_events/big one+1.csv", "x,10,\"a,", True)]
+    assert store.read_batch(store.committed()[0], "users").isEmpty()

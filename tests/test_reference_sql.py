@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from adpulse.plans import analytics, cleaning, integrity, journeys, quality, refresh
+from adpulse.plans import analytics, cleaning, integrity, journeys, maintenance, quality, refresh, targeting
 from helpers import rows, same_rows, sql_rows
 from conftest import data_dir
 
@@ -38,6 +38,8 @@ JOBS = {
         "enforce_column_rules", "enforce_primary_keys", "enforce_foreign_keys", "cascade_delete",
         "delete_users_set_null", "cascade_key_update",
     ],
+    maintenance: ["apply_change_requests"],
+    targeting: ["ad_targeting_match"],
     refresh: [
         "refresh_daily_fact", "refresh_daily_fact_incremental", "campaign_performance_stream", "campaign_risk_flags",
         "export_daily_fact_csv", "daily_refresh_job", "audit_ad_updates", "layout_events_by_date",
