@@ -7,28 +7,27 @@ The text's language is the one with the highest total.
 
 Learning reads a sample of about ``SAMPLE_PER_LANGUAGE`` labelled documents
 per language, drawn evenly by a hash of their ids, and counts all their words
-and n-grams in Spark.  The model has room for ``MODEL_ITEMS`` words, and as
-many n-grams of each length, in equal parts for every language, so no language
-crowds out another and what is sent to the executors does not grow with the data.
+and n-grams in Spark.  The model holds every one of them, so its size depends on the
+sample and the number of languages, not on the data.
 """
 
 from __future__ import annotations
 
-import itertools
+import functools
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.rows import slices
 
 SAMPLE_PER_LANGUAGE = 1_000
-MODEL_ITEMS = 400_000
 LONGEST_GRAM = 4
 # Words whose scores a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
@@ -45,14 +44,22 @@ def grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class Model:
-    """``table`` has a row of scores, one per language, for every word and
-    n-gram; ``words`` and ``grams`` give their rows."""
+    """``table`` has a row of scores, one per language, for every word and then
+    every n-gram in ``items``, of which the first ``n_words`` are words."""
 
     languages: list[str]
-    words: dict[str, int]
-    grams: dict[str, int]
+    items: pa.Array
+    n_words: int
     table: np.ndarray
 
+    @functools.cached_property
+    def words(self) -> dict[str, int]:
+        return {word: row for row, word in enumerate(self.items[:self.n_words].to_pylist())}
+
+    @functools.cached_property
+    def grams(self) -> dict[str, int]:
+        return {gram: self.n_words + row for row, gram in enumerate(self.items[self.n_words:].to_pylist())}
+
     def rows(self, word: str) -> list[int]:
         """The rows whose mean is the word's score; none for unknown letters."""
         if word in self.words:
@@ -72,27 +79,6 @@ def log_shares(counts: np.ndarray) -> np.ndarray:
     return logs - logs.mean(1, keepdims=True)
 
 
-def most_frequent(counted: DataFrame, most: int) -> DataFrame:
-    """About the ``most`` most frequent items of each language and size; among
-    equally frequent ones a hash decides, not the alphabet."""
-    levels = defaultdict(list)
-    for lang, size, n, items in counted.groupBy("lang", "size", "n").agg(F.count(F.lit(1))).collect():
-        levels[f"{size} {lang}"].append((n, items))
-    cuts = []
-    for group, found in levels.items():
-        room = most
-        for n, items in sorted(found, reverse=True):
-            if items > room:
-                cuts += [F.lit(group), F.struct(F.lit(n).alias("n"), F.lit(1_000_000 * room // items).alias("share"))]
-                break
-            room -= items
-    if not cuts:
-        return counted
-    cut = F.create_map(*cuts)[F.concat_ws(" ", "size", "lang")]
-    drawn = F.pmod(F.xxhash64("item"), F.lit(1_000_000)) < cut["share"]
-    return counted.where(cut.isNull() | (F.col("n") > cut["n"]) | ((F.col("n") == cut["n"]) & drawn))
-
-
 def learn_languages(docs: DataFrame, usable: Column | None = None) -> Model:
     """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) that are
     ``usable`` and have a label.  Without any, the model knows no language."""
@@ -100,7 +86,7 @@ def learn_languages(docs: DataFrame, usable: Column | None = None) -> Model:
     sizes = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], {}, {}, np.zeros((0, 0)))
+        return Model([], pa.array([], pa.string()), 0, np.zeros((0, 0)))
     draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_PER_LANGUAGE * 1_000_000 // n)])
     sample = labelled.where(draw < share[F.col("lang")]).select(F.col("text").cast("string"), "lang")
@@ -121,26 +107,22 @@ def learn_languages(docs: DataFrame, usable: Column | None = None) -> Model:
                 [pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(items, pa.string()),
                  pa.array(found.values(), pa.int64())], ["lang", "size", "item", "n"])
 
-    # Words have size 0.
+    # Words have size 0.  The counts stay in Arrow columns: as Python rows they
+    # would take the driver many times the memory.
     counted = (
         sample.mapInArrow(count, "lang string, size int, item string, n bigint")
-        .groupBy("lang", "size", "item").agg(F.sum("n").alias("n")).persist()
+        .groupBy("lang", "size", "item").agg(F.sum("n").alias("n")).toArrow()
     )
-    kept = most_frequent(counted, MODEL_ITEMS // len(languages)).collect()
-    counted.unpersist()
-    known_words: dict[str, int] = defaultdict(itertools.count().__next__)
-    known_grams: dict[str, int] = defaultdict(itertools.count().__next__)
-    place = {language: i for i, language in enumerate(languages)}
-    tables = []
-    for known, is_word in ((known_words, True), (known_grams, False)):
-        found = [(known[item], place[lang], n) for lang, size, item, n in kept if (size == 0) == is_word]
-        counts = np.zeros((len(known), len(languages)))
-        if found:
-            items, langs, n = np.array(found).T
-            np.add.at(counts, (items, langs), n)
+    items, tables = [], []
+    for of_kind in (pc.equal(counted["size"], 0), pc.greater(counted["size"], 0)):
+        kind = counted.filter(of_kind).combine_chunks()
+        found = kind["item"].combine_chunks().dictionary_encode()
+        counts = np.zeros((len(found.dictionary), len(languages)))
+        places = pc.index_in(kind["lang"], pa.array(languages)).to_numpy()
+        np.add.at(counts, (found.indices.to_numpy(), places), kind["n"].to_numpy())
+        items.append(found.dictionary)
         tables.append(log_shares(counts))
-    gram_rows = {gram: len(known_words) + i for gram, i in known_grams.items()}
-    return Model(languages, dict(known_words), gram_rows, np.concatenate(tables))
+    return Model(languages, pa.concat_arrays(items), len(items[0]), np.concatenate(tables))
 
 
 class Scores(dict):

@@ -225,9 +225,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         F.max_by("part", F.struct("members", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     placed = placed.join(mixed_keys.select("key", "main"), "key").checkpoint()
     outside = placed.where("part <> main").select("key", *[F.col(c).alias(f"o_{c}") for c in placed.columns if c != "key"])
+    # Two sets have at most in common what one of them shares with any other.
     possible = F.expr(
         f"(own + o_own + if(leader <=> o_leader and leader is not null, abs(common - o_common), 0)) * {100 + percent}"
-        f" <= {100 - percent} * (n + o_n)")
+        f" <= {100 - percent} * (n + o_n) and {100 + percent} * least(n - own, o_n - o_own) >= {percent} * (n + o_n)")
     pairs = (
         placed.join(outside, (placed["key"] == outside["key"]) & (F.col("part") != F.col("o_part"))
                     & ((F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("o_doc_id"))) & possible)

@@ -2,10 +2,15 @@
 
 A text is cut into marked words: the spaces before a word and the word.  No
 piece reaches over such a cut, so each distinct word is segmented once per
-task.  Of all segmentations the one with the highest total score is taken,
-found by Viterbi's forward pass.  New words are sorted, which lists the
-leaves of their trie in depth-first order: from one word to the next the
-scores of the prefix they share are kept, and only the new branch is scored.
+task, as the SentencePiece library does for a vocabulary learnt by merging pairs.
+
+The merges of a word end in the same last piece as those of the whole text up to
+that place, so Viterbi's forward pass keeps the last piece of every prefix instead
+of a score.  A piece may follow the last one of an earlier prefix if merging both
+together keeps them apart; exactly one piece fits each prefix.  New words are
+sorted, which lists the leaves of their trie in depth-first order: from one word
+to the next the pass over their common prefix is kept, and only the new branch is
+gone through.
 
 A character outside the vocabulary is written as its UTF-8 bytes, so every
 text comes back exactly.
@@ -22,12 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.packing import REMEMBERED_WORDS, Ragged
+from adpulse.llm.packing import Ragged
 from adpulse.llm.rows import slices
 
 MARKED_WORD = re.compile(" +[^ ]*")
-# How much lower than the worst piece a character outside the vocabulary scores.
-UNKNOWN_PENALTY = 10.0
+# Characters of words, and pairs of pieces, that a worker remembers before it
+# starts afresh.
+REMEMBERED_CHARS = 4_000_000
+REMEMBERED_PAIRS = 1_000_000
+TEXT_BYTES = 2_000_000
 
 
 class Pieces(dict):
@@ -51,11 +59,12 @@ class Pieces(dict):
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.text.append(piece.encode())
         self.longest = max(map(len, self.scores))
-        self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
+        self.apart: dict[tuple[str, str], bool] = {}
         self.forget()
 
     def forget(self) -> None:
         self.clear()
+        self.chars = 0
         self.new: list[str] = []
         self.words = Ragged()
 
@@ -64,37 +73,57 @@ class Pieces(dict):
         self.new.append(word)
         return place
 
+    def merged(self, text: str) -> list[str]:
+        """``text`` after all merges, the best-scored pair of neighbours first."""
+        parts, score = list(text), self.scores.get
+        pairs = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while pairs and (top := max(pairs)) > -np.inf:
+            at = pairs.index(top)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], -np.inf)
+        return parts
+
+    def stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging both pieces' text gives just these two."""
+        if len(self.apart) > REMEMBERED_PAIRS:
+            self.apart.clear()
+        self.apart[pair] = self.merged(pair[0] + pair[1]) == [piece for piece in pair if piece]
+        return self.apart[pair]
+
     def segment(self, words: list[str]) -> Iterator[list[int]]:
         """The ids of each word; ``words`` must be sorted."""
-        scores, ids, longest = self.scores, self.ids, self.longest
-        best, came, before = [0.0], [0], ""
+        ids, longest, known = self.ids, self.longest, self.apart.get
+        last, before = [""], ""  # the last piece of each prefix
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del best[shared + 1:], came[shared + 1:]
+            del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                top, start = None, end - 1
-                for first in range(end - longest if end > longest else 0, end):
-                    score = scores.get(word[first:end])
-                    if score is not None and (top is None or best[first] + score > top):
-                        top, start = best[first] + score, first
-                if word[end - 1] not in scores and (top is None or best[end - 1] + self.unknown > top):
-                    top, start = best[end - 1] + self.unknown, end - 1
-                best.append(top)
-                came.append(start)
+                for start in range(end - longest if end > longest else 0, end):
+                    piece = word[start:end]
+                    if piece in ids:
+                        apart = known(pair := (last[start], piece))
+                        if apart or apart is None and self.stay_apart(pair):
+                            break
+                last.append(piece)  # a character outside the vocabulary stays alone
             found, end = [], len(word)
             while end:
-                piece = word[came[end]:end]
+                piece = last[end]
                 if piece in ids:
                     found.append(ids[piece])
                 else:
                     found += [self.bytes[b] for b in reversed(piece.encode("utf-8", "replace"))]
-                end = came[end]
+                end -= len(piece)
             before = word
             yield found[::-1]
 
     def learn(self) -> None:
+        self.chars += sum(map(len, self.new))
         order = sorted(range(len(self.new)), key=self.new.__getitem__)
         found: list[list[int]] = [[]] * len(order)
         for place, word_ids in zip(order, self.segment([self.new[i] for i in order])):
@@ -104,7 +133,7 @@ class Pieces(dict):
         self.new = []
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        if len(self) > REMEMBERED_WORDS:
+        if self.chars > REMEMBERED_CHARS:
             self.forget()
         places = []
         for text in texts:
@@ -124,22 +153,29 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id`` and ``ids``, the piece ids of each text of ``docs``.
+def encode_texts(docs: DataFrame, model_path: str, spelt: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids``, the piece ids of each text of ``docs``; with
+    ``spelt`` also ``text``, what those ids spell.
 
-    ``model_path`` must exist on every executor.  A null or empty text has no
-    ids.  Repeated rows are encoded alike; other columns are ignored; an
+    The ids are those that the library gives.  ``model_path`` must exist on every
+    executor and hold a vocabulary learnt by merging pairs.  A null or empty text
+    has no ids.  Repeated rows are encoded alike; other columns are ignored; an
     empty table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids = list(pieces(model_path).encode(batch.column(1).to_pylist()))
+        known = pieces(model_path)
+        for batch in slices(batches, 500, TEXT_BYTES):
+            ids = list(known.encode(batch.column(1).to_pylist()))
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column(0), "ids": pa.ListArray.from_arrays(offsets, flat)}
+            if spelt:
+                columns["text"] = pa.array([known.decode(found.tolist()) for found in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + ", text string" * spelt
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -147,7 +183,7 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     Null or no ids spell an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 500):
             texts = [pieces(model_path).decode(ids) if ids else "" for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 

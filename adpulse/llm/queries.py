@@ -18,8 +18,13 @@ from adpulse.llm import similar_vectors as similar_vectors_of
 from adpulse.llm.rows import read_text_table
 from adpulse.llm.token_counts import token_count
 
-# Key of the surrogates; a production run sets its own and keeps it secret.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "surrogates")
+
+def surrogate_key() -> str:
+    """The secret that surrogates are made with, from the environment.  The same
+    key gives the same surrogates in every run."""
+    if not os.environ.get("SURROGATE_KEY"):
+        raise RuntimeError("set SURROGATE_KEY to a secret of your own")
+    return os.environ["SURROGATE_KEY"]
 
 
 def tokenizer_file(name: str) -> str:
@@ -77,7 +82,7 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document with its personal data replaced, and how many strings
     were."""
     docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return surrogates.checked_surrogates(docs, SURROGATE_KEY).select(
+    return surrogates.checked_surrogates(docs, surrogate_key()).select(
         "doc_id", "text", F.size("personal").cast("bigint").alias("n_replaced")
     )
 
@@ -92,8 +97,7 @@ def documents_as_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many vocabulary pieces every document takes, with checksums of the
     ids and of the text that decoding them gives."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = pieces.encode_texts(read_text_table(spark, tables_dir, "documents"), model)
-    return pieces.decode_texts(encoded, model).select(
+    return pieces.encode_texts(read_text_table(spark, tables_dir, "documents"), model, spelt=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_pieces"),
         F.crc32(F.array_join("ids", " ").cast("binary")).alias("ids_crc32"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),

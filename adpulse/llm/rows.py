@@ -17,12 +17,21 @@ def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def slices(batches: Iterable[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, which bounds the memory
-    that per-batch arrays take when texts are long."""
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 2_000, size: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` and about ``size`` bytes of
+    text, which bounds the memory that per-batch arrays take.  A longer text is a
+    batch by itself."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        lengths = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                lengths += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(lengths), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + size, "right"))))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def by_size(texts: pa.Array, size: int) -> Iterator[pa.Array]:

@@ -21,7 +21,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TITLE = r"(?:Mrs?|Ms|Herrn?|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? "
+from adpulse.config import new_work_dir
+
+TITLE = (
+    r"(?:Mrs?|Ms|Miss|Dr|Prof|Professor|Sir|Herrn?|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Mlle|Господин|Госпожа|Доктор)\.? (?:Dr\. )?"
+)
+# Names that are also ordinary words or months: they are replaced after a title
+# or beside another name, but not where they stand alone.
+ALSO_WORDS = (
+    "April August Bill Brown Dawn Faith Frank Grace Grant Green Hope Joy June King Long Mark May Rich Rose Short Summer White Will Young "
+    "Klein Lang Weber Wolf Petit Rue Marché Вера Любовь Надежда"
+).split()
 # Forms of personal data, in the order in which they are tried at a place.
 FORMS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -63,6 +73,8 @@ GIVEN_NAMES = (
         "María Ana Pilar Teresa Rosa Marta Paula Lucia Мария Елена Ольга Татьяна Наталья Ирина Светлана Екатерина"
     ).split(),
 )
+# Each becomes another one of its gender and script.
+NAME_GROUPS = [[name for name in names if (name[0] >= "А") == cyrillic] for names in GIVEN_NAMES for cyrillic in (False, True)]
 # Alphabets within which characters move.
 ALPHABETS = (
     "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -85,12 +97,18 @@ def let(value: Column, use) -> Column:
 
 def shifted_letter(char: Column, amount: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """``char`` moved within its alphabet; any other character as it is."""
-    out = char
-    for alphabet in alphabets:
-        place = F.instr(F.lit(alphabet), char)
-        moved = F.substr(F.lit(alphabet), (place - 1 + amount) % len(alphabet) + 1, F.lit(1))
-        out = F.when(place > 0, moved).otherwise(out)
-    return out
+    letters = "".join(alphabets)
+
+    def moved(place: Column) -> Column:
+        first, size, start = F.lit(0), F.lit(len(alphabets[0])), 0
+        for alphabet in alphabets[1:]:
+            start += len(alphabets[alphabets.index(alphabet) - 1])
+            first = F.when(place > start, start).otherwise(first)
+            size = F.when(place > start, len(alphabet)).otherwise(size)
+        there = F.substr(F.lit(letters), first + (place - 1 - first + amount) % size + 1, F.lit(1))
+        return F.when(place > 0, there).otherwise(char)
+
+    return let(F.instr(F.lit(letters), char), moved)
 
 
 def shifted_sound(char: Column, amount: Column) -> Column:
@@ -101,28 +119,24 @@ def shifted_octet(octet: Column, amount: Column) -> Column:
     return ((octet.cast("int") + amount) % 256).cast("string")
 
 
-def permuted(items: Column, key: str, shifted=shifted_letter) -> Column:
+def permuted(items: Column, key: Column, shifted=shifted_letter) -> Column:
     """A keyed permutation of the arrays of characters (or octets) that have
     the same alphabets in the same places."""
     half = F.floor(F.size(items) / 2).cast("int")
     halves = F.struct(
         F.slice(items, F.lit(1), half).alias("left"), F.slice(items, half + 1, F.size(items) - half).alias("right")
     )
-    for turn in range(4):
-        def turned(both: Column, turn: int = turn) -> Column:
-            digest = F.sha2(F.concat(F.lit(f"{key}:{turn}:"), F.lower(F.array_join(both["left"], "."))), 512)
-            return let(digest, lambda digest: F.struct(
-                F.transform(both["right"], lambda item, i: shifted(
-                    item, F.conv(F.substr(digest, i % 62 * 2 + 1, F.lit(4)), 16, 10).cast("int"))).alias("left"),
-                both["left"].alias("right"),
-            ))
-
-        halves = let(halves, turned)
-    return let(halves, lambda both: F.concat(both["left"], both["right"]))
 
+    def turned(both: Column, turn: Column) -> Column:
+        digest = F.sha2(F.concat(key, F.lit(":"), turn.cast("string"), F.lit(":"), F.lower(F.array_join(both["left"], "."))), 512)
+        return let(digest, lambda digest: F.struct(
+            F.transform(both["right"], lambda item, i: shifted(
+                item, F.conv(F.substr(digest, i % 62 * 2 + 1, F.lit(4)), 16, 10).cast("int"))).alias("left"),
+            both["left"].alias("right"),
+        ))
 
-def scrambled(text: Column, key: str) -> Column:
-    return F.array_join(permuted(F.split(text, ""), key), "")
+    turns = F.array(*map(F.lit, range(4)))
+    return F.aggregate(turns, halves, turned, lambda both: F.concat(both["left"], both["right"]))
 
 
 def check_sum(number: Column) -> Column:
@@ -141,20 +155,21 @@ def formatted(plain: Column, found: Column, gap: str) -> Column:
 def other_name(name: Column, key: str) -> Column:
     """Another name for one word of a name, whatever its role.
 
-    A common given name becomes another one of the same gender.  Any other
+    A common given name becomes another one of the same gender and script.  Any other
     word gets new letters but, if it is long enough, keeps its last one, which
     often tells the gender.
     """
-    common, *by_gender = (F.split(F.lit(" ".join(names)), " ") for names in (sum(GIVEN_NAMES, []), *GIVEN_NAMES))
+    common, *by_group = (F.split(F.lit(" ".join(names)), " ") for names in (sum(GIVEN_NAMES, []), *NAME_GROUPS))
 
     def spoken(word: Column) -> Column:
         end = F.when(F.length(word) > 3, F.length(word) - 1).otherwise(F.length(word))
-        letters = permuted(F.split(F.substr(word, F.lit(1), end), ""), f"{key}:name", shifted_sound)
+        letters = permuted(F.split(F.substr(word, F.lit(1), end), ""), F.lit(f"{key}:name"), shifted_sound)
         return F.concat(F.array_join(letters, ""), F.substr(word, end + 1))
 
     # New letters that happen to spell a common name are drawn again.
-    out = let(spoken(name), lambda word: F.when(F.array_contains(common, word), spoken(word)).otherwise(word))
-    for names, listed in zip(GIVEN_NAMES, by_gender):
+    out = F.aggregate(F.array(*map(F.lit, range(4))), name, lambda word, turn: F.when(
+        (turn == 0) | F.array_contains(common, word), spoken(word)).otherwise(word))
+    for names, listed in zip(NAME_GROUPS, by_group):
         place = F.array_position(listed, name).cast("int")
         step = 1 + sum(key.encode()) % (len(names) - 1)
         out = F.when(place > 0, listed[(place - 1 + step) % len(names)]).otherwise(out)
@@ -163,46 +178,49 @@ def other_name(name: Column, key: str) -> Column:
 
 def surrogate(found: Column, key: str) -> Column:
     """The replacement of one string that matched a form."""
-
-    def keep(start: str, kind: str) -> Column:
-        """Scramble what follows ``start``."""
-        head = F.regexp_extract(found, f"^(?:{start})", 0)
-        return F.concat(head, scrambled(F.substr(found, F.length(head) + 1), f"{key}:{kind}"))
-
-    def is_a(form: str) -> Column:
-        return found.rlike(f"^(?:{FORMS[form]})$")
-
+    kind = F.lit("name")
+    for form in ("phone", "card", "ssn", "ip", "iban", "access_key", "credential", "email"):
+        kind = F.when(found.rlike(f"^(?:{FORMS[form]})$"), form).otherwise(kind)
     at = F.instr(found, "@")
-    host = F.substr(found, at)
     digits = F.regexp_replace(found, "[^0-9]", "")
-    card = F.concat(F.substr(digits, F.lit(1), F.lit(1)), scrambled(F.substr(digits, F.lit(2), F.length(digits) - 2), f"{key}:card"))
-    checked = let(card, lambda c: F.concat(c, ((10 - check_sum(F.concat(c, F.lit("0"))) % 10) % 10).cast("string")))
     account = F.regexp_replace(found, " ", "")
     # The last nine digits are the same with a country code, a trunk zero or neither.
-    start = F.greatest(F.length(digits) - 9, F.when(found.startswith("+"), 2).otherwise(1))
-    phone = F.concat(F.substr(digits, F.lit(1), start), scrambled(F.substr(digits, start + 1), f"{key}:phone"))
+    phone_start = F.greatest(F.length(digits) - 9, F.when(found.startswith("+"), 2).otherwise(1))
     title = F.regexp_extract(found, f"^{TITLE}", 0)
     words = F.split(F.substr(found, F.length(title) + 1), "(?<=[ -])|(?=[ -])")
-    return (
-        F.when(is_a("email"), F.concat(scrambled(F.substr(found, F.lit(1), at - 1), f"{key}:email"), host))
-        .when(is_a("credential"), keep(r"[A-Za-z_-]+\s*[=:]\s*[\"']?", "credential"))
-        .when(is_a("access_key"), keep("....", "access_key"))
-        .when(is_a("iban"), formatted(
-            F.concat(F.substr(account, F.lit(1), F.lit(4)), scrambled(F.substr(account, F.lit(5)), f"{key}:iban")), found, " "))
-        .when(is_a("ip"), F.array_join(permuted(
-            F.transform(F.split(found, r"\."), lambda octet: octet.cast("int").cast("string")), f"{key}:ip", shifted_octet), "."))
-        .when(is_a("ssn"), keep("", "ssn"))
-        .when(is_a("card"), F.when(check_sum(found) % 10 != 0, found).otherwise(formatted(checked, found, "[^0-9]")))
-        .when(is_a("phone"), formatted(phone, found, "[^0-9]"))
-        .otherwise(F.concat(title, F.array_join(F.transform(words, lambda word: other_name(word, key)), "")))
-    )
+
+    # What stays in front, without gaps; what gets new characters; what stays behind.
+    def parts(kind: Column) -> Column:
+        whole = F.when(kind.isin("card", "phone"), digits).when(kind == "iban", account).otherwise(found)
+        head = (
+            F.when(kind == "credential", F.length(F.regexp_extract(found, r"^[A-Za-z_-]+\s*[=:]\s*[\"']?", 0)))
+            .when(kind.isin("access_key", "iban"), 4).when(kind == "card", 1).when(kind == "phone", phone_start).otherwise(0))
+        end = F.when(kind == "email", at - 1).when(kind == "card", F.length(digits) - 1).otherwise(F.length(whole))
+        return F.struct(kind.alias("kind"), F.substr(whole, F.lit(1), head).alias("head"), F.substr(whole, head + 1, end - head).alias("body"))
+
+    def replaced(part: Column) -> Column:
+        moved = F.array_join(permuted(F.split(part["body"], ""), F.concat(F.lit(f"{key}:"), part["kind"])), "")
+        return let(F.concat(part["head"], moved), lambda plain: (
+            F.when(part["kind"] == "email", F.concat(plain, F.substr(found, at)))
+            .when(part["kind"] == "iban", formatted(plain, found, " "))
+            .when(part["kind"] == "phone", formatted(plain, found, "[^0-9]"))
+            .when(part["kind"] == "card", F.when(check_sum(found) % 10 != 0, found).otherwise(formatted(
+                F.concat(plain, ((10 - check_sum(F.concat(plain, F.lit("0"))) % 10) % 10).cast("string")), found, "[^0-9]")))
+            .otherwise(plain)))
+
+    octets = F.transform(F.split(found, r"\."), lambda octet: octet.cast("int").cast("string"))
+    return let(kind, lambda kind: (
+        F.when(kind == "name", F.concat(title, F.array_join(F.transform(words, lambda word: other_name(word, key)), "")))
+        .when(kind == "ip", F.array_join(permuted(octets, F.lit(f"{key}:ip"), shifted_octet), "."))
+        .otherwise(let(parts(kind), replaced))))
 
 
 def any_form(text: Column) -> Column:
     """The pattern of all personal data in ``text``: the forms, and each word
-    of the names that follow a title somewhere in it."""
+    of the names that follow a title somewhere in it, but for ordinary words."""
     names = F.regexp_extract_all(text, F.lit(f"({FORMS['name']})"), 0)
     words = F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(F.regexp_replace(name, f"^{TITLE}", ""), "[ -]"))))
+    words = F.array_except(words, F.split(F.lit(" ".join(ALSO_WORDS)), " "))
     return let(words, lambda words: F.when(F.size(words) > 0, F.concat(
         F.lit(ANY_FORM + r"|(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))).otherwise(F.lit(ANY_FORM)))
 
@@ -238,9 +256,11 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
 
 def checked_surrogates(docs: DataFrame, key: str) -> DataFrame:
-    """``with_surrogates``, after making sure that no two strings in ``docs``
-    get the same surrogate."""
-    replaced = with_surrogates(docs, key)
+    """``with_surrogates``, stored in the shared work folder and checked there: no
+    two strings in ``docs`` may get the same surrogate."""
+    path = new_work_dir(docs.sparkSession, "surrogates")
+    with_surrogates(docs, key).write.parquet(path)
+    replaced = docs.sparkSession.read.parquet(path)
     if n := clashes(replaced).count():
         raise ValueError(f"{n} surrogates or replaced strings are not distinct; choose another key")
     return replaced

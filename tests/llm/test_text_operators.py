@@ -78,21 +78,18 @@ def test_closest_fill_equals_trying_all_parts():
         assert all(n <= counts[k] for k, n in taken.items())
 
 
-def test_pieces_have_the_best_score_and_spell_the_text(docs, no_docs):
-    encoded = pieces.encode_texts(docs, PIECES)
-    assert {r.doc_id: r.text for r in pieces.decode_texts(encoded, PIECES).collect()} == {i: t or "" for i, t in odd_texts()}
-    known = pieces.Pieces(PIECES)
-
-    def best(word: str) -> float:
-        tops = [0.0]
-        for end in range(1, len(word) + 1):
-            tops.append(max(tops[i] + known.scores.get(word[i:end], known.unknown if end - i == 1 else -1e18) for i in range(end)))
-        return tops[-1]
-
-    words = sorted({f" {w}" for w in prose(4, 300)} | {"  漢x"})
-    for word, ids in zip(words, known.segment(words)):
-        scored = sum(known.scores.get(known.text[i].decode("utf-8", "replace"), 0.0) for i in ids)
-        assert "漢" in word or scored == best(word)
+def test_pieces_are_those_of_the_library_and_spell_the_text(spark, docs, no_docs):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=PIECES)
+    more = [(100, "for i in range(10):\n        print(i)  # 漢字\n", ""), (101, "  two  spaces ", ""), (102, " ".join(prose(4, 3_000)), "")]
+    table = docs.union(spark.createDataFrame(more, docs.schema))
+    texts = dict(odd_texts()) | {i: text for i, text, _ in more}
+    found = {r.doc_id: r for r in pieces.encode_texts(table, PIECES, spelt=True).collect()}
+    assert {i: r.text for i, r in found.items()} == {i: t or "" for i, t in texts.items()}
+    assert {i: r.ids for i, r in found.items()} == {i: library.encode(t or "") for i, t in texts.items()}
+    assert {r.doc_id: r.text for r in pieces.decode_texts(pieces.encode_texts(docs, PIECES), PIECES).collect()} == {
+        i: t or "" for i, t in odd_texts()}
     assert pieces.encode_texts(no_docs, PIECES).isEmpty()
 
 
@@ -178,9 +175,7 @@ def test_a_rare_language_of_unspaced_words_is_not_crowded_out(spark):
     model = language.learn_languages(table, F.col("doc_id") < 1_010)
     found = {r.doc_id: r.lang_pred for r in language.predict_languages(table, model).collect()}
     assert found == {i: lang for i, _, lang in rows}
-    counted = spark.createDataFrame([("a", 0, f"w{i}", 1 + (i < 5)) for i in range(1_000)] + [("b", 0, "x", 1)], "lang string, size int, item string, n bigint")
-    kept = language.most_frequent(counted, 100).collect()
-    assert {f"w{i}" for i in range(5)} | {"x"} <= {r.item for r in kept} and 60 < len(kept) < 140
+    assert set(crowd[:2_000]) <= set(model.words)  # nothing of the sample is left out
 
 
 def test_documents_without_any_label_stay_if_they_have_letters(spark):
@@ -267,6 +262,24 @@ def test_one_person_or_number_has_one_surrogate_however_written(spark):
     assert digits[:2] == "49" and digits[11] == "0" and digits[2:11] == digits[12:] != "305550104"
 
 
+def test_surrogates_depend_on_the_key_alone_and_ordinary_words_stay(spark):
+    texts = ["Mrs. May met us in May. Will you come, Mr. Will Tamsel?", "Dr. Orwin and Sir Paul Ash", "Mr. Tamsel"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+
+    def replaced(key: str) -> list[str]:
+        return [r.text for r in surrogates.with_surrogates(table, key).orderBy("doc_id").collect()]
+
+    one = replaced("key")
+    assert one == replaced("key") and one[2] != replaced("other")[2]
+    assert " met us in May. Will you come, Mr. " in one[0] and "Mrs. May" not in one[0]
+    assert one[0].endswith(one[2].removeprefix("Mr. ") + "?") and "Orwin" not in one[1]
+    given = one[1].split()[4]
+    assert given in surrogates.GIVEN_NAMES[0] and given[0] < "А"  # of the same script
+    consonants = "bcdfghjklmnpqrstvwxyz"
+    names = [(f"Mr. {a.upper()}{b}{c}",) for a in consonants for b in "aeiou" for c in consonants]
+    assert surrogates.clashes(surrogates.with_surrogates(spark.createDataFrame(names, "text string"), "key")).isEmpty()
+
+
 def test_clashing_surrogates_stop_the_job(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "surrogate", lambda found, key: F.lit("same"))
     table = spark.createDataFrame([(1, "a@b.example.com c@b.example.com")], "doc_id bigint, text string")
