@@ -51,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with surrogates in place of personal data."""
-    return surrogates.checked_surrogates(docs, queries.SURROGATE_KEY).select(docs.columns)
+    return surrogates.checked_surrogates(docs, queries.surrogate_key()).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
