@@ -14,9 +14,10 @@
    confirmed on their full shingle sets.  First each document is tried with
    the most central one it meets, and linked documents are joined into
    components.  After that only documents of different components are still
-   compared, and only if their sets can be similar enough: shingles that no
-   other document has, and a different overlap with the same central
-   document, bound the difference of two sets from below.  So a large group
+   compared, and only if their sets can be similar enough: they must share one
+   of their rarest shingles, and shingles that no other document has, and a
+   different overlap with the same central document, bound the difference of two
+   sets from below.  So a large group
    of near copies doesn't yield all its pairs, and no link between
    components is lost.
 """
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.config import work_root
@@ -150,22 +151,45 @@ def agreeing(pairs: DataFrame, indexed: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", merged).where(F.col("agree") >= AGREEING)
 
 
-def own_shingles(sets: DataFrame) -> DataFrame:
-    """``doc_id`` and ``own``, how many of its shingles no other document has,
-    where there are any."""
+def listed_shingles(sets: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` and ``shingle`` of every member of the ``sets``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 500):
-            found = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
-            doc_ids = np.repeat(batch.column(0).to_numpy(), list(map(len, found)))
+            found = [np.frombuffer(s, np.int64) for s in batch.column(2).to_pylist()]
+            repeats = list(map(len, found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["doc_id", "shingle"])
+                [pa.array(np.repeat(column.to_numpy(), repeats)) for column in batch.columns[:2]]
+                + [pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["doc_id", "n", "shingle"])
+
+    return sets.select("doc_id", "n", "shingles").mapInArrow(run, "doc_id bigint, n bigint, shingle bigint")
 
-    listed = sets.select("doc_id", "shingles").mapInArrow(run, "doc_id bigint, shingle bigint")
+
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """``doc_id`` and ``own``, how many of its shingles no other document has,
+    where there are any."""
+    listed = listed_shingles(sets).drop("n")
     alone = listed.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
     return alone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a document must meet any other that is similar
+    enough: ``doc_id``, ``key`` and ``nth``, its place among the document's
+    shingles in order of how few of the ``sets`` have them.
+
+    Of two sets in one order, the first common member has all the others behind
+    it in both.  So it comes early in both if they have much in common, and what
+    a whole group shares comes late."""
+    listed = listed_shingles(sets)
+    shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    of_doc = Window.partitionBy("doc_id")
+    # Those that no other document has come first.
+    nth = F.row_number().over(of_doc.orderBy("docs", "shingle")) + F.col("n") - F.count(F.lit(1)).over(of_doc)
+    placed = listed.join(shared, "shingle").select("doc_id", "n", F.col("shingle").alias("key"), nth.alias("nth"))
+    return placed.where(F.expr(f"100 * (n - nth + 1) >= {percent} * n")).drop("n")
+
+
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) with the sizes of both sets (``a_n``,
     ``b_n``) and of what they have in ``common``."""
@@ -183,6 +207,14 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint, a_n bigint, b_n bigint, common bigint")
 
 
+def between_parts(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` under a ``key`` that documents of more than one
+    ``part`` have, with the ``main`` part, which has the most of them."""
+    counts = placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("members")).groupBy("key").agg(
+        F.max_by("part", F.struct("members", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    return placed.join(counts.where("parts > 1").select("key", "main"), "key")
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents (``doc_id``, ``text``) whose sets of ``words``-word
     shingles have ``percent`` per cent of their union in common.
@@ -210,8 +242,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     tried = compared(tried.groupBy("b").agg(F.max(F.struct("central", "a"))["a"].alias("a")), sets).checkpoint()
     links = tried.where(similar).select("a", "b")
 
-    # Documents that meet but are in different components so far.  Per value,
-    # those outside its largest component are compared with all others.
+    # Documents that meet but are in different components so far.
     bounds = (
         sets.select("doc_id", "n").join(own_shingles(sets), "doc_id", "left")
         .join(tried.select(F.col("b").alias("doc_id"), F.col("a").alias("leader"), "common"), "doc_id", "left")
@@ -220,15 +251,16 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     )
     joined = connected_components(links).withColumnRenamed("id", "doc_id")
     parts = bounds.join(joined, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
-    placed = prefixes.select("key", "doc_id").join(parts, "doc_id")
-    mixed_keys = placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("members")).groupBy("key").agg(
-        F.max_by("part", F.struct("members", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    placed = placed.join(mixed_keys.select("key", "main"), "key").checkpoint()
+    meeting = between_parts(prefixes.select("key", "doc_id").join(parts, "doc_id")).select("doc_id").distinct().checkpoint()
+
+    # They must also meet in a rare shingle.  Per shingle, those outside its
+    # largest component are compared with all others.
+    rare = rare_shingles(sets.join(meeting, "doc_id", "left_semi"), percent)
+    placed = between_parts(rare.join(parts, "doc_id")).checkpoint()
     outside = placed.where("part <> main").select("key", *[F.col(c).alias(f"o_{c}") for c in placed.columns if c != "key"])
-    # Two sets have at most in common what one of them shares with any other.
     possible = F.expr(
         f"(own + o_own + if(leader <=> o_leader and leader is not null, abs(common - o_common), 0)) * {100 + percent}"
-        f" <= {100 - percent} * (n + o_n) and {100 + percent} * least(n - own, o_n - o_own) >= {percent} * (n + o_n)")
+        f" <= {100 - percent} * (n + o_n) and {100 + percent} * least(n - nth + 1, o_n - o_nth + 1) >= {percent} * (n + o_n)")
     pairs = (
         placed.join(outside, (placed["key"] == outside["key"]) & (F.col("part") != F.col("o_part"))
                     & ((F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("o_doc_id"))) & possible)

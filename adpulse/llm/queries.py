@@ -7,7 +7,9 @@ digests instead of texts.
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,12 @@ from adpulse.llm.rows import read_text_table
 from adpulse.llm.token_counts import token_count
 
 
+@functools.cache
 def surrogate_key() -> str:
-    """The secret that surrogates are made with, from the environment.  The same
-    key gives the same surrogates in every run."""
-    if not os.environ.get("SURROGATE_KEY"):
-        raise RuntimeError("set SURROGATE_KEY to a secret of your own")
-    return os.environ["SURROGATE_KEY"]
+    """The secret that surrogates are made with: SURROGATE_KEY from the
+    environment, which gives the same surrogates in every run, or else one drawn
+    for this process and never stored."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
 
 
 def tokenizer_file(name: str) -> str:
