@@ -14,6 +14,7 @@ from adpulse.functions.metrics import ctr_percent, event_kind
 from adpulse.functions.rows import one_row_per_key, sized_key_set
 from adpulse.functions.text import group_key
 from adpulse.functions.time import ntz_literal
+from adpulse.operators.performance import ad_campaign_pairs, ad_event_counts
 
 
 def gender_name(column: str) -> Column:
@@ -77,6 +78,28 @@ def ad_targeting_match(ads: DataFrame, users: DataFrame, events: DataFrame) -> D
         "on_target_percent", ctr_percent(F.col("on_target"), F.col("impressions")))
 
 
+def compare_campaign_ads(campaigns: DataFrame, ads: DataFrame, events: DataFrame) -> DataFrame:
+    """Per ad of a campaign, whether it is clicked more or less often than the
+    campaign's ads together, beyond chance.
+
+    ``expected_clicks`` are those the ad would have if all the campaign's ads were
+    clicked equally often.  The ``verdict`` needs at least five of them and a
+    ``z_score`` beyond 1.96, the two-sided five-per-cent bound.
+    """
+    pairs = ad_campaign_pairs(ads).join(campaigns.select("campaign_id").distinct(), "campaign_id", "left_semi")
+    counted = pairs.join(ad_event_counts(events), "ad_id", "left").select(
+        "campaign_id", "ad_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("impressions", "clicks")])
+    totals = counted.groupBy("campaign_id").agg(F.sum("impressions").alias("_shown"), F.sum("clicks").alias("_clicked"))
+    share = F.expr("impressions / nullif(_shown, 0)")
+    expected = F.expr("cast(_clicked as double) * impressions / nullif(_shown, 0)")
+    spread = F.sqrt(F.col("expected_clicks") * (1 - share))
+    enough = F.expr("cast(_clicked as decimal(38, 0)) * impressions >= 5 * cast(_shown as decimal(38, 0))")
+    judged = counted.join(totals, "campaign_id").withColumn("expected_clicks", expected).withColumn(
+        "z_score", F.round((F.col("clicks") - F.col("expected_clicks")) / F.when(spread > 0, spread), 4))
+    verdict = F.when(enough & (F.col("z_score") > 1.96), "better").when(enough & (F.col("z_score") < -1.96), "worse").otherwise("unclear")
+    return judged.select("campaign_id", "ad_id", "impressions", "clicks", "expected_clicks", "z_score", verdict.alias("verdict"))
+
+
 # Columns that predict a click; each value is a feature of its own.
 CLICK_FEATURES = ("ad_id", "campaign_id", "ad_platform", "ad_type", "gender", "age_group", "gender_fits", "age_fits", "hour")
 HASHED_FEATURES = 1 << 18

@@ -26,8 +26,36 @@ def predict_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return targeting.predict_clicks(t.users, t.ads, t.events, LEARNT_UNTIL)
 
 
+def compare_campaign_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ads of a campaign are clicked more or less often than its others."""
+    t = read_core(spark, tables_dir)
+    return targeting.compare_campaign_ads(t.campaigns, t.ads, t.events)
+
+
 # ---------------------------------------------------------------- reference SQL
 
+COMPARE_CAMPAIGN_ADS_SQL = f"""
+WITH counted AS (
+    SELECT p.campaign_id, p.ad_id, count(*) FILTER ({KIND} = 'impression') AS impressions, count(*) FILTER ({KIND} = 'click') AS clicks
+    FROM (SELECT DISTINCT campaign_id, ad_id FROM ads WHERE campaign_id IN (SELECT campaign_id FROM campaigns)) p
+    LEFT JOIN ad_events e ON e.ad_id = p.ad_id
+    GROUP BY p.campaign_id, p.ad_id
+),
+totals AS (
+    SELECT *, sum(impressions) OVER (PARTITION BY campaign_id) AS shown, sum(clicks) OVER (PARTITION BY campaign_id) AS clicked FROM counted
+),
+expected AS (
+    SELECT *, CAST(clicked AS DOUBLE) * impressions / nullif(shown, 0) AS expected_clicks, impressions / nullif(shown, 0) AS share FROM totals
+),
+scored AS (
+    SELECT *, round((clicks - expected_clicks) / nullif(sqrt(expected_clicks * (1 - share)), 0), 4) AS z_score FROM expected
+)
+SELECT campaign_id, ad_id, impressions, clicks, expected_clicks, z_score,
+       CASE WHEN clicked * impressions < 5 * shown OR z_score IS NULL THEN 'unclear' WHEN z_score > 1.96 THEN 'better'
+            WHEN z_score < -1.96 THEN 'worse' ELSE 'unclear' END AS verdict
+FROM scored"""
+
+
 def _gender(column: str) -> str:
     return f"CASE lower(trim({column}, ' ')) WHEN 'm' THEN 'male' WHEN 'f' THEN 'female' ELSE lower(trim({column}, ' ')) END"
 
