@@ -106,6 +106,13 @@ def layout_events_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_events_by_date(spark, path)
 
 
+def layout_events_for_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store events for lookups by ad, person or day; read them back."""
+    path = new_work_dir(spark, "events_for_lookups") + "/ad_events"
+    storage.layout_events_for_lookups(read_table(spark, tables_dir, "ad_events"), path)
+    return spark.read.parquet(path)
+
+
 def layout_users_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store users clustered by country and age group; read them back."""
     path = new_work_dir(spark, "users_by_segment") + "/users"
@@ -186,4 +193,5 @@ SELECT audit_id, 'ads' AS entity_name, CAST(ad_id AS VARCHAR) AS entity_id, 'UPD
 FROM ordered"""
 
 LAYOUT_EVENTS_BY_DATE_SQL = 'SELECT *, CAST("timestamp" AS DATE) AS event_date FROM ad_events'
+LAYOUT_EVENTS_FOR_LOOKUPS_SQL = LAYOUT_EVENTS_BY_DATE_SQL
 LAYOUT_USERS_BY_SEGMENT_SQL = "SELECT * FROM users"

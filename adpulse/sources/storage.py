@@ -61,6 +61,39 @@ def layout_events_by_date(events: DataFrame, path: str) -> None:
     write_parquet(clustered, path, partition_by=["event_date"])
 
 
+# Rows looked at to cut the value ranges of lookup columns, and their number as
+# a power of two.
+RANGE_SAMPLE = 100_000
+RANGE_BITS = 3
+# Fewest files of a table for lookups, so that each holds a few combinations of ranges.
+LOOKUP_FILES = 128
+
+
+def layout_events_for_lookups(events: DataFrame, path: str) -> None:
+    """Write events so that one ad, one person or one day is found in a small part
+    of the files.
+
+    Each of the three columns is cut into ranges that hold about as many rows (by a
+    sample), and the bits of the three range numbers are interleaved into one sort
+    key.  So every file covers a narrow range of each column, and its statistics let
+    a scan skip it.  An ad, person or day with very many rows is spread over files.
+    """
+    dated = events.withColumn("event_date", event_date())
+    columns, rows, ranges = ("ad_id", "user_id", "event_date"), dated.count(), 1 << RANGE_BITS
+    sample = dated.select(*columns).sample(min(1.0, RANGE_SAMPLE / max(rows, 1)), seed=1)
+    found = sample.agg(*[F.sort_array(F.collect_list(c)).alias(c) for c in columns]).select(*[
+        F.array_compact(F.array(*[F.get(c, F.floor(F.size(c) * i / ranges).cast("int")) for i in range(1, ranges)])).alias(c) for c in columns
+    ]).first()
+    numbers = [sum((F.when(F.col(c) >= F.lit(bound), 1).otherwise(0) for bound in found[c]), F.lit(0)) for c in columns]
+    key = F.lit(0)
+    for bit in reversed(range(RANGE_BITS)):
+        for number in numbers:
+            key = key * 2 + F.shiftright(number, bit) % 2
+    files = max(LOOKUP_FILES, rows // MAX_RECORDS_PER_FILE)
+    clustered = dated.withColumn("_key", key).repartitionByRange(files, "_key", "ad_id", "user_id", "event_id")
+    write_parquet(clustered.sortWithinPartitions("_key", "ad_id", "user_id").drop("_key"), path)
+
+
 def layout_users_by_segment(users: DataFrame, path: str) -> None:
     """Write users range-clustered and sorted by (country, age_group)."""
     clustered = users.repartitionByRange("country", "age_group", "user_id").sortWithinPartitions(

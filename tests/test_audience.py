@@ -38,3 +38,27 @@ def test_ads_of_a_campaign_are_compared_as_in_sql(spark, table_set):
     for key, row in expected.items():
         for a, b in zip(got[key], row):
             assert a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-4), (key, got[key], row)
+
+
+def test_lookups_by_any_of_three_columns_skip_most_of_the_data(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from adpulse.sources.storage import layout_events_for_lookups
+    from adpulse.sources.tables import read_table
+
+    events = read_table(spark, os.path.join(data_dir(), "sf0.1"), "ad_events")
+    layout_events_for_lookups(events, scratch)
+    groups = [pq.ParquetFile(path).metadata.row_group(i) for path in glob.glob(f"{scratch}/*.parquet")
+              for i in range(pq.ParquetFile(path).metadata.num_row_groups)]
+    stored = spark.read.parquet(scratch)
+    total = sum(group.total_byte_size for group in groups)
+    assert sum(group.num_rows for group in groups) == events.count()
+    for column in ("ad_id", "user_id", "event_date"):
+        place = stored.columns.index(column)
+        ranges = [(group.column(place).statistics, group.total_byte_size) for group in groups]
+        often = stored.count() / 100
+        for value, n in stored.where(f"{column} is not null").groupBy(column).count().where(f"count <= {often}").sample(0.3, seed=2).limit(500).collect():
+            read = sum(size for found, size in ranges if found.has_min_max and found.min <= value <= found.max)
+            assert n and read < total / 2, (column, value, read / total)

@@ -42,7 +42,7 @@ JOBS = {
     targeting: ["ad_targeting_match"],
     refresh: [
         "refresh_daily_fact", "refresh_daily_fact_incremental", "campaign_performance_stream", "campaign_risk_flags",
-        "export_daily_fact_csv", "daily_refresh_job", "audit_ad_updates", "layout_events_by_date",
+        "export_daily_fact_csv", "daily_refresh_job", "audit_ad_updates", "layout_events_by_date", "layout_events_for_lookups",
         "layout_users_by_segment",
     ],
 }
