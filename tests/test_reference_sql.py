@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from adpulse.plans import analytics, cleaning, integrity, journeys, maintenance, quality, refresh, targeting
+from adpulse.plans import analytics, cleaning, integrity, journeys, maintenance, outcomes, quality, refresh, targeting
 from helpers import rows, same_rows, sql_rows
 from conftest import data_dir
 
@@ -40,6 +40,7 @@ JOBS = {
     ],
     maintenance: ["apply_change_requests"],
     targeting: ["ad_targeting_match"],
+    outcomes: ["flag_repeat_clicks", "ad_edit_impact"],
     refresh: [
         "refresh_daily_fact", "refresh_daily_fact_incremental", "campaign_performance_stream", "campaign_risk_flags",
         "export_daily_fact_csv", "daily_refresh_job", "audit_ad_updates", "layout_events_by_date", "layout_events_for_lookups",
