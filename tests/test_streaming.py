@@ -27,8 +27,17 @@ def _arrivals(spark, tables_dir, source_dir, parts):
         )
 
 
-@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
-def test_incremental_fact_equals_full_rebuild_across_batches_and_restarts(spark, scratch, table_set):
+def test_batches_are_added_up_from_few_groups():
+    for batches in range(1, 1100):
+        groups = daily_fact.batch_groups(batches)
+        assert len(groups) <= 22
+        begins = [last + 1 - daily_fact.MERGED_BATCHES**level for level, last in groups]
+        assert begins == [0, *[last + 1 for _, last in groups[:-1]]] and groups[-1][1] == batches - 1
+
+
+@pytest.mark.parametrize("table_set,merged", [("sf0.001", 2), ("odd", 8)])
+def test_incremental_fact_equals_full_rebuild_across_batches_and_restarts(spark, scratch, monkeypatch, table_set, merged):
+    monkeypatch.setattr(daily_fact, "MERGED_BATCHES", merged)
     tables_dir = os.path.join(data_dir(), table_set)
     t = read_core(spark, tables_dir)
     source = f"{scratch}/source"
@@ -45,7 +54,8 @@ def test_incremental_fact_equals_full_rebuild_across_batches_and_restarts(spark,
     daily_fact.refresh_daily_fact_incremental(spark, staging, t.campaigns, t.ads, state, fact_path)
     for i, folder in enumerate([f"{source}/arrival_002", f"{source}/arrival_003"], start=2):
         spark.read.parquet(folder).write.mode("append").parquet(staging)
-    daily_fact.refresh_daily_fact_incremental(spark, staging, t.campaigns, t.ads, state, fact_path)
+    daily_fact.refresh_daily_fact_incremental(spark, staging, t.campaigns, t.ads, state, fact_path, max_files_per_trigger=1)
+    assert os.path.isdir(f"{state}/counts/level_2") == (merged == 2)
 
     expected = rows(summaries.daily_campaign_performance(t.campaigns, t.ads, t.events))
     assert same_rows(rows(storage.read_daily_fact(spark, fact_path)), expected)
