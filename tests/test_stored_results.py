@@ -126,10 +126,12 @@ def test_predicted_clicks_ignore_what_later_events_turned_out_to_be(spark, sf000
     kind = F.lower(F.trim("event_type"))
     swapped = t.events.withColumn("event_type", F.when(late & (kind == "click"), "Impression").when(
         late & (kind == "impression"), "Click").otherwise(F.col("event_type")))
-    one, two = (sorted((r.event_id, r.clicked is other, round(r.click_probability, 9)) for r in
+    one, two = (sorted((r.event_id, r.clicked is other, r.click_probability) for r in
                        targeting.predict_clicks(t.users, t.ads, e, cutoff).collect())
                 for e, other in ((t.events, True), (swapped, False)))
-    assert one == two and all(0 < p < 1 for _, _, p in one)
+    assert [row[:2] for row in one] == [row[:2] for row in two] and all(0 < p < 1 for _, _, p in one)
+    # Spark adds up gradients in the order tasks end, so the last digits may differ.
+    assert max(abs(a[2] - b[2]) for a, b in zip(one, two)) < 1e-9
 
 
 def test_clicks_without_anything_to_learn_from_get_one_chance(spark):
