@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adpulse.config import new_work_dir
 from adpulse.operators import integrity
 from adpulse.functions.rows import label_by_key
 from adpulse.schemas import CORE_TABLES, PRIMARY_KEYS
-from adpulse.sources.storage import run_together, write_parquet
+from adpulse.sources.storage import run_together, write_parquet, write_parts
 from adpulse.sources.tables import read_core, read_table
 
 
@@ -26,17 +27,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def write_column_rule_split(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Split each table by its column rules in one pass per table.
+    """Split each table by its column rules.
 
     Rows are written under ``out_dir/<table>/status=valid`` and
     ``status=rejected`` (the latter with ``reasons``).  Returns the rejected
     report ``(table_name, row_key, reasons)`` read back.
     """
     def split(name: str) -> None:
-        checked = integrity.column_rule_reasons(name, tables[name]).withColumn(
-            "status", F.when(F.col("reasons").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-        )
-        write_parquet(checked, f"{out_dir}/{name}", partition_by=["status"])
+        checked = integrity.column_rule_reasons(name, tables[name])
+        write_parts({"valid": checked.where("reasons is null"), "rejected": checked.where("reasons is not null")},
+                    f"{out_dir}/{name}", "status")
 
     run_together([lambda n=name: split(n) for name in CORE_TABLES])
     reports = []
@@ -51,17 +51,20 @@ def enforce_column_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_column_rule_split(spark, read_core(spark, tables_dir).as_dict(), new_work_dir(spark, "enforce_column_rules"))
 
 
+def write_kept_and_rejected(labelled: DataFrame, path: str) -> DataFrame:
+    """Write rows without a ``reason`` as ``status=kept`` and the others as
+    ``status=rejected``; returns both, read back with their ``status``."""
+    write_parts({"kept": labelled.where("reason is null"), "rejected": labelled.where("reason is not null")}, path, "status")
+    return labelled.sparkSession.read.schema(StructType([*labelled.schema.fields, StructField("status", StringType())])).parquet(path)
+
+
 def write_primary_key_split(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
     """Keep one row per key in every table, writing kept and rejected rows
-    in one pass per table (``status=kept`` / ``status=rejected`` with
+    of each table apart (``status=kept`` / ``status=rejected`` with
     ``reason``).  Returns the kept rows of each table, read back."""
     def split(name: str) -> DataFrame:
-        labelled = label_by_key(tables[name], PRIMARY_KEYS[name]).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
-        )
-        write_parquet(labelled, f"{out_dir}/{name}", partition_by=["status"])
-        return (spark.read.schema(labelled.schema).parquet(f"{out_dir}/{name}")
-                .where(F.col("status") == "kept").select(*tables[name].columns))
+        labelled = label_by_key(tables[name], PRIMARY_KEYS[name])
+        return write_kept_and_rejected(labelled, f"{out_dir}/{name}").where("status = 'kept'").select(*tables[name].columns)
 
     kept = dict(zip(CORE_TABLES, run_together([lambda n=name: split(n) for name in CORE_TABLES])))
     return kept
@@ -76,19 +79,13 @@ def enforce_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_foreign_key_split(spark: SparkSession, users: DataFrame, campaigns: DataFrame, ads: DataFrame,
                             events: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write surviving and rejected ads and events, one pass per table
+    """Write surviving and rejected ads and events of each table apart
     (``status=kept`` / ``status=rejected``).  Returns ``(ads_ok, events_ok,
     rejected report)`` read back."""
     labelled_ads, labelled_events = integrity.label_foreign_keys(users, campaigns, ads, events)
-    def split(name: str, labelled: DataFrame) -> DataFrame:
-        with_status = labelled.withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
-        )
-        write_parquet(with_status, f"{out_dir}/{name}", partition_by=["status"])
-        return spark.read.schema(with_status.schema).parquet(f"{out_dir}/{name}")
-
     back = dict(zip(("ads", "ad_events"), run_together([
-        lambda: split("ads", labelled_ads), lambda: split("ad_events", labelled_events),
+        lambda: write_kept_and_rejected(labelled_ads, f"{out_dir}/ads"),
+        lambda: write_kept_and_rejected(labelled_events, f"{out_dir}/ad_events"),
     ])))
     columns = {"ads": ads.columns, "ad_events": events.columns}
     kept = {n: back[n].where(F.col("status") == "kept").select(*columns[n]) for n in back}

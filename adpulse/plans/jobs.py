@@ -19,7 +19,7 @@ from adpulse.plans.integrity import write_foreign_key_split
 from adpulse.plans.loading import ingest_landed_files_into, loaded_rows
 from adpulse.schemas import CORE_TABLES, PRIMARY_KEYS, TABLES
 from adpulse.sources.batches import BatchStore
-from adpulse.sources.storage import run_together, write_parquet
+from adpulse.sources.storage import run_together, write_parquet, write_parts
 from adpulse.sources.tables import read_core, read_table
 
 
@@ -69,15 +69,14 @@ def prepare_clean_tables_into(spark: SparkSession, tables_dir: str, out_dir: str
     cleaned = {name: spark.read.schema(TABLES[name]).parquet(f"{out_dir}/cleaned/{name}") for name in CORE_TABLES}
 
     def enforce(name: str) -> DataFrame:
-        # Column rules, then the primary key on the rows that keep them, in
-        # one pass: every row is written once under its stage.
+        # Column rules, then the primary key on the rows that keep them:
+        # every row is written once under its stage.
         ruled = integrity.column_rule_reasons(name, cleaned[name])
-        broken = (ruled.where(F.col("reasons").isNotNull()).withColumnRenamed("reasons", "reason")
-                  .withColumn("stage", F.lit("column_rules")))
-        by_key = label_by_key(ruled.where(F.col("reasons").isNull()).drop("reasons"), PRIMARY_KEYS[name]).withColumn(
-            "stage", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("primary_key"))
-        )
-        write_parquet(broken.unionByName(by_key), f"{out_dir}/enforced/{name}", partition_by=["stage"])
+        by_key = label_by_key(ruled.where(F.col("reasons").isNull()).drop("reasons"), PRIMARY_KEYS[name])
+        write_parts({
+            "column_rules": ruled.where(F.col("reasons").isNotNull()).withColumnRenamed("reasons", "reason"),
+            "kept": by_key.where("reason is null"), "primary_key": by_key.where("reason is not null"),
+        }, f"{out_dir}/enforced/{name}", "stage")
         stored_schema = StructType([*TABLES[name].fields, StructField("reason", StringType()),
                                     StructField("stage", StringType())])
         return (spark.read.schema(stored_schema).parquet(f"{out_dir}/enforced/{name}")

@@ -52,6 +52,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_parts(parts: dict[str, DataFrame], path: str, column: str) -> None:
+    """Write one table divided by ``column``, whose values ``parts`` names.
+
+    The folders are those of a write divided by that column, which would first sort
+    every task's rows by it; here rows go straight to their file, so a task's
+    memory doesn't grow with its share of the table.
+    """
+    run_together([lambda v=value, r=rows: write_parquet(r, f"{path}/{column}={v}") for value, rows in parts.items()])
+
+
 def layout_events_by_date(events: DataFrame, path: str) -> None:
     """Write events divided by event_date, ordered by event_type within a date."""
     dated = events.withColumn("event_date", event_date())

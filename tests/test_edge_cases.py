@@ -328,3 +328,45 @@ def test_streams_read_event_tables_stored_as_a_folder(spark, sf0001, scratch):
         whole, parts = job(spark, sf0001), job(spark, scratch)
         assert whole.count() > 0
         assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
+
+
+def test_rows_that_may_match_a_large_key_set_lose_no_match(spark, monkeypatch):
+    from adpulse.functions import rows
+
+    monkeypatch.setattr(rows, "BROADCAST_KEY_LIMIT", 10)
+    df = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.col("id").cast("string").alias("v"))
+    keys = df.where("k % 100 = 7 or k is null").select("k")
+    kept = {r.k for r in rows.possible_matches(df, ["k"], keys, 201).collect()}
+    assert {None, *range(7, 20_000, 100)} <= kept and len(kept) < 250
+    assert rows.possible_matches(df, ["k"], keys, 10) is df
+
+
+def test_divided_tables_are_written_without_sorting_rows_by_folder(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from adpulse.plans import integrity
+
+    def sorts(*_):
+        raise AssertionError("a write divided by a column sorts each task's rows")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    df = {"users": users(spark, []), "campaigns": campaigns(spark, []), "ads": ads(spark, []), "ad_events": events(spark, [
+        event(1, 10, "Click", "2025-01-01 00:00:00"), event(1, 10, "Click", "2025-01-01 00:00:00"), event(2, None, "Click", None)])}
+    assert [r.row_key for r in integrity.write_column_rule_split(spark, df, f"{scratch}/rules").collect()] == ["2"]
+    kept = integrity.write_primary_key_split(spark, df, f"{scratch}/keys")["ad_events"]
+    assert sorted(r.event_id for r in kept.collect()) == [1, 2]
+    assert spark.read.parquet(f"{scratch}/keys/ad_events").groupBy("status").count().collect() != []
+
+
+def test_foreign_keys_are_labelled_alike_when_many_are_missing(spark, monkeypatch):
+    from adpulse.functions import rows
+    from adpulse.operators import integrity
+
+    u, c = users(spark, []), campaigns(spark, [(1, "C1", "2024-12-01", "2025-03-31", 120, "10.00")])
+    a = ads(spark, [(10, 1, "Facebook", "Image", "All", "All", "x")])
+    e = events(spark, [event(i, ad, "Click", "2025-01-01 00:00:00", user) for i, (ad, user) in enumerate(
+        [(10, None), (10, "gone"), (11, None), (12, "gone"), (None, None)])])
+    few = sorted((r.event_id, r.reason) for r in integrity.label_foreign_keys(u, c, a, e)[1].collect())
+    monkeypatch.setattr(rows, "BROADCAST_KEY_LIMIT", 0)
+    many = sorted((r.event_id, r.reason) for r in integrity.label_foreign_keys(u, c, a, e)[1].collect())
+    assert few == many and [r[1] for r in many] == [None, "user missing", "ad missing", "ad missing", "ad missing"]
