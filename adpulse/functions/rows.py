@@ -53,6 +53,41 @@ def sized_key_set(keys: DataFrame, limit: int | None = None) -> tuple[DataFrame,
     return (F.broadcast(stored) if within else stored), rows
 
 
+# A key set too large to broadcast is summarised in this many words of 64 bits,
+# so the summary stays within some 100 MB whatever the set's size.
+SUMMARY_WORDS = 1 << 21
+
+
+def may_match(df: DataFrame, columns: Sequence[str], keys: DataFrame, name: str) -> DataFrame:
+    """``df`` plus ``name``: false only on rows whose ``columns`` are not in ``keys``.
+
+    ``keys`` has the same columns in the same order and types, whatever their names;
+    NULL equals NULL.  Every key sets one bit of a summary that is broadcast, so
+    nothing is shuffled.  Rows marked true still need an exact join, as different keys may share a bit.
+    """
+    def place(names: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*names), F.lit(SUMMARY_WORDS * 64))
+
+    words = keys.select(place(keys.columns).alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_place % 64 as int))")).alias("_bits"))
+    placed = df.withColumn("_place", place(columns)).withColumn("_word", F.shiftright("_place", 6))
+    found = F.coalesce(F.getbit("_bits", (F.col("_place") % 64).cast("int")) == 1, F.lit(False))
+    return placed.join(F.broadcast(words), "_word", "left").select(*df.columns, found.alias(name))
+
+
+def is_summarised(*sizes: int) -> bool:
+    """Whether any key set of these sizes is too large to broadcast; a negative limit rules out broadcasts altogether."""
+    return 0 <= BROADCAST_KEY_LIMIT < max(sizes)
+
+
+def possible_matches(df: DataFrame, columns: Sequence[str], keys: DataFrame, size: int) -> DataFrame:
+    """``df`` without most of the rows that a join with ``keys`` drops, so that
+    the join shuffles few others.  A set within the limit needs no such help."""
+    if not is_summarised(size):
+        return df
+    return may_match(df, columns, keys, "_possible").where("_possible").drop("_possible")
+
+
 def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
     """Enforce a primary key: ``df`` plus ``reason``, NULL on kept rows.
 
@@ -64,9 +99,10 @@ def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
 
     Only the key column is shuffled to find repeated keys.  That key set is
     stored once (a checkpoint) and counted: when it is within
-    ``BROADCAST_KEY_LIMIT`` it is broadcast, so full rows never move for
-    unique keys; above it the joins shuffle on the key instead.  The choice
-    among the rows of a repeated key is an aggregation, so a key holding a
+    ``BROADCAST_KEY_LIMIT`` it is broadcast; above it a summary of it is, and only
+    rows that may have a repeated key are shuffled.  Those rows are stored
+    once, so the table isn't read again for each step of the choice among
+    them.  That choice is an aggregation, so a key holding a
     large share of the rows stays safe.
     """
     others = [c for c in df.columns if c != key]
@@ -85,11 +121,16 @@ def label_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
     def per_key(side: DataFrame) -> DataFrame:
         return F.broadcast(side) if repeated_keys <= BROADCAST_KEY_LIMIT else side
 
-    unique_rows = (
-        present.join(repeated, key, "left_anti").select(*df.columns)
-        .withColumn("reason", F.lit(None).cast("string"))
-    )
-    repeats = present.join(repeated, key, "left_semi").withColumn("_row", row)
+    if is_summarised(repeated_keys):
+        marked_rows = may_match(present, [key], repeated, "_possible")
+        possible = marked_rows.where("_possible").drop("_possible").checkpoint()
+        unique_rows = marked_rows.where("not _possible").drop("_possible").unionByName(possible.join(repeated, key, "left_anti"))
+        repeats = possible.join(repeated, key, "left_semi")
+    else:
+        unique_rows = present.join(repeated, key, "left_anti")
+        repeats = present.join(repeated, key, "left_semi").checkpoint()
+    unique_rows = unique_rows.select(*df.columns).withColumn("reason", F.lit(None).cast("string"))
+    repeats = repeats.withColumn("_row", row)
 
     best = repeats.groupBy(key).agg(F.min("_row").alias("_best"))
     marked = repeats.join(per_key(best), key).withColumn("_is_best", F.col("_row") == F.col("_best"))
