@@ -5,7 +5,8 @@ them can never fire.  Orphan checks first reduce the large event table to
 its distinct keys, anti-join those against the parent, and only then pick
 the offending events with a semi-join, so events are never shuffled whole.
 The offending key sets are stored and counted before that join, and
-broadcast only within a fixed size.
+broadcast only within a fixed size; of a larger set a summary is broadcast, which
+rules out most other events before the join.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.rows import sized_key_set
+from adpulse.functions.rows import possible_matches, sized_key_set
 from adpulse.functions.time import event_date
 from adpulse.operators.performance import ad_campaign_pairs
 
@@ -90,13 +91,14 @@ def dq_events_outside_campaign(events: DataFrame, ads: DataFrame, campaigns: Dat
     dated = events.where(F.col("timestamp").isNotNull() & F.col("ad_id").isNotNull()).withColumn(
         "_date", event_date()
     )
-    bad_days, _ = sized_key_set(
+    bad_days, n_days = sized_key_set(
         dated.select("ad_id", "_date")
         .distinct()
         .join(ad_campaign_pairs(ads), "ad_id")
         .join(windows, "campaign_id")
         .where((F.col("_date") < F.col("start_date")) | (F.col("_date") > F.col("end_date")))
     )
+    dated = possible_matches(dated, ["ad_id", "_date"], bad_days.select("ad_id", "_date"), n_days)
     return dated.join(bad_days, ["ad_id", "_date"]).select(
         "event_id", "ad_id", "campaign_id", "timestamp", "start_date", "end_date"
     )
@@ -112,10 +114,11 @@ def dq_orphan_ads(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
 def dq_orphan_events_by_ad(events: DataFrame, ads: DataFrame) -> DataFrame:
     """Events whose ad does not exist, NULL ad included."""
     known = ads.select("ad_id").distinct()
-    missing, _ = sized_key_set(
+    missing, n_missing = sized_key_set(
         events.select(F.col("ad_id").alias("_missing_ad")).distinct()
         .join(known, F.col("_missing_ad") == F.col("ad_id"), "left_anti")
     )
+    events = possible_matches(events, ["ad_id"], missing, n_missing)
     return events.join(missing, F.col("ad_id").eqNullSafe(F.col("_missing_ad")), "left_semi")
 
 
@@ -123,7 +126,8 @@ def dq_orphan_events_by_user(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events naming a user that does not exist; anonymous events are fine."""
     named = events.where(F.col("user_id").isNotNull())
     known = users.select("user_id").distinct()
-    missing, _ = sized_key_set(named.select("user_id").distinct().join(known, "user_id", "left_anti"))
+    missing, n_missing = sized_key_set(named.select("user_id").distinct().join(known, "user_id", "left_anti"))
+    named = possible_matches(named, ["user_id"], missing, n_missing)
     return named.join(missing, "user_id", "left_semi").select(*events.columns)
 
 
