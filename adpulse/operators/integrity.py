@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.rows import sized_key_set, split_by_key
+from adpulse.functions.rows import is_summarised, may_match, sized_key_set, split_by_key
 from adpulse.schemas import COLUMN_RULES, PRIMARY_KEYS
 
 
@@ -74,7 +74,8 @@ def label_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,
     against the surviving ads ('ad missing'), then against users when they
     name one ('user missing'); anonymous events pass.  Each big table is
     only joined with the distinct keys that are missing, stored and sized
-    before the join.
+    before the join.  Where those are too many to broadcast, only events that may
+    name one of them are joined.
     """
     campaign_ids = campaigns.select("campaign_id").distinct()
     missing_campaigns, _ = sized_key_set(
@@ -87,16 +88,24 @@ def label_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,
     )
 
     known_ads = labelled_ads.where(F.col("reason").isNull()).select("ad_id").distinct()
-    missing_ads, _ = sized_key_set(
+    missing_ads, n_ads = sized_key_set(
         events.select("ad_id").distinct().join(known_ads, "ad_id", "left_anti")
         .select(F.col("ad_id").alias("_missing_ad"), F.lit(True).alias("_no_ad"))
     )
     known_users = users.select("user_id").distinct()
-    missing_users, _ = sized_key_set(
+    missing_users, n_users = sized_key_set(
         events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
         .join(known_users, "user_id", "left_anti")
         .select(F.col("user_id").alias("_missing_user"), F.lit(True).alias("_no_user"))
     )
+    sound = None
+    columns = events.columns
+    if is_summarised(n_ads, n_users):
+        marked = may_match(events, ["ad_id"], missing_ads.select("_missing_ad"), "_maybe_no_ad")
+        marked = may_match(marked, ["user_id"], missing_users.select("_missing_user"), "_maybe_no_user")
+        doubtful = F.col("_maybe_no_ad") | F.col("_maybe_no_user")
+        sound = marked.where(~doubtful).select(*columns, F.lit(None).cast("string").alias("reason"))
+        events = marked.where(doubtful).select(*columns)
     labelled_events = (
         events.join(missing_ads, F.col("ad_id").eqNullSafe(F.col("_missing_ad")), "left")
         .join(missing_users, F.col("user_id") == F.col("_missing_user"), "left")
@@ -105,7 +114,7 @@ def label_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,
             F.when(F.col("_no_ad"), F.lit("ad missing")).when(F.col("_no_user"), F.lit("user missing")).alias("reason"),
         )
     )
-    return labelled_ads, labelled_events
+    return labelled_ads, labelled_events if sound is None else sound.unionByName(labelled_events)
 
 
 def enforce_foreign_keys(users: DataFrame, campaigns: DataFrame, ads: DataFrame,

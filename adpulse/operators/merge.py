@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.rows import one_row_per_key, sized_key_set
+from adpulse.functions.rows import one_row_per_key, possible_matches, sized_key_set
 
 _LINEAGE = ("landed_at", "file_name", "line_no")
 
@@ -39,8 +39,8 @@ def new_landed_events(stored_ids: DataFrame, accepted: DataFrame, columns: list[
     (landed_at, then file_name) and within it the earliest line wins.  The
     stored id column is only semi-joined against the landed ids.
     """
-    landed_ids, _ = sized_key_set(accepted.select("event_id").distinct())
-    already = stored_ids.join(landed_ids, "event_id", "left_semi").distinct()
+    landed_ids, n_landed = sized_key_set(accepted.select("event_id").distinct())
+    already = possible_matches(stored_ids, ["event_id"], landed_ids, n_landed).join(landed_ids, "event_id", "left_semi").distinct()
     fresh = accepted.join(already, "event_id", "left_anti")
     return one_row_per_key(
         fresh.select("event_id", *_LINEAGE, *[c for c in columns if c != "event_id"]), "event_id",
