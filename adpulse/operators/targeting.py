@@ -6,7 +6,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,49 +105,78 @@ HASHED_FEATURES = 1 << 18
 PENALTY = 1e-4
 
 
-def click_examples(users: DataFrame, ads: DataFrame, events: DataFrame) -> DataFrame:
-    """Dated impressions and clicks with the features of their ad, person and hour.
-    Where an ad or a person has differing rows, the smallest one counts."""
-    one_ad, _ = sized_key_set(one_row_per_key(ads, "ad_id").select(
-        "ad_id", F.col("campaign_id").cast("string"), group_key("ad_platform").alias("ad_platform"), group_key("ad_type").alias("ad_type"),
-        F.when(~open_target("target_gender"), gender_name("target_gender")).alias("_gender"),
-        F.when(~open_target("target_age_group"), group_key("target_age_group")).alias("_age")).where("ad_id is not null"))
+def click_examples(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Dated impressions and clicks with their hour and the profile of their person;
+    where a person has differing rows, the smallest one counts."""
     person = one_row_per_key(users.select("user_id", "user_gender", "age_group"), "user_id").select(
         "user_id", gender_name("user_gender").alias("gender"), group_key("age_group").alias("age_group"))
     return (
         events.where(event_kind().isin("impression", "click") & F.col("timestamp").isNotNull())
-        .select("event_id", "ad_id", "user_id", "timestamp", (event_kind() == "click").alias("clicked"),
-                F.hour("timestamp").cast("string").alias("hour"))
-        .join(one_ad, "ad_id", "left").join(person, "user_id", "left")
-        .withColumns({"gender_fits": (F.col("_gender") == F.col("gender")).cast("string"),
-                      "age_fits": (F.col("_age") == F.col("age_group")).cast("string")})
+        .select("event_id", "ad_id", "user_id", "timestamp", (event_kind() == "click").alias("clicked"), F.hour("timestamp").alias("hour"))
+        .join(person, "user_id", "left")
     )
 
 
+def ad_profiles(ads: DataFrame) -> DataFrame:
+    """What is known of each ad before it is shown; where an ad has differing rows, the smallest one counts."""
+    return sized_key_set(one_row_per_key(ads, "ad_id").select(
+        "ad_id", F.col("campaign_id").cast("string"), group_key("ad_platform").alias("ad_platform"), group_key("ad_type").alias("ad_type"),
+        F.when(~open_target("target_gender"), gender_name("target_gender")).alias("_gender"),
+        F.when(~open_target("target_age_group"), group_key("target_age_group")).alias("_age")).where("ad_id is not null"))[0]
+
+
+def click_features(examples: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``examples`` plus a column ``_<feature>`` of text for each of ``CLICK_FEATURES``.
+
+    Values are padded with spaces until the hashed ``name=value`` takes a multiple of
+    four bytes: for those, Spark's ``hash`` function and ``FeatureHasher`` agree.
+    """
+    fits = {"gender_fits": F.col("_gender") == F.col("gender"), "age_fits": F.col("_age") == F.col("age_group")}
+    known = examples.join(profiles, "ad_id", "left").withColumns(fits)
+
+    def padded(name: str) -> Column:
+        value = F.col(name).cast("string")
+        return F.concat(value, F.repeat(F.lit(" "), F.pmod(-(F.octet_length(value) + len(name) + 2), F.lit(4)).cast("int")))
+
+    return known.select(*examples.columns, *[padded(name).alias(f"_{name}") for name in CLICK_FEATURES])
+
+
+def feature_index(name: str) -> Column:
+    """Where ``FeatureHasher`` puts the value of a column that ``click_features`` made; NULL without a value."""
+    return F.when(F.col(name).isNotNull(), F.pmod(F.hash(F.concat(F.lit(f"{name}="), F.col(name))), F.lit(HASHED_FEATURES)))
+
+
 def predict_clicks(users: DataFrame, ads: DataFrame, events: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     """The chance of a click for every impression and click from ``cutoff`` on,
     learnt from those before.
 
-    A logistic regression over hashed features.  Examples with equal features are
-    combined into weighted ones first, so what is learnt from grows with the
-    number of different ads and audiences, not with events.  What an event from ``cutoff`` on
+    A logistic regression over hashed features.  Examples of one ad, audience and hour are
+    combined into weighted ones before the ad's features join them, so what is learnt from grows with the
+    number of different ads and audiences, not with events.  The learnt weights are joined to
+    the features of later events, so the result is a plain query.  What an event from ``cutoff`` on
     turned out to be takes no part in its prediction.  Without both a
     click and an impression to learn from, every chance is the smoothed share of clicks.
     """
-    examples = click_examples(users, ads, events)
+    examples, profiles = click_examples(users, events), ad_profiles(ads)
     before = F.col("timestamp") < ntz_literal(cutoff)
-    features = [F.col(name).cast("string").alias(name) for name in CLICK_FEATURES]
-    learning = examples.where(before).select(*features, F.col("clicked").cast("double").alias("label")).groupBy(
-        *CLICK_FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint()
+    features = [f"_{name}" for name in CLICK_FEATURES]
+    combined = examples.where(before).groupBy("ad_id", "gender", "age_group", "hour", F.col("clicked").cast("double").alias("label")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight"))
+    learning = click_features(combined, profiles).select(*features, "label", "weight").checkpoint()
     totals = {row.label: row.n for row in learning.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     scored = examples.where(~before)
     shown = ["event_id", "ad_id", "user_id", "timestamp", "clicked"]
     if len(totals) < 2:
         share = (totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2)
         return scored.select(*shown, F.lit(share).alias("click_probability"))
-    hasher = FeatureHasher(inputCols=list(CLICK_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(weightCol="weight", regParam=PENALTY, standardization=False, maxIter=50).fit(hasher.transform(learning))
-    rows = scored.select(F.struct(*shown).alias("event"), *features)
-    chance = vector_to_array("probability")[1]
-    return model.transform(hasher.transform(rows)).select(
-        "event.*", F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), chance)).alias("click_probability"))
+    weights = learning.sparkSession.createDataFrame(
+        [(i, float(w)) for i, w in enumerate(model.coefficients.toArray()) if w], "_index int, _weight double")
+    rows, margin = click_features(scored, profiles), F.lit(float(model.intercept))
+    for name in features:
+        rows = rows.withColumn("_index", feature_index(name)).join(F.broadcast(weights), "_index", "left").withColumnRenamed(
+            "_weight", f"_weight{name}").drop("_index")
+        margin = margin + F.coalesce(f"_weight{name}", F.lit(0.0))
+    chance = 1 / (1 + F.exp(-margin))
+    return rows.select(*shown, F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), chance)).alias("click_probability"))

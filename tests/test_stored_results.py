@@ -138,3 +138,21 @@ def test_clicks_without_anything_to_learn_from_get_one_chance(spark):
     seen = events(spark, [event(1, 1, "Click", "2025-11-02 00:00:00"), event(2, None, "Impression", "2025-11-03 00:00:00", None)])
     got = targeting.predict_clicks(users(spark, []), ads(spark, []), seen, ts("2025-11-01 00:00:00")).collect()
     assert [r.click_probability for r in got] == [0.5, 0.5]
+
+
+def test_click_weights_are_looked_up_where_the_features_were_hashed(spark, sf0001):
+    from pyspark.ml.feature import FeatureHasher
+
+    t = read_core(spark, sf0001)
+    known = targeting.click_features(targeting.click_examples(t.users, t.events), targeting.ad_profiles(t.ads)).limit(300)
+    names = [f"_{name}" for name in targeting.CLICK_FEATURES]
+    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=targeting.HASHED_FEATURES)
+    found = F.array_sort(F.array_distinct(F.array_compact(F.array(*[targeting.feature_index(name) for name in names]))))
+    rows = hasher.transform(known).select("features", found.alias("found")).collect()
+    assert rows and all([int(i) for i in r.features.indices] == r.found for r in rows)
+
+
+def test_predicted_clicks_are_a_plain_query(spark, sf0001):
+    t = read_core(spark, sf0001)
+    got = targeting.predict_clicks(t.users, t.ads, t.events, ts("2025-11-01 00:00:00"))
+    assert "UDF" not in got._jdf.queryExecution().optimizedPlan().toString()
