@@ -1,20 +1,20 @@
 """The main text of web pages.
 
-Markup names most of what surrounds an article: menus, headers, footers,
-sidebars, notices, adverts, forms, scripts and comments are left out with
-everything inside them, and where a page marks its main element, only that
-is read.  A page without one is cleared of its template by differencing: it
-is paired with the nearest page by address within the same host that isn't a
-copy of it, their lines are aligned by the longest common subsequence, and
-lines that both share are deleted, unless that would leave nothing.  Of a
-neighbour that marks its main element, only the lines around it are compared, as a
-template never lies within it.
-
-Every page is parsed once, where it is read.  Neighbours are then found by sorting
-pages without a main element, and the surroundings of the others, by host and path over as many tasks as
-Spark likes, so a host with very many pages is spread.  Only where a task holds
-nothing but copies of one page of a host does a second, small step look for a
-partner among the host's other pages.
+Every page is cleared of its template by differencing: it is paired with the
+nearest page by address within the same host that isn't a copy of it, its
+lines are aligned by the longest common subsequence with those around the
+other's article, and lines that both share are the template.
+
+Markup then checks the outcome.  Menus, headers, footers, sidebars, notices,
+adverts, forms, scripts and comments are left out with everything inside them, also
+where only one page has them.  What a main element holds stays, also where it is
+shared.  Around a main element, only a title that the other page doesn't share is part of
+the article.  A page without a main element keeps all that is not shared, or
+everything if that would leave nothing.
+
+Pages are parsed once, where they are read.  Only hashes of their lines are sorted by host and
+path, over as many tasks as Spark likes, so a host with very many pages is
+spread, and copies of a page are compared once.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.config import new_work_dir
+from adpulse.functions.rows import previous_value, sized_key_set
 from adpulse.llm.rows import slices
 
 BLOCKS = frozenset(
@@ -56,6 +57,8 @@ LAYOUT_WORDS = frozenset(
 # Wrappers that only say what they hold or lack beside the article.
 LAYOUT_NAMES = re.compile(r"\b(?:has|with|without|no)-[\w-]+")
 SPACE = re.compile(r"\s+")
+# What a line is: in the main element, a title outside it, any other, or left out.
+MAIN, TITLE, OTHER, AROUND = "mtoa"
 # Elements that a new one of the same kind ends, where the end tag may be left out.
 ENDED_BY_NEXT = {"li": "li", "p": "p", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 
@@ -72,19 +75,23 @@ def names_surroundings(names: str, in_main: bool) -> bool:
 
 
 class Blocks(HTMLParser):
-    """Collects the text of blocks, and of those in the main element."""
+    """Collects the text of blocks, each with what it is."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # name, left out, in the main element
         self.left_out = self.in_main = False
         self.text: list[str] = []
-        self.blocks: list[tuple[str, bool]] = []
+        self.text_around: list[str] = []
+        self.blocks: list[tuple[str, str]] = []
 
     def end_block(self) -> None:
         if line := SPACE.sub(" ", "".join(self.text)).strip():
-            self.blocks.append((line, self.in_main))
-        self.text = []
+            kind = MAIN if self.in_main else TITLE if any(tag == "h1" for tag, _, _ in self.open) else OTHER
+            self.blocks.append((line, kind))
+        if self.text_around and (line := SPACE.sub(" ", "".join(self.text_around)).strip()):
+            self.blocks.append((line, AROUND))
+        self.text, self.text_around = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -121,26 +128,31 @@ class Blocks(HTMLParser):
                 break  # a stray end tag doesn't close what is around it
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out:
-            self.text.append(data)
+        (self.text_around if self.left_out else self.text).append(data)
 
 
-def page_lines(html: str | None) -> tuple[list[str], list[str]]:
-    """The lines that markup says are main text, and the others that may be."""
+def page_blocks(html: str | None) -> list[tuple[str, str]]:
+    """The lines of a page in order, each with what it is."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return [line for line, in_main in parser.blocks if in_main], [line for line, in_main in parser.blocks if not in_main]
+    return parser.blocks
+
 
+def page_lines(html: str | None) -> tuple[list[str], list[str]]:
+    """The lines that markup says are main text, and the others that may be."""
+    blocks = page_blocks(html)
+    return [line for line, kind in blocks if kind == MAIN], [line for line, kind in blocks if kind in (TITLE, OTHER)]
 
-def unshared(lines: list[str], others: list[str]) -> list[str]:
-    """``lines`` without a longest common subsequence with ``others``.
+
+def shared_places(lines: list, others: list) -> set[int]:
+    """Where in ``lines`` a longest common subsequence with ``others`` lies.
 
     Row by row over bits, so a pair of pages takes as many big-integer steps
     as the shorter one has lines.
     """
-    places: dict[str, int] = {}
+    places: dict = {}
     for i, line in enumerate(lines):
         places[line] = places.get(line, 0) | 1 << i
     full, row, rows = (1 << len(lines)) - 1, (1 << len(lines)) - 1, []
@@ -158,77 +170,54 @@ def unshared(lines: list[str], others: list[str]) -> list[str]:
         else:
             shared.add(i)
             i, j = i - 1, j - 1
-    return [line for i, line in enumerate(lines) if i not in shared] or lines
-
-
-def text_batch(rows: list[tuple], names: str) -> pa.RecordBatch:
-    """Rows of a page_id and strings, which are taken out of ``rows``."""
-    columns = list(zip(*rows)) or [()] * len(names.split())
-    rows.clear()
-    types = [pa.int64()] + [pa.string()] * (len(columns) - 1)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names.split())
+    return shared
 
 
-def parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The main ``text`` where markup tells it, and the other ``lines``."""
-    for batch in slices(batches, 500):
-        done = []
-        for page_id, url, html, host, path in zip(*[column.to_pylist() for column in batch.columns]):
-            main, others = page_lines(html)
-            done.append((page_id, url, host, path, "\n".join(main) if main or not others else None, "\n".join(others)))
-        yield text_batch(done, "page_id url host path text lines")
+def unshared(lines: list, others: list) -> list:
+    """``lines`` without a longest common subsequence with ``others``, unless
+    that would leave nothing."""
+    shared = shared_places(lines, others)
+    return [line for i, line in enumerate(lines) if i not in shared] or lines
 
 
-def clear_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of the pages without a main element; all come sorted by host and path.
+def template_lines(lines: list[int], kinds: str, others: list[int] | None) -> list[bool]:
+    """Which ``lines`` of a page are not its article's, by the lines around the
+    article of another page (None: the host has no other)."""
+    shared = shared_places(lines, others) if others is not None else set()
+    if MAIN in kinds:
+        return [kind != MAIN and (kind != TITLE or others is None or i in shared) for i, kind in enumerate(kinds)]
+    return [i in shared and len(shared) < len(lines) for i in range(len(lines))]
 
-    ``alone`` names the host of pages that met no other page than copies of
-    themselves, where the host's pages may go on in another task.
-    """
-    host = other = cleared = None  # other: the lines of the nearest page before that is no copy
-    lines_now = ""
-    waiting: list[tuple] = []  # copies of the host's first page here
-    first_host = True
-    done: list[tuple] = []
-
-    def release(partner: str, alone: bool) -> None:
-        if waiting:
-            text = without_shared(lines_now, partner)
-            done.extend((page_id, url, text, host if alone else None) for page_id, url in waiting)
-            waiting.clear()
 
+def parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``lines`` that may be main text, their ``kinds``, and the lines ``around`` the article."""
     for batch in slices(batches, 500):
-        for page_id, url, its_host, _, text, lines in zip(*[column.to_pylist() for column in batch.columns]):
-            if its_host != host:
-                release("", first_host)
-                first_host = host is None
-                host, lines_now, other, cleared = its_host, lines, None, None
-            elif lines != lines_now:
-                release(lines, False)
-                lines_now, other, cleared = lines, lines_now, None
-            if text is not None:
-                continue
-            if other is None:
-                waiting.append((page_id, url))
-            else:
-                cleared = cleared or without_shared(lines, other)
-                done.append((page_id, url, cleared, None))
-        yield text_batch(done, "page_id url text alone")
-    release("", True)
-    yield text_batch(done, "page_id url text alone")
-
-
-def without_shared(lines: str, others: str) -> str:
-    return "\n".join(unshared(lines.split("\n"), others.split("\n")))
-
-
-def clear_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the lines they share with the first of two pages that is no copy."""
-    for batch in batches:
-        hosts, texts, one, two = [column.to_pylist() for column in batch.columns]
-        cleared = [without_shared(text, a if a != text else b) if a != b else text for text, a, b in zip(texts, one, two)]
-        columns = [pa.array(values, pa.string()) for values in (hosts, texts, cleared)]
-        yield pa.RecordBatch.from_arrays(columns, ["alone", "text", "cleared"])
+        pages = [page_blocks(html) for html in batch.column(0).to_pylist()]
+        found = [[line for line, kind in blocks if kind != AROUND] for blocks in pages]
+        kinds = ["".join(kind for _, kind in blocks if kind != AROUND) for blocks in pages]
+        around = [[line for line, kind in blocks if kind != MAIN] for blocks in pages]
+        lists = pa.list_(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[1:], pa.array(found, lists), pa.array(kinds, pa.string()), pa.array(around, lists)],
+            ["page_id", "url", "host", "path", "lines", "kinds", "around"])
+
+
+def find_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages that hold lines of a template, with where these are."""
+    for batch in slices(batches):
+        lines, kinds, others = (batch.column(i).to_pylist() for i in (2, 3, 4))
+        found = pa.array(map(template_lines, lines, kinds, others), pa.list_(pa.bool_()))
+        some = pa.array([any(places) for places in found.to_pylist()], pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["host", "page", "template"]).filter(some)
+
+
+def with_neighbours(pages: DataFrame) -> DataFrame:
+    """``pages`` (``host``, ``path``, ``page``, ``around``) plus ``others``: what is around
+    the article of the host's page before, or after its first; NULL where it has no other."""
+    placed = previous_value(pages, "host", ["path", "page"], F.col("around"), "before")
+    second = placed.where("before is not null").groupBy("host").agg(F.min(F.struct("path", "page", "around"))["around"].alias("after"))
+    first = placed.where("before is null").join(second, "host", "left").withColumn("others", F.col("after")).drop("after")
+    return first.unionByName(placed.where("before is not null").withColumn("others", F.col("before"))).drop("before")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -240,32 +229,31 @@ def main_texts(pages: DataFrame) -> DataFrame:
     are neighbours of one another.  Repeated rows are extracted
     alike; other columns are ignored; an empty table gives an empty result.
 
-    The texts are stored in the shared folder.
+    The parsed lines are stored in the shared folder.
     """
     address = F.lower("url")
     placed = pages.select(
-        F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"),
+        F.col("html").cast("string"), F.col("page_id").cast("bigint"), F.col("url").cast("string"),
         F.coalesce(F.regexp_extract(address, r"^(?:[a-z]+:)?//(?:www\.|m\.)?([^/?#:]+)", 1), F.lit("")).alias("host"),
         F.regexp_extract(address, r"^(?:[a-z]+:)?//[^/?#]+([^?#]*)", 1).alias("path"),
     )
-    spark, folder = pages.sparkSession, new_work_dir(pages.sparkSession, "page_texts")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    parsed = stored(placed.mapInArrow(parse_pages, "page_id bigint, url string, host string, path string, text string, lines string"), "parsed")
-    marked = parsed.where("text is not null").select("page_id", "url", "text")
-    if parsed.where("text is null").isEmpty():
-        return marked
-    ordered = parsed.where("lines <> ''").repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    texts = stored(ordered.mapInArrow(clear_neighbours, "page_id bigint, url string, text string, alone string"), "cleared")
-    # At most two hosts and two texts per task are left, whatever the number of their copies.
-    left = texts.where("alone is not null").select("alone", "text").distinct()
-    hosts = F.broadcast(left.select(F.col("alone").alias("host")).distinct())
-    # The least and the greatest page of a host differ if any two do.
-    two = parsed.where("lines <> ''").join(hosts, "host", "left_semi").groupBy("host").agg(F.min("lines").alias("one"), F.max("lines").alias("two"))
-    pairs = left.join(two, left.alone == two.host).select("alone", "text", "one", "two")
-    cleared = pairs.mapInArrow(clear_pairs, "alone string, text string, cleared string")
-    return marked.unionByName(
-        texts.join(cleared, ["alone", "text"], "left").select("page_id", "url", F.coalesce("cleared", "text").alias("text")))
+    folder = f"{new_work_dir(pages.sparkSession, 'page_texts')}/parsed"
+    parsed = placed.mapInArrow(
+        parse_pages, "page_id bigint, url string, host string, path string, lines array<string>, kinds string, around array<string>")
+    parsed = parsed.withColumn("around", hashed("around")).withColumn("page", F.xxhash64("lines", "kinds"))
+    parsed.write.option("compression", "zstd").parquet(folder)
+    parsed = pages.sparkSession.read.parquet(folder)
+
+    # Copies of a page are one from here on.
+    distinct = (
+        parsed.where("kinds <> ''").select("host", "page", F.struct("path", "around", hashed("lines").alias("lines"), "kinds").alias("first"))
+        .groupBy("host", "page").agg(F.min("first").alias("first")).select("host", "page", "first.*")
+    )
+    compared = with_neighbours(distinct).select("host", "page", "lines", "kinds", "others")
+    templates, _ = sized_key_set(compared.mapInArrow(find_templates, "host string, page bigint, template array<boolean>"))
+    own = F.filter("lines", lambda line, i: ~F.coalesce(F.get("template", i), F.lit(False)))
+    return parsed.join(templates, ["host", "page"], "left").select("page_id", "url", F.array_join(own, "\n").alias("text"))
+
+
+def hashed(lines: str) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))

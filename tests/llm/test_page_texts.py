@@ -38,6 +38,15 @@ def test_neighbour_with_main_element_shows_the_template(spark):
     assert texts(spark.createDataFrame(rows, SCHEMA)) == {1: "Marked.", 2: "Plain."}
 
 
+def test_titles_before_the_main_element_are_told_from_the_site_name(spark):
+    html = "<h1>Corner Shop</h1><nav>Home</nav><div><h1>{}</h1></div><div>Call {}</div><main><p>{}</p><p>Open all week</p></main><p>Open all week</p>"
+    rows = [(i, f"http://shop.example/{i}", html.format(title, i, text)) for i, title, text in
+            ((1, "About tea", "Tea is hot."), (2, "About ice", "Ice is cold."))]
+    rows.append((4, "http://other.example/", html.format("About us", 4, "Alone.")))
+    assert texts(spark.createDataFrame(rows, SCHEMA)) == {
+        1: "About tea\nTea is hot.\nOpen all week", 2: "About ice\nIce is cold.\nOpen all week", 4: "Alone.\nOpen all week"}
+
+
 def test_article_copied_from_a_marked_neighbour_stays(spark):
     marked = "<div>Corner Shop</div><main><p>Tea is hot.</p></main><div>Open all week</div>"
     rows = [(1, "http://shop.example/a", marked), (2, "http://shop.example/b", page("Tea is hot."))]
