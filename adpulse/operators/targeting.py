@@ -9,6 +9,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.config import new_work_dir
 from adpulse.functions.metrics import ctr_percent, event_kind
 from adpulse.functions.rows import one_row_per_key, sized_key_set
 from adpulse.functions.text import group_key
@@ -162,8 +163,12 @@ def predict_clicks(users: DataFrame, ads: DataFrame, events: DataFrame, cutoff:
     features = [f"_{name}" for name in CLICK_FEATURES]
     combined = examples.where(before).groupBy("ad_id", "gender", "age_group", "hour", F.col("clicked").cast("double").alias("label")).agg(
         F.count(F.lit(1)).cast("double").alias("weight"))
-    learning = click_features(combined, profiles).select(*features, "label", "weight").checkpoint()
-    totals = {row.label: row.n for row in learning.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
+    # Stored without their features, which would take many times the space and are quickly added again.
+    folder = new_work_dir(events.sparkSession, "click_examples")
+    combined.write.option("compression", "zstd").parquet(folder)
+    combined = events.sparkSession.read.parquet(folder)
+    learning = click_features(combined, profiles).select(*features, "label", "weight")
+    totals = {row.label: row.n for row in combined.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     scored = examples.where(~before)
     shown = ["event_id", "ad_id", "user_id", "timestamp", "clicked"]
     if len(totals) < 2:

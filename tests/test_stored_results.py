@@ -156,3 +156,11 @@ def test_predicted_clicks_are_a_plain_query(spark, sf0001):
     t = read_core(spark, sf0001)
     got = targeting.predict_clicks(t.users, t.ads, t.events, ts("2025-11-01 00:00:00"))
     assert "UDF" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_click_examples_are_stored_without_the_texts_of_their_features(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(targeting, "new_work_dir", lambda _, purpose: f"{tmp_path}/{purpose}")
+    t = read_core(spark, sf0001)
+    assert not targeting.predict_clicks(t.users, t.ads, t.events, ts("2025-11-01 00:00:00")).isEmpty()
+    stored = spark.read.parquet(f"{tmp_path}/click_examples")
+    assert stored.columns == ["ad_id", "gender", "age_group", "hour", "label", "weight"]
