@@ -34,7 +34,7 @@ BUFFERED_IDS = 4_000_000
 # Ids left waiting after a buffer was worked off, so that the next fills
 # still choose among many lengths.
 RESERVED_IDS = 400_000
-# Distinct words whose ids a worker remembers before it starts afresh.
+# Distinct words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
 PIECES = (
@@ -68,9 +68,7 @@ class WordIds(dict):
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = load_tokenizer(path)
         self.forget()
 
     def forget(self) -> None:
@@ -130,9 +128,12 @@ class WordIds(dict):
 
 
 @functools.cache
-def word_ids(path: str) -> WordIds:
-    """One per Python worker, so that later tasks find the words of earlier ones."""
-    return WordIds(path)
+def load_tokenizer(path: str):
+    """One per Python worker.  Words are remembered by each task for itself, as a worker
+    that goes on to other work would hold them without need."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 def closest_fill(counts: np.ndarray, room: int) -> dict[int, int]:
@@ -235,7 +236,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(tokenizer_path)
+        words = WordIds(tokenizer_path)
         sequences = Sequences(capacity, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], np.uint32)
         for batch in slices(batches):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.config import new_work_dir
+from adpulse.functions.rows import sized_key_set
 from adpulse.llm import language, near_copies, packing, queries, repeated_passages, surrogates
 from adpulse.llm.rows import read_text_table
 
@@ -21,6 +22,13 @@ from adpulse.llm.rows import read_text_table
 LEAST_SCORE = 0.5
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less those whose ``doc_id`` is in ``dropped``.  The ids are found and
+    stored first, so while that takes memory no texts are shuffled, and few ids need no shuffle of texts at all."""
+    ids, _ = sized_key_set(dropped.select("doc_id").distinct())
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised.  Those without a letter, or
     with no clear language, go.  If no document is labelled, there is no
@@ -30,13 +38,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
         return docs.where(F.col("text").rlike(r"\p{L}"))
     predicted = language.predict_languages(docs, model)
     unknown = predicted.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_SCORE))
-    return docs.join(unknown.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, unknown)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of every group of near copies."""
     groups = near_copies.near_copy_groups(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, groups.where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

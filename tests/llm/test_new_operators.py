@@ -16,6 +16,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adpulse.llm import importance, manifest
 from adpulse.llm.token_counts import token_count
 
@@ -128,3 +129,10 @@ def test_manifest_of_odd_tables(spark):
     assert len(found) == 4 and all(r.verified for r in found) and len({r.root for r in found}) == 1
     alone = manifest.verified_documents(spark.createDataFrame([(i, "x", f"l{i}", "s", 1) for i in range(5)], schema)).collect()
     assert len(alone) == 5 and all(r.verified and r.leaf == r.subroot for r in alone)
+
+
+def test_dropping_few_documents_shuffles_no_texts(spark):
+    docs = spark.createDataFrame([(i, "text") for i in [*range(5), 3, None]], "doc_id bigint, text string")
+    left = corpus_pipeline.without(docs, docs.where("doc_id in (2, 4)"))
+    assert "rightHint=(strategy=broadcast)" in left._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(str(row.doc_id) for row in left.collect()) == ["0", "1", "3", "3", "None"]
