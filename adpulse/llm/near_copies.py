@@ -15,9 +15,8 @@
    the most central one it meets, and linked documents are joined into
    components.  After that only documents of different components are still
    compared, and only if their sets can be similar enough: they must share one
-   of their rarest shingles, and shingles that no other document has, and a
-   different overlap with the same central document, bound the difference of two
-   sets from below.  So a large group
+   of their rarest shingles, and their parities, short summaries of the sets,
+   must not differ in more places than the sets may.  So a large group
    of near copies doesn't yield all its pairs, and no link between
    components is lost.
 """
@@ -40,9 +39,12 @@ from adpulse.llm.rows import slices
 
 COORDINATES = 32
 AGREEING = 15
+# Words of 64 bits in a set's parity.  This many tell sets of up to some 1,500
+# shingles apart; larger ones are compared more often than needed.
+PARITY_WORDS = 16
 
 PROFILES = "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>"
-SHINGLES = "doc_id bigint, n bigint, shingles binary"
+SHINGLES = "doc_id bigint, n bigint, shingles binary, parity array<bigint>"
 
 
 @functools.cache
@@ -92,6 +94,17 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     return sets
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of ``PARITY_WORDS`` integers per set.  Every bit tells whether an odd
+    number of the set's hashes fall on it, so what two sets share cancels out:
+    their rows differ in at most as many bits as there are hashes in only one of them."""
+    bits = PARITY_WORDS * 64
+    places = np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(bits)
+    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    counts = np.bincount(rows * bits + places.astype(np.int64), minlength=len(sets) * bits)
+    return np.packbits(counts % 2 == 1).view(np.int64).reshape(-1, PARITY_WORDS)
+
+
 def profile(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers, offsets = functions()
@@ -115,14 +128,15 @@ def profile(docs: DataFrame, words: int) -> DataFrame:
 
 
 def with_shingles(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The full shingle sets of the documents in ``ids``."""
+    """The full shingle sets of the documents in ``ids``, with their parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 500):
             sets = shingle_sets(batch.column(1).to_pylist(), words)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["doc_id", "n", "shingles"])
+                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array(list(parities(sets)), pa.list_(pa.int64()))],
+                ["doc_id", "n", "shingles", "parity"])
 
     wanted = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
     return wanted.mapInArrow(run, SHINGLES)
@@ -242,31 +256,31 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     tried = compared(tried.groupBy("b").agg(F.max(F.struct("central", "a"))["a"].alias("a")), sets).checkpoint()
     links = tried.where(similar).select("a", "b")
 
-    # Documents that meet but are in different components so far.
-    bounds = (
-        sets.select("doc_id", "n").join(own_shingles(sets), "doc_id", "left")
-        .join(tried.select(F.col("b").alias("doc_id"), F.col("a").alias("leader"), "common"), "doc_id", "left")
-        .select("doc_id", "n", F.coalesce("own", F.lit(0)).alias("own"), "leader", "common")
-        .where(F.expr(f"100 * own <= {100 - percent} * n"))
+    # Documents that meet but are in different components so far.  One with too many
+    # shingles that no other has is linked with nothing.
+    linkable = (
+        sets.select("doc_id", "n", "parity").join(own_shingles(sets), "doc_id", "left")
+        .where(F.expr(f"100 * coalesce(own, 0) <= {100 - percent} * n")).drop("own")
     )
     joined = connected_components(links).withColumnRenamed("id", "doc_id")
-    parts = bounds.join(joined, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
-    meeting = between_parts(prefixes.select("key", "doc_id").join(parts, "doc_id")).select("doc_id").distinct().checkpoint()
+    parts = linkable.join(joined, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component").checkpoint()
+    meeting = between_parts(prefixes.select("key", "doc_id").join(parts.select("doc_id", "part"), "doc_id")).select("doc_id").distinct().checkpoint()
 
     # They must also meet in a rare shingle.  Per shingle, those outside its
     # largest component are compared with all others.
     rare = rare_shingles(sets.join(meeting, "doc_id", "left_semi"), percent)
     placed = between_parts(rare.join(parts, "doc_id")).checkpoint()
     outside = placed.where("part <> main").select("key", *[F.col(c).alias(f"o_{c}") for c in placed.columns if c != "key"])
+    differing = " + ".join(f"bit_count(parity[{i}] ^ o_parity[{i}])" for i in range(PARITY_WORDS))
     possible = F.expr(
-        f"(own + o_own + if(leader <=> o_leader and leader is not null, abs(common - o_common), 0)) * {100 + percent}"
-        f" <= {100 - percent} * (n + o_n) and {100 + percent} * least(n - nth + 1, o_n - o_nth + 1) >= {percent} * (n + o_n)")
+        f"{100 + percent} * least(n - nth + 1, o_n - o_nth + 1) >= {percent} * (n + o_n)"
+        f" and {100 + percent} * ({differing}) <= {100 - percent} * (n + o_n)")
     pairs = (
         placed.join(outside, (placed["key"] == outside["key"]) & (F.col("part") != F.col("o_part"))
                     & ((F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("o_doc_id"))) & possible)
         .select(F.least("o_doc_id", "doc_id").alias("a"), F.greatest("o_doc_id", "doc_id").alias("b")).distinct()
     )
-    more = compared(agreeing(pairs, indexed), sets).where(similar).select("a", "b")
+    more = compared(pairs, sets).where(similar).select("a", "b")
     joined = connected_components(links.union(more)).select(F.col("id").alias("doc_id"), "component")
 
     groups = groups.join(joined, "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))

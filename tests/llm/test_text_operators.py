@@ -111,6 +111,34 @@ def test_near_copy_groups_equal_comparing_all_pairs(spark, docs, no_docs):
     assert near_copies.near_copy_groups(no_docs).isEmpty()
 
 
+def test_unlike_members_of_a_group_are_not_compared_in_pairs(spark, monkeypatch):
+    base = prose(5, 150)
+    draw = random.Random(8)
+    # Made up: 300 copies of one text, half of them just too different to be linked with any other.
+    texts = {i: " ".join("new" if j in changed else w for j, w in enumerate(base))
+             for i in range(300) for changed in [set(draw.sample(range(150), 2 if i % 2 else 6))]}
+    pairs, compared = [], near_copies.compared
+    monkeypatch.setattr(near_copies, "compared", lambda p, sets: pairs.append(p.count()) or compared(p, sets))
+    found = near_copies.near_copy_groups(spark.createDataFrame(texts.items(), "doc_id bigint, text string"), words=4).collect()
+    sets = near_copies.shingle_sets(list(texts.values()), 4)
+    linked = {(a, b) for a, b in itertools.combinations(texts, 2)
+              if 100 * (both := len(np.intersect1d(sets[a], sets[b]))) >= 80 * (len(sets[a]) + len(sets[b]) - both)}
+    smallest = {i: i for i in texts}
+    for _ in texts:
+        for a, b in linked:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    assert {r.doc_id: r.component_id for r in found} == smallest
+    assert len(set(smallest.values())) > 100 and sum(pairs) < 2 * len(texts)
+
+
+def test_parities_differ_in_no_more_bits_than_the_sets():
+    draw = np.random.default_rng(9)
+    for size in (0, 1, 40, 3_000):
+        a, b = (np.unique(draw.integers(0, 2 * size + 1, size).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in "ab")
+        x, y = near_copies.parities([a, b])
+        assert sum(int(v).bit_count() for v in (x ^ y).view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
 def test_repeated_passages_equal_looking_at_every_string(spark, docs, no_docs):
     shared = " ".join(prose(6, 20))
     more = [(50 + i, " ".join(prose(20 + i, 30)) + shared[i:] + "é" * i, "") for i in range(20)]
