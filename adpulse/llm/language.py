@@ -30,7 +30,7 @@ from adpulse.llm.rows import slices
 SAMPLE_PER_LANGUAGE = 1_000
 LONGEST_GRAM = 4
 # Words whose scores a task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 UNKNOWN = "und"
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -179,7 +179,7 @@ def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, scores = sent.value.languages, Scores(sent.value)
-        for batch in slices(batches, 500):
+        for batch in slices(batches, 100):
             if len(scores) > REMEMBERED_WORDS:
                 scores.forget()
             places = []

@@ -37,6 +37,9 @@ from adpulse.llm.components import connected_components
 from adpulse.llm.packing import ASCII_LOWER
 from adpulse.llm.rows import slices
 
+# Bytes of text hashed at a time.  The arrays for it take some fifty times as much.
+TEXT_BYTES = 500_000
+
 COORDINATES = 32
 AGREEING = 15
 # Words of 64 bits in a set's parity.  This many tell sets of up to some 1,500
@@ -59,7 +62,7 @@ def functions() -> tuple[np.ndarray, np.ndarray]:
     return drawn[0] | np.uint64(1), drawn[1]
 
 
-@functools.lru_cache(2)
+@functools.lru_cache(1)
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd base modulo 2**64, and their inverses."""
     base = 0x9E3779B97F4A7C15
@@ -108,7 +111,7 @@ def parities(sets: list[np.ndarray]) -> np.ndarray:
 def profile(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers, offsets = functions()
-        for batch in slices(batches, 500):
+        for batch in slices(batches, 500, TEXT_BYTES):
             sets = shingle_sets(batch.column(1).to_pylist(), words)
             filled = [s for s in sets if len(s)]
             signatures = np.zeros((len(filled), COORDINATES), np.uint64)
@@ -131,7 +134,7 @@ def with_shingles(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The full shingle sets of the documents in ``ids``, with their parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 500):
+        for batch in slices(batches, 500, TEXT_BYTES):
             sets = shingle_sets(batch.column(1).to_pylist(), words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),

@@ -34,8 +34,9 @@ BUFFERED_IDS = 4_000_000
 # Ids left waiting after a buffer was worked off, so that the next fills
 # still choose among many lengths.
 RESERVED_IDS = 400_000
-# Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Distinct words whose ids a task remembers before it starts afresh.  A Python worker
+# hardly gives memory back, so what one task takes is missing in all later ones.
+REMEMBERED_WORDS = 200_000
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -240,9 +241,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
         sequences = Sequences(capacity, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], np.uint32)
         for batch in slices(batches):
-            texts = words.encode(batch.column(1).to_pylist())
-            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
-                sequences.add(doc_id, np.concatenate([ids, end]))
+            for part in slices([batch], 250):
+                for doc_id, ids in zip(part.column(0).to_pylist(), words.encode(part.column(1).to_pylist())):
+                    sequences.add(doc_id, np.concatenate([ids, end]))
             if sequences.waiting_ids > BUFFERED_IDS:
                 sequences.fill(RESERVED_IDS)
             yield sequences.finished()

@@ -67,6 +67,15 @@ def test_packed_pieces_hold_every_token_once(docs, no_docs):
     assert packing.pack_documents(no_docs, WORD_TOKENS).isEmpty()
 
 
+def test_packing_remembers_a_bounded_number_of_words():
+    words, most = packing.WordIds(WORD_TOKENS), 0
+    for i in range(30):
+        found = list(words.encode([" ".join(f"w{i}x{j}" for j in range(10_000))]))
+        most = max(most, len(words))
+    assert most <= 210_000
+    assert found[0].tolist() == words.tokenizer.encode(" ".join(f"w29x{j}" for j in range(10_000)), add_special_tokens=False).ids
+
+
 def test_closest_fill_equals_trying_all_parts():
     draw = random.Random(3)
     for _ in range(100):
