@@ -17,12 +17,16 @@ Memory is bounded by the buffer (``BUFFERED_IDS`` token ids) plus one batch.
 from __future__ import annotations
 
 import functools
+import itertools
+import os
+import re
 import string
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +38,8 @@ BUFFERED_IDS = 4_000_000
 # Ids left waiting after a buffer was worked off, so that the next fills
 # still choose among many lengths.
 RESERVED_IDS = 400_000
-# Distinct words whose ids a task remembers before it starts afresh.  A Python worker
-# hardly gives memory back, so what one task takes is missing in all later ones.
+# Distinct words whose ids a task remembers before it forgets the rarer ones.  A Python
+# worker hardly gives memory back, so what one task takes is missing in all later ones.
 REMEMBERED_WORDS = 200_000
 
 PIECES = (
@@ -44,6 +48,8 @@ PIECES = (
 )
 
 ASCII_LOWER = bytes(range(256)).translate(bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode()))
+# Punctuation after a letter, where a token always ends.
+AFTER_LETTER = re.compile(rb'[,.;:!?)"](?<=[a-z].)')
 
 
 class Ragged:
@@ -65,18 +71,30 @@ class WordIds(dict):
     """Word (bytes without white space) to the place of its ids in ``words``.
 
     Only for tokenizers that lower-case and never join text across white
-    space: then a text's ids are the ids of its words, one after another.
+    space, or letters with punctuation after them: then a text's ids are the
+    ids of its words, one after another, and "that," is two words.
     """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.forget()
+        [self.comma] = self.tokenizer.encode(",", add_special_tokens=False).ids
+        self.new: list[bytes] = []
+        self.words = Ragged()
+        # How often each word was met; halved when others are forgotten.
+        self.uses = np.zeros(0, np.int64)
 
     def forget(self) -> None:
+        """Keep only words met several times, and at most half of what may be
+        remembered: most distinct words are rare, most words of a text are not."""
+        most = REMEMBERED_WORDS // 2
+        least = max(2, int(np.partition(self.uses, -most - 1)[-most - 1]) + 1)
+        kept, known = np.flatnonzero(self.uses >= least), list(self)
+        known = [known[place] for place in kept.tolist()]
         self.clear()
-        self.new: list[bytes] = []
-        self.words, self.parts = Ragged(), Ragged()
-        self.part_places: dict[str, int] = {}
+        self.update(zip(known, range(len(known))))
+        words = Ragged()
+        words.append(self.words.take(kept), self.words.lengths[kept])
+        self.words, self.uses = words, self.uses[kept] // 2
 
     def __missing__(self, word: bytes) -> int:
         place = self[word] = len(self)
@@ -86,52 +104,47 @@ class WordIds(dict):
     def learn(self) -> None:
         """Tokenise the words met since the last call.
 
-        Punctuation after letters is a token of its own, so "that," shares
-        the letters' ids with "that".
-        """
-        pairs = []
-        for text in b" ".join(self.new).decode().split(" "):
-            letters = text.rstrip(string.punctuation)
-            pairs += (letters, text[len(letters):]) if letters.isalpha() else (text, "")
-        unknown = list(dict.fromkeys(part for part in pairs if part not in self.part_places))
-        self.learn_parts([part for part in unknown if part.isascii() and part.isalpha()], alone=True)
-        self.learn_parts([part for part in unknown if not (part.isascii() and part.isalpha())], alone=False)
-        places = np.fromiter(map(self.part_places.__getitem__, pairs), np.int64, len(pairs))
-        self.words.append(self.parts.take(places), self.parts.lengths[places].reshape(-1, 2).sum(1))
+        Words of letters are coded in one call, with commas to tell them apart;
+        others might merge with a comma."""
+        new = b" ".join(self.new).decode().split(" ")
+        letters = np.fromiter(map(str.isalpha, new), bool, len(new))
+        [coded] = self.tokenizer.encode_batch_fast(["".join(word + "," for word in new if word.isalpha())], add_special_tokens=False)
+        coded = np.array(coded.ids, np.uint32)
+        commas = coded == self.comma
+        if commas.sum() != letters.sum():  # the tokenizer takes one for something else than letters
+            coded, commas, letters = coded[:0], commas[:0], np.zeros(len(new), bool)
+        others = [new[place] for place in np.flatnonzero(~letters).tolist()]
+        ids = [one.ids for one in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        lengths = np.zeros(len(new), np.int64)
+        lengths[letters] = np.diff(np.flatnonzero(commas), prepend=-1) - 1
+        lengths[~letters] = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat, of_letters = np.zeros(lengths.sum(), np.uint32), np.repeat(letters, lengths)
+        flat[of_letters] = coded[~commas]
+        flat[~of_letters] = np.fromiter(itertools.chain.from_iterable(ids), np.uint32)
+        self.words.append(flat, lengths)
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
         self.new = []
 
-    def learn_parts(self, parts: list[str], alone: bool) -> None:
-        """``alone``: each part is one word to the tokenizer, so one call can
-        code them all and tell them apart."""
-        if alone:
-            coded = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
-            flat = np.array(coded.ids, np.uint32)
-            lengths = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(parts))
-        else:
-            ids = [coded.ids for coded in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for part in ids for i in part), np.uint32, int(lengths.sum()))
-        first = len(self.part_places)
-        self.part_places.update(zip(parts, range(first, first + len(parts))))
-        self.parts.append(flat, lengths)
-
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         if len(self) > REMEMBERED_WORDS:
             self.forget()
-        places = []
-        for text in texts:
-            words = (text or "").encode("utf-8", "replace").translate(ASCII_LOWER).split()
-            places.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+        data = ((text or "").encode("utf-8", "replace").translate(ASCII_LOWER) for text in texts)
+        cut = pc.ascii_split_whitespace(pa.array([AFTER_LETTER.sub(rb" \g<0>", text) for text in data], pa.string()))
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        places = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         if self.new:
             self.learn()
-        return map(self.words.take, places)
+        self.uses += np.bincount(places, minlength=len(self))
+        return map(self.words.take, np.split(places, np.cumsum(pc.list_value_length(cut).to_numpy())[:-1]))
 
 
 @functools.cache
 def load_tokenizer(path: str):
     """One per Python worker.  Words are remembered by each task for itself, as a worker
     that goes on to other work would hold them without need."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(path)

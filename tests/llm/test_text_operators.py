@@ -76,6 +76,25 @@ def test_packing_remembers_a_bounded_number_of_words():
     assert found[0].tolist() == words.tokenizer.encode(" ".join(f"w29x{j}" for j in range(10_000)), add_special_tokens=False).ids
 
 
+def test_packing_forgets_rare_words_before_common_ones(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 1_000)
+    words = packing.WordIds(WORD_TOKENS)
+    for i in range(5):
+        text = " ".join(f"common, r{i}x{j} common." for j in range(600))
+        [found] = words.encode([text])
+        assert found.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    list(words.encode(["other"]))
+    assert b"common" in words and b"r0x0" not in words and len(words) < 1_000
+
+
+def test_packing_splits_punctuation_as_the_tokenizer_does():
+    draw, words = random.Random(5), packing.WordIds(WORD_TOKENS)
+    signs = ["a", "B", "é", "e\u0301", "7", ",", ".", "...", "!", '"', ")", "'s", "'", "-", "<|endoftext|>", "|", "\u037e", "漢", " ", "\n", "\u00a0"]
+    texts = ["".join(draw.choices(signs, k=30)) for _ in range(2_000)]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_closest_fill_equals_trying_all_parts():
     draw = random.Random(3)
     for _ in range(100):
