@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import work_root
 from adpulse.llm.near_copies import byte_codes, mixed, powers
-from adpulse.llm.rows import ragged_take
+from adpulse.llm.rows import ragged_take, slices
 
 LENGTH = 50
 GRAM = 20
@@ -45,13 +45,16 @@ SHALLOW = 2
 # Text whose anchors are gathered in one place, and text whose repeated parts
 # are compared in one place, in bytes.
 GATHERED = 12_000_000
-COMPARED = 4_000_000
+COMPARED = 2_000_000
 # Tasks that share the places of a large corpus.
 MOST_TASKS = 20_000
-# Text that is searched at once, in bytes.
-SEARCHED = 1_000_000
+# Text that is searched at once, in bytes.  The arrays for it take some eighty times as
+# much, and a Python worker hardly gives memory back to what runs beside it.
+SEARCHED = 400_000
+# Text from which marked bytes are dropped at once.
+CUT = 4_000_000
 # Anchors, and anchors with the text around them, that a task sends at once.
-SENT = 1_000_000
+SENT = 400_000
 SENT_AROUND = 150_000
 # Marks a text that is removed whole.
 WHOLE = b""
@@ -98,7 +101,7 @@ class Texts:
 
 def text_batches(batches: Iterator[pa.RecordBatch], more: int = 0) -> Iterator[tuple[Texts, list[list]]]:
     """Searchable texts of bounded size, with ``more`` further columns."""
-    for batch in batches:
+    for batch in slices(batches, size=SEARCHED):
         columns = [column.to_pylist() for column in batch.columns[:2 + more]]
         columns[1] = [(t or "").encode("utf-8", "replace") for t in columns[1]]
         first = size = 0
@@ -289,7 +292,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield by_document(doc_ids[rows], ranges)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, size=CUT):
             rows = []
             for text, marked in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)

@@ -9,8 +9,10 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +169,16 @@ def test_parities_differ_in_no_more_bits_than_the_sets():
         assert sum(int(v).bit_count() for v in (x ^ y).view(np.uint64)) <= len(np.setxor1d(a, b))
 
 
+def test_search_for_passages_takes_bounded_memory():
+    texts = [("%07d " % i) * 250 for i in range(4_000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    sizes = [found.sizes.sum() for found, _ in repeated_passages.text_batches(iter([batch]))]
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(sizes) == sum(map(len, texts)) and most < 60_000_000
+
+
 def test_repeated_passages_equal_looking_at_every_string(spark, docs, no_docs):
     shared = " ".join(prose(6, 20))
     more = [(50 + i, " ".join(prose(20 + i, 30)) + shared[i:] + "é" * i, "") for i in range(20)]
